@@ -15,7 +15,7 @@ partitions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickertape.functions.text import or_none, render_double, render_timestamp
@@ -46,8 +46,8 @@ def threshold_join(quotes: DataFrame, rules: DataFrame, *, ttl: str | None = Non
     """
     r = rules.select(F.col("r_partition"), F.col("r_offset"), F.col("name").alias("r_name"),
                      "priceConfig", "timestampConfig")
-    if not quotes.isStreaming or not rules.isStreaming:
-        r = broadcast_if_small(r, broadcast_rows) if not rules.isStreaming else r
+    if not rules.isStreaming:
+        r = broadcast_if_small(r, broadcast_rows)
     cond = (F.col("name") == F.col("r_name")) & (F.col("close") >= F.col("priceConfig"))
     if ttl is not None:
         cond = cond & F.col("date").between(
@@ -140,7 +140,6 @@ def match_fanout(quotes: DataFrame, rules: DataFrame) -> DataFrame:
             .select("name", F.col("close").alias("v"), "n", F.lit(0).alias("is_rule")))
     marks = rules.select("name", F.col("priceConfig").alias("v"), F.lit(0).cast("long").alias("n"),
                          F.lit(1).alias("is_rule"))
-    from pyspark.sql import Window
     w = (Window.partitionBy("name").orderBy(F.col("v").desc(), F.col("is_rule").asc())
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     ranked = hist.unionByName(marks).withColumn("above", F.sum("n").over(w))

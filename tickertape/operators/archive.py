@@ -8,10 +8,10 @@ NULL and never cause a rejection.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickertape.operators.messages import decode_quotes, distinct_messages
+from tickertape.operators.messages import distinct_messages, distinct_quotes
 from tickertape.schemas import ARCHIVE_PRICE, QUOTE_PRICE_FIELDS
 
 _INT_MIN, _INT_MAX = -(2 ** 31), 2 ** 31 - 1
@@ -27,7 +27,7 @@ def _rounded(c):
 def archive_projection(quote_messages: DataFrame) -> DataFrame:
     """One row per distinct message: ``src_partition, src_offset, status`` and the archive
     fields (NULL unless the status is ``ok``)."""
-    d = decode_quotes(distinct_messages(quote_messages), with_parsed=True)
+    d = distinct_quotes(quote_messages, with_parsed=True)
     wide = {p: _rounded(F.col(p)) for p in QUOTE_PRICE_FIELDS}
     too_big = None
     for p in QUOTE_PRICE_FIELDS:
@@ -51,9 +51,9 @@ def archive_rejects(quote_messages: DataFrame) -> DataFrame:
     """The archiver's quarantine: messages that cannot be stored, with reason and raw text."""
     proj = archive_projection(quote_messages).where(F.col("status") != "ok").select(
         "src_partition", "src_offset", F.col("status").alias("reason"))
-    raw = distinct_messages(quote_messages).select(
+    raw = distinct_messages(quote_messages.select(
         F.col("partition").alias("src_partition"), F.col("offset").alias("src_offset"),
-        F.col("timestamp").alias("msg_timestamp"), F.col("value").cast("string").alias("value_text"))
+        F.col("timestamp").alias("msg_timestamp"), F.col("value").cast("string").alias("value_text")))
     return proj.join(raw, ["src_partition", "src_offset"], "inner").select(
         "src_partition", "src_offset", "reason", "msg_timestamp", "value_text")
 
@@ -70,10 +70,11 @@ def archive_dedup(archive: DataFrame) -> DataFrame:
     Rows without a position bypass the grouping, so they cannot pile up under one NULL key.
     """
     positioned = F.col("src_partition").isNotNull() & F.col("src_offset").isNotNull()
-    keyed = archive.where(positioned)
-    first = (keyed.groupBy("src_partition", "src_offset")
-             .agg(F.min_by(F.struct(*archive.columns), F.col("id")).alias("r"))
-             .select("r.*"))
+    # Rows of one source position are ranked by id; the position is close to unique, so the
+    # shuffle spreads evenly whatever the ticker mix.
+    w = Window.partitionBy("src_partition", "src_offset").orderBy("id")
+    first = (archive.where(positioned).withColumn("_rank", F.row_number().over(w))
+             .where(F.col("_rank") == 1).drop("_rank"))
     return first.unionByName(archive.where(~positioned))
 
 
@@ -85,18 +86,12 @@ def archive_daily_bars(archive: DataFrame) -> DataFrame:
     non-NULL values of the greatest id, volume the sum of non-NULL volumes.
     """
     rows = archive.where(F.col("name").isNotNull() & F.col("date").isNotNull())
-    # Rows without a source position are their own message: key them by -id.
-    rows = rows.withColumn("_sp", F.coalesce(F.col("src_partition"), F.lit(-1))) \
-               .withColumn("_so", F.when(F.col("src_partition").isNotNull() & F.col("src_offset").isNotNull(),
-                                         F.col("src_offset")).otherwise(-F.col("id")))
-    firsts = (rows.groupBy("name", "date", "_sp", "_so")
-              .agg(F.min_by(F.struct("id", "open", "high", "low", "close", "adjclose", "volume"),
-                            F.col("id")).alias("r"))
-              .select("name", "date", "r.*"))
+    firsts = archive_dedup(rows)
 
     def first_by_id(c, largest=False):
-        s = F.when(F.col(c).isNotNull(), F.struct(F.col("id"), F.col(c)))
-        return (F.max(s) if largest else F.min(s))[c]
+        # The value of the smallest (or greatest) id among rows where it is not NULL.
+        order = F.when(F.col(c).isNotNull(), F.col("id"))
+        return F.max_by(c, order) if largest else F.min_by(c, order)
 
     return (firsts.groupBy("name", "date")
             .agg(first_by_id("open").alias("open"), F.max("high").alias("high"), F.min("low").alias("low"),

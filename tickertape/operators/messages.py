@@ -10,13 +10,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickertape.functions import json_codec as J
-from tickertape.schemas import QUOTE_FIELDS, RULE_FIELDS
 
 
 def distinct_messages(messages: DataFrame) -> DataFrame:
-    """One row per (partition, offset). The shuffle key is unique per message, so a hot
-    ticker or a hot partition does not concentrate work in one task."""
-    return messages.dropDuplicates(["partition", "offset"])
+    """One row per message. Deliveries of one (partition, offset) are identical copies, so
+    removing equal rows is exact; it runs as a hash aggregate that combines map-side, and the
+    key (unique per message) spreads a hot ticker or partition over all tasks. Callers pass
+    only the columns they need, preferably already decoded, so the shuffle stays narrow."""
+    return messages.distinct()
 
 
 def with_text(messages: DataFrame) -> DataFrame:
@@ -40,9 +41,8 @@ def decode_quotes(messages: DataFrame, keep: list[str] | None = None,
     is_obj = J.is_json_object(F.col("_text"), F.col("_r"))
     staged = staged.withColumn("parsed", is_obj)
     cols = ["src_partition", "src_offset", *(keep or [])]
-    out = staged.select(*cols, *J.quote_columns(F.col("_r"), F.col("parsed")),
-                        *(["parsed"] if with_parsed else []))
-    return out
+    return staged.select(*cols, *J.quote_columns(F.col("_r"), F.col("parsed")),
+                         *(["parsed"] if with_parsed else []))
 
 
 def decode_rules(messages: DataFrame, keep: list[str] | None = None,
@@ -60,21 +60,37 @@ def decode_rules(messages: DataFrame, keep: list[str] | None = None,
                          *(["parsed"] if with_parsed else []))
 
 
+def distinct_quotes(quote_messages: DataFrame, keep: list[str] | None = None,
+                    with_parsed: bool = False) -> DataFrame:
+    """Decoded quotes, one row per message. Decoding runs before the de-duplication, so the
+    shuffle carries the decoded fields instead of the raw JSON."""
+    cols = ["partition", "offset", "value", *(keep or [])]
+    return distinct_messages(decode_quotes(quote_messages.select(*cols), keep=keep, with_parsed=with_parsed))
+
+
+def distinct_rules(rule_messages: DataFrame, keep: list[str] | None = None,
+                   with_parsed: bool = False) -> DataFrame:
+    cols = ["partition", "offset", "value", *(keep or [])]
+    return distinct_messages(decode_rules(rule_messages.select(*cols), keep=keep, with_parsed=with_parsed))
+
+
 def quotes_for_join(quote_messages: DataFrame) -> DataFrame:
     """Distinct decoded quotes that can take part in the alert join, projected to what the
     join needs so the shuffle and any join state stay small."""
-    q = decode_quotes(distinct_messages(quote_messages.select("partition", "offset", "value")))
-    return (q.where(F.col("name").isNotNull() & F.col("close").isNotNull())
-            .select(F.col("src_partition").alias("q_partition"), F.col("src_offset").alias("q_offset"),
-                    "name", "date", "close"))
+    q = decode_quotes(quote_messages.select("partition", "offset", "value"))
+    q = (q.where(F.col("name").isNotNull() & F.col("close").isNotNull())
+         .select(F.col("src_partition").alias("q_partition"), F.col("src_offset").alias("q_offset"),
+                 "name", "date", "close"))
+    return distinct_messages(q)
 
 
 def rules_for_join(rule_messages: DataFrame) -> DataFrame:
     """Distinct decoded rules with a ticker and a threshold."""
-    r = decode_rules(distinct_messages(rule_messages.select("partition", "offset", "value")))
-    return (r.where(F.col("name").isNotNull() & F.col("priceConfig").isNotNull())
-            .select(F.col("src_partition").alias("r_partition"), F.col("src_offset").alias("r_offset"),
-                    "name", "priceConfig", "timestampConfig"))
+    r = decode_rules(rule_messages.select("partition", "offset", "value"))
+    r = (r.where(F.col("name").isNotNull() & F.col("priceConfig").isNotNull())
+         .select(F.col("src_partition").alias("r_partition"), F.col("src_offset").alias("r_offset"),
+                 "name", "priceConfig", "timestampConfig"))
+    return distinct_messages(r)
 
 
 def ingest_audit(quote_messages: DataFrame) -> DataFrame:
@@ -95,8 +111,8 @@ def duplicate_delivery_report(quote_messages: DataFrame) -> DataFrame:
     """Per partition: deliveries, distinct messages, redelivered offsets and offsets whose value
     bytes were also published at another position (producer resends)."""
     m = quote_messages.select("partition", "offset", "value")
-    per_offset = (m.groupBy("partition", "offset")
-                  .agg(F.count(F.lit(1)).alias("n"), F.first("value").alias("value")))
+    # Copies share their value, so grouping on it as well keeps one row per message.
+    per_offset = m.groupBy("partition", "offset", "value").agg(F.count(F.lit(1)).alias("n"))
     # Values published at two or more positions. Grouping on the bytes themselves is exact;
     # partial aggregation keeps a frequent value from piling up in one task.
     repeated_values = (per_offset.where(F.col("value").isNotNull())
@@ -126,8 +142,8 @@ def _quality_counts(decoded: DataFrame, topic: str, price: str, time: str) -> Da
 def malformed_message_report(quote_messages: DataFrame, rule_messages: DataFrame) -> DataFrame:
     """Per topic and partition: messages, undecodable ones, and objects lacking a ticker,
     price or time. Each distinct message counts once."""
-    q = decode_quotes(distinct_messages(quote_messages), with_parsed=True)
-    r = decode_rules(distinct_messages(rule_messages), with_parsed=True)
+    q = distinct_quotes(quote_messages, with_parsed=True)
+    r = distinct_rules(rule_messages, with_parsed=True)
     return _quality_counts(q, "data", "close", "date").unionByName(
         _quality_counts(r, "config", "priceConfig", "timestampConfig"))
 
@@ -143,8 +159,10 @@ def normal_name(name: Column) -> Column:
 
 def symbol_name_variants(quote_messages: DataFrame, rule_messages: DataFrame) -> DataFrame:
     """Tickers written several ways across quotes and rules."""
-    q = decode_quotes(distinct_messages(quote_messages.select("partition", "offset", "value"))).select("name")
-    r = decode_rules(distinct_messages(rule_messages.select("partition", "offset", "value"))).select("name")
+    q = distinct_messages(decode_quotes(quote_messages.select("partition", "offset", "value"))
+                          .select("src_partition", "src_offset", "name")).select("name")
+    r = distinct_messages(decode_rules(rule_messages.select("partition", "offset", "value"))
+                          .select("src_partition", "src_offset", "name")).select("name")
     names = q.unionByName(r).where(F.col("name").isNotNull())
     # Count per raw spelling first: the second grouping then sees one row per spelling.
     per_spelling = names.groupBy("name").agg(F.count(F.lit(1)).alias("n"))
@@ -155,10 +173,3 @@ def symbol_name_variants(quote_messages: DataFrame, rule_messages: DataFrame) ->
     return grouped.where(F.size("spellings") >= 2).select("norm_name", "spellings",
                                                           F.col("messages").cast("long"))
 
-
-def quote_field_names() -> list[str]:
-    return list(QUOTE_FIELDS)
-
-
-def rule_field_names() -> list[str]:
-    return list(RULE_FIELDS)

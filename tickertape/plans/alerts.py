@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickertape.operators import alerts
-from tickertape.operators.messages import (decode_rules, distinct_messages, quotes_for_join,
+from tickertape.operators.messages import (distinct_quotes, distinct_rules, quotes_for_join,
                                            rules_for_join)
 from tickertape.operators.stats import close_quantiles, distinct_symbols_per_day
 from tickertape.operators.messages import decode_quotes
@@ -55,14 +55,12 @@ def approx_match_fanout(spark: SparkSession, folder: str) -> DataFrame:
 
 def current_threshold(spark: SparkSession, folder: str) -> DataFrame:
     ensure_utc(spark)
-    rules = decode_rules(distinct_messages(tables.rule_messages(spark, folder).select("partition", "offset", "value")))
-    return alerts.current_threshold(rules)
+    return alerts.current_threshold(distinct_rules(tables.rule_messages(spark, folder)))
 
 
 def approx_close_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     ensure_utc(spark)
-    q = decode_quotes(distinct_messages(tables.quote_messages(spark, folder).select("partition", "offset", "value")))
-    return close_quantiles(q)
+    return close_quantiles(distinct_quotes(tables.quote_messages(spark, folder)))
 
 
 def approx_distinct_symbols_per_day(spark: SparkSession, folder: str) -> DataFrame:

@@ -58,3 +58,8 @@ def quote_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def stock_archive(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "stock_archive")
+
+
+def row_count(spark: SparkSession, folder: str, table: str) -> int:
+    """Rows of a stored table; Parquet answers this from its footers without reading data."""
+    return spark.read.parquet(table_path(folder, table)).count()
