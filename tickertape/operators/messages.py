@@ -20,8 +20,11 @@ def distinct_messages(messages: DataFrame) -> DataFrame:
     return messages.distinct()
 
 
-def with_text(messages: DataFrame) -> DataFrame:
-    return messages.withColumn("value_text", J.message_text(F.col("value")))
+def _once(parsed: Column) -> Column:
+    """The parse as a one-element explode. Later steps then read its result as a column: the
+    optimizer cannot copy the parse into each field and into filters pushed beneath it, so
+    every message is parsed once."""
+    return F.explode(F.array(parsed))
 
 
 def decode_quotes(messages: DataFrame, keep: list[str] | None = None,
@@ -36,10 +39,9 @@ def decode_quotes(messages: DataFrame, keep: list[str] | None = None,
     text = J.message_text(F.col("value"))
     staged = messages.select(
         F.col("partition").alias("src_partition"), F.col("offset").alias("src_offset"),
-        *[F.col(c) for c in (keep or [])],
-        text.alias("_text"), J.parse_quote(text).alias("_r"))
-    is_obj = J.is_json_object(F.col("_text"), F.col("_r"))
-    staged = staged.withColumn("parsed", is_obj)
+        *[F.col(c) for c in (keep or [])], text.alias("_text"),
+        _once(J.parse_quote(text)).alias("_r"))
+    staged = staged.withColumn("parsed", J.is_json_object(F.col("_text"), F.col("_r")))
     cols = ["src_partition", "src_offset", *(keep or [])]
     return staged.select(*cols, *J.quote_columns(F.col("_r"), F.col("parsed")),
                          *(["parsed"] if with_parsed else []))
@@ -52,8 +54,8 @@ def decode_rules(messages: DataFrame, keep: list[str] | None = None,
     text = J.message_text(F.col("value"))
     staged = messages.select(
         F.col("partition").alias("src_partition"), F.col("offset").alias("src_offset"),
-        *[F.col(c) for c in (keep or [])],
-        text.alias("_text"), J.parse_rule(text).alias("_r"))
+        *[F.col(c) for c in (keep or [])], text.alias("_text"),
+        _once(J.parse_rule(text)).alias("_r"))
     staged = staged.withColumn("parsed", J.is_json_object(F.col("_text"), F.col("_r")))
     cols = ["src_partition", "src_offset", *(keep or [])]
     return staged.select(*cols, *J.rule_columns(F.col("_r"), F.col("parsed")),
@@ -107,23 +109,31 @@ def envelope(messages: DataFrame) -> DataFrame:
                            J.message_text(F.col("value")).alias("value_text"))
 
 
-def duplicate_delivery_report(quote_messages: DataFrame) -> DataFrame:
+def duplicate_delivery_report(quote_messages: DataFrame, broadcast_rows: int = 1_000_000) -> DataFrame:
     """Per partition: deliveries, distinct messages, redelivered offsets and offsets whose value
-    bytes were also published at another position (producer resends)."""
-    m = quote_messages.select("partition", "offset", "value")
-    # Copies share their value, so grouping on it as well keeps one row per message.
-    per_offset = m.groupBy("partition", "offset", "value").agg(F.count(F.lit(1)).alias("n"))
-    # Values published at two or more positions. Grouping on the bytes themselves is exact;
-    # partial aggregation keeps a frequent value from piling up in one task.
-    repeated_values = (per_offset.where(F.col("value").isNotNull())
-                       .groupBy("value").agg(F.count(F.lit(1)).alias("positions"))
-                       .where(F.col("positions") > 1).select("value"))
-    resent = per_offset.join(repeated_values, "value", "left_semi").select("partition", "offset")
-    resent_counts = resent.groupBy("partition").agg(F.count(F.lit(1)).alias("resent"))
-    base = (per_offset.groupBy("partition")
+    bytes were also published at another position (producer resends).
+
+    Counting works on a 64-bit hash of each value, so only fixed-width columns are shuffled.
+    Values whose hash appears at two or more positions are then compared byte for byte, so a
+    hash collision can never count as a resend; only those few messages move their bytes.
+    """
+    m = quote_messages.select("partition", "offset", "value",
+                              F.when(F.col("value").isNotNull(), F.xxhash64("value")).alias("h"))
+    per_pos = (m.groupBy("partition", "offset")
+               .agg(F.count(F.lit(1)).alias("n"), F.first("h", ignorenulls=True).alias("h")))
+    shared = (per_pos.where(F.col("h").isNotNull()).groupBy("h").agg(F.count(F.lit(1)).alias("k"))
+              .where(F.col("k") > 1).select("h"))
+    if shared.count() <= broadcast_rows:
+        shared = F.broadcast(shared)
+    candidates = distinct_messages(m.join(shared, "h", "left_semi").select("partition", "offset", "value"))
+    repeated = (candidates.groupBy("value").agg(F.count(F.lit(1)).alias("positions"))
+                .where(F.col("positions") > 1).select("value"))
+    resent = (candidates.join(repeated, "value", "left_semi")
+              .groupBy("partition").agg(F.count(F.lit(1)).alias("resent")))
+    base = (per_pos.groupBy("partition")
             .agg(F.sum("n").alias("deliveries"), F.count(F.lit(1)).alias("messages"),
                  F.count(F.when(F.col("n") > 1, True)).alias("redelivered")))
-    return (base.join(resent_counts, "partition", "left")
+    return (base.join(resent, "partition", "left")
             .select(F.col("partition").alias("src_partition"), "deliveries", "messages", "redelivered",
                     F.coalesce(F.col("resent"), F.lit(0)).cast("long").alias("resent")))
 
