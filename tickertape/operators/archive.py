@@ -15,7 +15,6 @@ from tickertape.operators.messages import distinct_messages, distinct_quotes
 from tickertape.schemas import ARCHIVE_PRICE, QUOTE_PRICE_FIELDS
 
 _INT_MIN, _INT_MAX = -(2 ** 31), 2 ** 31 - 1
-ARCHIVE_COLUMNS = ["date", "open", "high", "low", "close", "adjclose", "volume", "name"]
 
 
 def _rounded(c):
@@ -98,7 +97,3 @@ def archive_daily_bars(archive: DataFrame) -> DataFrame:
                  first_by_id("close", True).alias("close"), first_by_id("adjclose", True).alias("adjclose"),
                  F.sum(F.col("volume").cast("long")).alias("volume"), F.count(F.lit(1)).alias("quotes")))
 
-
-def archive_append_rows(projection: DataFrame) -> DataFrame:
-    """The rows an archiver appends for projected messages: the accepted ones."""
-    return projection.where(F.col("status") == "ok").select("src_partition", "src_offset", *ARCHIVE_COLUMNS)

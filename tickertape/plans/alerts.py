@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickertape.operators import alerts
-from tickertape.operators.messages import (distinct_quotes, distinct_rules, quotes_for_join,
-                                           rules_for_join)
-from tickertape.operators.stats import close_quantiles, distinct_symbols_per_day
-from tickertape.operators.messages import decode_quotes
 from tickertape.operators.archive import archive_dedup
+from tickertape.operators.messages import (decode_quotes, distinct_quotes, distinct_rules,
+                                           quotes_for_join, rules_for_join)
+from tickertape.operators.stats import close_quantiles, distinct_symbols_per_day
 from tickertape.session import ensure_utc
 from tickertape.sources import tables
 
@@ -35,6 +34,8 @@ def latest_match(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def newest_match_per_symbol(spark: SparkSession, folder: str) -> DataFrame:
+    """Per ticker, the notification the alert mail would send for that ticker's newest match
+    over the whole stored history (the batch form of the alert stream's outbox)."""
     return alerts.newest_match_per_symbol(threshold_join(spark, folder))
 
 
