@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickertape.operators.messages import distinct_messages, distinct_quotes
+from tickertape.operators.messages import distinct_quotes, one_per_message
 from tickertape.schemas import ARCHIVE_PRICE, QUOTE_PRICE_FIELDS
 
 _INT_MIN, _INT_MAX = -(2 ** 31), 2 ** 31 - 1
@@ -50,9 +50,9 @@ def archive_rejects(quote_messages: DataFrame) -> DataFrame:
     """The archiver's quarantine: messages that cannot be stored, with reason and raw text."""
     proj = archive_projection(quote_messages).where(F.col("status") != "ok").select(
         "src_partition", "src_offset", F.col("status").alias("reason"))
-    raw = distinct_messages(quote_messages.select(
+    raw = one_per_message(quote_messages.select("partition", "offset", "timestamp", "value")).select(
         F.col("partition").alias("src_partition"), F.col("offset").alias("src_offset"),
-        F.col("timestamp").alias("msg_timestamp"), F.col("value").cast("string").alias("value_text")))
+        F.col("timestamp").alias("msg_timestamp"), F.col("value").cast("string").alias("value_text"))
     return proj.join(raw, ["src_partition", "src_offset"], "inner").select(
         "src_partition", "src_offset", "reason", "msg_timestamp", "value_text")
 

@@ -12,14 +12,41 @@ from pyspark.sql import functions as F
 from tickertape.functions import json_codec as J
 
 
+# Repeated positions at most this many rows are broadcast to split copies from the rest.
+BROADCAST_POSITIONS = 2_000_000
+
+
 def distinct_messages(messages: DataFrame) -> DataFrame:
-    """One row per message. Deliveries of one (partition, offset) are identical copies, so
-    removing equal rows is exact; it runs as a hash aggregate that combines map-side, and the
-    key (unique per message) spreads a hot ticker or partition over all tasks. Callers pass
-    only the columns they need, preferably already decoded, so the shuffle stays narrow."""
+    """One row per message, for small or already narrowed inputs. Deliveries of one
+    (partition, offset) are identical copies, so removing equal rows is exact; it runs as a
+    hash aggregate that combines map-side."""
     return messages.distinct()
 
 
+def one_per_message(messages: DataFrame, broadcast_rows: int = BROADCAST_POSITIONS) -> DataFrame:
+    """Raw messages (with ``partition`` and ``offset``), one row per message.
+
+    Deliveries are counted per (partition, offset) on those two columns only, a narrow
+    aggregate. Positions delivered once pass through where they are read, so the message
+    bodies are never shuffled; only the copies of repeated positions (broadcast after a
+    count proves them few) are de-duplicated. With many repeats this falls back to a
+    distinct over all rows.
+    """
+    repeated = (messages.groupBy("partition", "offset").agg(F.count(F.lit(1)).alias("_n"))
+                .where(F.col("_n") > 1).select("partition", "offset")).persist()
+    n = repeated.count()
+    if n == 0:
+        repeated.unpersist()
+        return messages
+    if n > broadcast_rows:
+        repeated.unpersist()
+        return messages.distinct()
+    rep = F.broadcast(repeated)
+    once = messages.join(rep, ["partition", "offset"], "left_anti")
+    copies = messages.join(rep, ["partition", "offset"], "left_semi").distinct()
+    return once.unionByName(copies)
+
+
 def _once(parsed: Column) -> Column:
     """The parse as a one-element explode. Later steps then read its result as a column: the
     optimizer cannot copy the parse into each field and into filters pushed beneath it, so
@@ -64,35 +91,32 @@ def decode_rules(messages: DataFrame, keep: list[str] | None = None,
 
 def distinct_quotes(quote_messages: DataFrame, keep: list[str] | None = None,
                     with_parsed: bool = False) -> DataFrame:
-    """Decoded quotes, one row per message. Decoding runs before the de-duplication, so the
-    shuffle carries the decoded fields instead of the raw JSON."""
+    """Decoded quotes, one row per message; each message is decoded once."""
     cols = ["partition", "offset", "value", *(keep or [])]
-    return distinct_messages(decode_quotes(quote_messages.select(*cols), keep=keep, with_parsed=with_parsed))
+    return decode_quotes(one_per_message(quote_messages.select(*cols)), keep=keep, with_parsed=with_parsed)
 
 
 def distinct_rules(rule_messages: DataFrame, keep: list[str] | None = None,
                    with_parsed: bool = False) -> DataFrame:
     cols = ["partition", "offset", "value", *(keep or [])]
-    return distinct_messages(decode_rules(rule_messages.select(*cols), keep=keep, with_parsed=with_parsed))
+    return decode_rules(one_per_message(rule_messages.select(*cols)), keep=keep, with_parsed=with_parsed)
 
 
 def quotes_for_join(quote_messages: DataFrame) -> DataFrame:
     """Distinct decoded quotes that can take part in the alert join, projected to what the
-    join needs so the shuffle and any join state stay small."""
-    q = decode_quotes(quote_messages.select("partition", "offset", "value"))
-    q = (q.where(F.col("name").isNotNull() & F.col("close").isNotNull())
-         .select(F.col("src_partition").alias("q_partition"), F.col("src_offset").alias("q_offset"),
-                 "name", "date", "close"))
-    return distinct_messages(q)
+    join needs so any shuffle and join state stay small."""
+    q = distinct_quotes(quote_messages)
+    return (q.where(F.col("name").isNotNull() & F.col("close").isNotNull())
+            .select(F.col("src_partition").alias("q_partition"), F.col("src_offset").alias("q_offset"),
+                    "name", "date", "close"))
 
 
 def rules_for_join(rule_messages: DataFrame) -> DataFrame:
     """Distinct decoded rules with a ticker and a threshold."""
-    r = decode_rules(rule_messages.select("partition", "offset", "value"))
-    r = (r.where(F.col("name").isNotNull() & F.col("priceConfig").isNotNull())
-         .select(F.col("src_partition").alias("r_partition"), F.col("src_offset").alias("r_offset"),
-                 "name", "priceConfig", "timestampConfig"))
-    return distinct_messages(r)
+    r = distinct_rules(rule_messages)
+    return (r.where(F.col("name").isNotNull() & F.col("priceConfig").isNotNull())
+            .select(F.col("src_partition").alias("r_partition"), F.col("src_offset").alias("r_offset"),
+                    "name", "priceConfig", "timestampConfig"))
 
 
 def ingest_audit(quote_messages: DataFrame) -> DataFrame:
@@ -169,10 +193,8 @@ def normal_name(name: Column) -> Column:
 
 def symbol_name_variants(quote_messages: DataFrame, rule_messages: DataFrame) -> DataFrame:
     """Tickers written several ways across quotes and rules."""
-    q = distinct_messages(decode_quotes(quote_messages.select("partition", "offset", "value"))
-                          .select("src_partition", "src_offset", "name")).select("name")
-    r = distinct_messages(decode_rules(rule_messages.select("partition", "offset", "value"))
-                          .select("src_partition", "src_offset", "name")).select("name")
+    q = distinct_quotes(quote_messages).select("name")
+    r = distinct_rules(rule_messages).select("name")
     names = q.unionByName(r).where(F.col("name").isNotNull())
     # Count per raw spelling first: the second grouping then sees one row per spelling.
     per_spelling = names.groupBy("name").agg(F.count(F.lit(1)).alias("n"))

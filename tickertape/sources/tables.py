@@ -33,19 +33,31 @@ def table_path(folder: str, table: str) -> str:
     return f"{folder.rstrip('/')}/{table}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """Batch read of one stored table with its declared schema."""
+def read_table(spark: SparkSession, folder: str, table: str, spread: bool = False) -> DataFrame:
+    """Batch read of one stored table with its declared schema.
+
+    With ``spread``, a table whose scan yields fewer partitions than the cluster has cores
+    (a small table stored as one file or row group) is spread round-robin over the cores, so
+    CPU-heavy parsing downstream runs in parallel. Large tables already scan in many
+    partitions and are read as they are.
+    """
     df = spark.read.parquet(table_path(folder, table))
     schema = _SCHEMAS[table]
-    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    df = df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
 
 
 def quote_messages(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "quote_messages")
+    """Quote messages; their JSON values are parsed downstream, so small tables are spread."""
+    return read_table(spark, folder, "quote_messages", spread=True)
 
 
 def rule_messages(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "rule_messages")
+    return read_table(spark, folder, "rule_messages", spread=True)
 
 
 def threshold_submissions(spark: SparkSession, folder: str) -> DataFrame:
