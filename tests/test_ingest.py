@@ -130,3 +130,31 @@ def test_submissions(spark):
     msgs = rules.rule_messages_from_submissions(subs).collect()
     assert all(m.topic == "config" and m.msg_partition == 0 for m in msgs)
     assert '"timestampConfig":"2024-01-01T10:00:00.123Z"' in msgs[0].value
+
+
+def test_csv_files_read_as_numbered_lines(spark, scratch):
+    import os
+    from tickertape.sources.csv_files import read_csv_lines, stream_csv_lines
+    # Made-up daily-bar files: one with a byte-order mark and CRLF line ends, one plain.
+    files = {
+        "WXYZ_01.csv": "﻿date,open,high,low,close,adjClose,volume\r\n2023-01-02,1,2,0.5,1.5,1.4,100\r\n",
+        "ABCD_02.csv": "date,open,high,low,close,adjClose,volume\n2023-01-02,1,2,0.5,,1.4,100\nbad line\n\n2023-01-03,1,2,0.5,1.7,1.6,100.0",
+    }
+    folder = os.path.join(scratch, "incoming")
+    os.makedirs(folder)
+    for name, text in files.items():
+        with open(os.path.join(folder, name), "w", encoding="utf-8") as fh:
+            fh.write(text)
+    lines = read_csv_lines(spark, folder)
+    got = {(os.path.basename(r.file_name), r.line_no): r.line for r in lines.collect()}
+    assert len(got) == 2 + 5
+    assert got[("ABCD_02.csv", 3)] == "bad line" and got[("WXYZ_01.csv", 2)].endswith("\r")
+    quotes = {(r.name, r.date.isoformat()): r for r in csv_quotes.scan_quotes(lines).collect()}
+    assert set(quotes) == {("WXYZ", "2023-01-02"), ("ABCD", "2023-01-02"), ("ABCD", "2023-01-03")}
+    assert quotes[("ABCD", "2023-01-02")].close is None and quotes[("ABCD", "2023-01-03")].volume == 100
+    rej = csv_quotes.line_rejects(lines).collect()
+    assert [(os.path.basename(r.file_name), r.line_no, r.reason) for r in rej] == [("ABCD_02.csv", 3, "cells")]
+    q = (stream_csv_lines(spark, folder).writeStream.format("memory").queryName("csv_lines_stream")
+         .option("checkpointLocation", os.path.join(scratch, "ck")).trigger(availableNow=True).start())
+    q.awaitTermination()
+    assert spark.table("csv_lines_stream").count() == 7

@@ -126,27 +126,45 @@ def rule_match_counts(quotes: DataFrame, rules: DataFrame) -> DataFrame:
                     "first_date", "last_date"))
 
 
+# Width of the price buckets that split one ticker's closes: 0.1% in log price, so a ticker
+# trading over a +-50% range spreads over about a thousand buckets.
+FANOUT_BUCKETS_PER_UNIT_LOG = 1000
+
+
+def _price_bucket(v: Column) -> Column:
+    """Bucket of a price on a log scale; prices at or below zero share the lowest bucket."""
+    return F.when(v > 0, F.floor(F.log(v) * FANOUT_BUCKETS_PER_UNIT_LOG)).otherwise(F.lit(-(2 ** 62))).cast("long")
+
+
 def match_fanout(quotes: DataFrame, rules: DataFrame) -> DataFrame:
     """Per ticker: quotes, rules and the number of pairs the alert join will produce, without
-    running the join.
-
-    Closes are first counted per (ticker, close), which combines map-side, so a ticker costs
-    one row per distinct close rather than one per quote. Rules are merged into that list and
-    a running count over closes in descending order gives, at each rule, the number of quotes
-    at or above its threshold (quotes sort before rules at equal values because the test is
-    inclusive). Summing those counts per ticker gives the exact number of pairs.
+    producing them.
+
+    Closes are counted per (ticker, close), combining map-side. For a rule with threshold
+    ``p`` the matching quotes are those in higher price buckets (a suffix sum over the small
+    per-bucket table) plus those in its own bucket at or above ``p`` (a running count over
+    that bucket, quotes ordered before rules at equal values because the test is inclusive).
+    Buckets split a hot ticker's closes into many window partitions, so no task holds a whole
+    ticker. Summing per ticker gives the exact number of pairs.
     """
     hist = (quotes.groupBy("name", "close").agg(F.count(F.lit(1)).alias("n"))
             .select("name", F.col("close").alias("v"), "n", F.lit(0).alias("is_rule")))
     marks = rules.select("name", F.col("priceConfig").alias("v"), F.lit(0).cast("long").alias("n"),
                          F.lit(1).alias("is_rule"))
-    w = (Window.partitionBy("name").orderBy(F.col("v").desc(), F.col("is_rule").asc())
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    ranked = hist.unionByName(marks).withColumn("above", F.sum("n").over(w))
-    per_name = (ranked.groupBy("name")
-                .agg(F.sum(F.when(F.col("is_rule") == 0, F.col("n"))).alias("quotes"),
-                     F.count(F.when(F.col("is_rule") == 1, True)).alias("rules"),
-                     F.sum(F.when(F.col("is_rule") == 1, F.col("above"))).alias("pairs")))
-    return (per_name.where((F.col("quotes") > 0) & (F.col("rules") > 0))
+    rows = hist.unionByName(marks).withColumn("b", _price_bucket(F.col("v")))
+    within = (Window.partitionBy("name", "b").orderBy(F.col("v").desc(), F.col("is_rule").asc())
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    ranked = rows.withColumn("same_bucket", F.sum("n").over(within))
+    per_bucket = rows.groupBy("name", "b").agg(F.sum("n").alias("bucket_n"))
+    higher = (Window.partitionBy("name").orderBy(F.col("b").desc())
+              .rowsBetween(Window.unboundedPreceding, -1))
+    suffix = per_bucket.withColumn("higher_n", F.coalesce(F.sum("bucket_n").over(higher), F.lit(0)))
+    rule_counts = (ranked.where(F.col("is_rule") == 1)
+                   .join(suffix.select("name", "b", "higher_n"), ["name", "b"], "left")
+                   .groupBy("name")
+                   .agg(F.count(F.lit(1)).alias("rules"),
+                        F.sum(F.col("same_bucket") + F.col("higher_n")).alias("pairs")))
+    quote_counts = hist.groupBy("name").agg(F.sum("n").alias("quotes"))
+    return (quote_counts.join(rule_counts, "name", "inner")
             .select("name", F.col("quotes").cast("long"), F.col("rules").cast("long"),
                     F.coalesce(F.col("pairs"), F.lit(0)).cast("long").alias("pairs")))
