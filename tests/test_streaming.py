@@ -122,3 +122,21 @@ def test_current_views_match_batch(spark, odd_dir):
     counts = {(r.r_partition, r.r_offset): r.asDict() for r in jobs.streaming_match_counts(spark, odd_dir).collect()}
     want = {(r.r_partition, r.r_offset): r.asDict() for r in rule_match_counts(spark, odd_dir).collect() if r.matches > 0}
     assert counts == want
+
+
+def test_services_start_and_resume(spark, odd_dir, scratch):
+    from tickertape.streaming import services
+    from tickertape.sources import tables
+    topic = jobs.stored_topic(spark, odd_dir, "quote_messages", "data")
+    run = scratch
+    for _ in range(2):  # the second start resumes from the checkpoint and adds nothing
+        q = services.start_ingest_audit(spark, topic, f"{run}/audit", f"{run}/ck_audit")
+        q.processAllAvailable()
+        q.stop()
+        f = services.start_close_feed(spark, topic, f"{run}/feed", f"{run}/ck_feed")
+        f.processAllAvailable()
+        f.stop()
+    assert spark.read.parquet(f"{run}/audit").count() == tables.quote_messages(spark, odd_dir).count()
+    # A new feed subscription starts at the latest data of the topic folder (all files present).
+    assert spark.read.parquet(f"{run}/feed").count() == \
+        spark.read.parquet(f"{run}/audit").where("parsed").count()
