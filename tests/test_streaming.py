@@ -140,3 +140,21 @@ def test_services_start_and_resume(spark, odd_dir, scratch):
     # A new feed subscription starts at the latest data of the topic folder (all files present).
     assert spark.read.parquet(f"{run}/feed").count() == \
         spark.read.parquet(f"{run}/audit").where("parsed").count()
+
+
+def test_latest_quote_and_feed_match_python(spark, odd_dir):
+    from tickertape.operators.messages import decode_quotes
+    from tickertape.sources import tables
+    decoded = decode_quotes(tables.quote_messages(spark, odd_dir), with_parsed=True).collect()
+    best = {}
+    for r in decoded:
+        if r.name is None or r.date is None:
+            continue
+        key = (r.date, r.src_partition, r.src_offset)
+        if r.name not in best or key > best[r.name][0]:
+            best[r.name] = (key, r.close)
+    got = {r.name: ((r.date, r.q_partition, r.q_offset), r.close)
+           for r in jobs.latest_quote_per_symbol(spark, odd_dir).collect()}
+    assert got == best
+    feed = jobs.live_close_feed(spark, odd_dir)
+    assert feed.count() == sum(1 for r in decoded if r.parsed)
