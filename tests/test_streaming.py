@@ -158,3 +158,19 @@ def test_latest_quote_and_feed_match_python(spark, odd_dir):
     assert got == best
     feed = jobs.live_close_feed(spark, odd_dir)
     assert feed.count() == sum(1 for r in decoded if r.parsed)
+
+
+def test_archiver_batches_are_idempotent(spark, odd_dir, scratch):
+    from tickertape.plans.ingest import archive_projection
+    from tickertape.sources import tables
+    raw = tables.quote_messages(spark, odd_dir)
+    write = jobs.archive_writer(f"{scratch}/archive", f"{scratch}/rejects", None)
+    write(raw, 0)
+    write(raw, 0)   # a replay of the same batch overwrites it
+    write(raw, 1)   # the same messages again in a later batch add nothing
+    stored = spark.read.parquet(f"{scratch}/archive")
+    ok = archive_projection(spark, odd_dir).where("status = 'ok'")
+    assert stored.count() == ok.count()
+    assert stored.select("src_partition", "src_offset").distinct().count() == ok.count()
+    rejected = spark.read.parquet(f"{scratch}/rejects")
+    assert rejected.count() == archive_projection(spark, odd_dir).where("status != 'ok'").count()

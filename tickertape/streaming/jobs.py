@@ -24,6 +24,7 @@ from tickertape.operators.archive import archive_projection
 from tickertape.operators.messages import (decode_quotes, decode_rules, distinct_messages,
                                            envelope, rules_for_join)
 from tickertape.session import ensure_utc, run_folder
+from tickertape.sources.archive_store import ParquetArchive
 from tickertape.sources import tables
 from tickertape.sources.topics import Topic, read_stream
 
@@ -98,14 +99,18 @@ def latest_from_log(log: DataFrame, keys: list[str]) -> DataFrame:
     return log.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn", "batch_id")
 
 
-def archive_writer(archive: str, rejects: str, existing: DataFrame | None) -> Callable[[DataFrame, int], None]:
+def archive_writer(archive, rejects: str, existing: DataFrame | None) -> Callable[[DataFrame, int], None]:
     """``foreachBatch`` function of the archiver.
 
-    A batch's distinct messages that are not archived yet (in ``existing`` or by an earlier
-    batch) are projected; accepted rows go to ``archive`` and rejected ones, with the reason
-    and raw text, to ``rejects``, each in the batch's own folder. Lookups of earlier rows are
-    limited to the batch's offset range, which Parquet statistics prune.
+    ``archive`` is a :mod:`tickertape.sources.archive_store` target (a folder path means
+    Parquet). A batch's distinct messages that are not stored yet (in ``existing``, in the
+    target, or among the rejects) are projected; accepted rows are appended to the target and
+    rejected ones, with the reason and raw text, go to ``rejects`` in the batch's own folder.
+    Lookups of stored rows are limited to the batch's offset range.
     """
+    target = ParquetArchive(archive) if isinstance(archive, str) else archive
+    quarantine = ParquetArchive(rejects)
+
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         msgs = distinct_messages(batch).persist()
@@ -113,31 +118,26 @@ def archive_writer(archive: str, rejects: str, existing: DataFrame | None) -> Ca
         if bounds is None or bounds["lo"] is None:
             msgs.unpersist()
             return
-        in_range = F.col("src_offset").between(bounds["lo"], bounds["hi"])
+        lo, hi = bounds["lo"], bounds["hi"]
         done = []
         if existing is not None:
-            done.append(existing.where(in_range).select("src_partition", "src_offset"))
-        for folder in (archive, rejects):
-            try:
-                prior = spark.read.parquet(folder).where(in_range & (F.col("batch_id") != batch_id))
-                done.append(prior.select("src_partition", "src_offset"))
-            except Exception as exc:  # first batch: the folder does not exist yet
-                if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-                    raise
+            done.append(existing.where(F.col("src_offset").between(lo, hi)).select("src_partition", "src_offset"))
+        for store in (target, quarantine):
+            stored = store.stored_positions(spark, lo, hi, batch_id)
+            if stored is not None:
+                done.append(stored)
         todo = msgs
         for d in done:
             todo = todo.join(d.withColumnRenamed("src_partition", "partition")
                              .withColumnRenamed("src_offset", "offset"), ["partition", "offset"], "left_anti")
         proj = archive_projection(todo)
-        ok = proj.where(F.col("status") == "ok").drop("status")
-        ok.write.mode("overwrite").parquet(_batch_folder(archive, batch_id))
+        target.append(proj.where(F.col("status") == "ok").drop("status"), batch_id)
         bad = proj.where(F.col("status") != "ok").select("src_partition", "src_offset",
                                                          F.col("status").alias("reason"))
         raw = todo.select(F.col("partition").alias("src_partition"), F.col("offset").alias("src_offset"),
                           F.col("timestamp").alias("msg_timestamp"),
                           F.col("value").cast("string").alias("value_text"))
-        bad.join(raw, ["src_partition", "src_offset"]).write.mode("overwrite").parquet(
-            _batch_folder(rejects, batch_id))
+        quarantine.append(bad.join(raw, ["src_partition", "src_offset"]), batch_id)
         msgs.unpersist()
     return write
 

@@ -42,11 +42,13 @@ def start_alert_stream(spark: SparkSession, quotes: Topic, rules: Topic, outbox:
                   foreach_batch=jobs.outbox_writer(outbox))
 
 
-def start_archiver(spark: SparkSession, quotes: Topic, archive: str, rejects: str, checkpoint: str,
+def start_archiver(spark: SparkSession, quotes: Topic, archive, rejects: str, checkpoint: str,
                    existing_archive_folder: str | None = None, max_per_trigger: int = 100_000,
                    trigger: str | None = None) -> StreamingQuery:
-    """Append every valid quote once to ``archive`` and quarantine the rest in ``rejects``,
-    reading the topic from the earliest offset with a bound on the messages per trigger."""
+    """Append every valid quote once to ``archive`` (a folder, or a
+    :class:`tickertape.sources.archive_store.JdbcArchive`) and quarantine the rest in
+    ``rejects``, reading the topic from the earliest offset with a bound on the messages per
+    trigger."""
     ensure_utc(spark)
     raw = read_stream(spark, quotes, starting="earliest", max_per_trigger=max_per_trigger)
     existing = None
