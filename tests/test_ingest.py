@@ -158,3 +158,21 @@ def test_csv_files_read_as_numbered_lines(spark, scratch):
          .option("checkpointLocation", os.path.join(scratch, "ck")).trigger(availableNow=True).start())
     q.awaitTermination()
     assert spark.table("csv_lines_stream").count() == 7
+
+
+def test_csv_files_publish_to_topic_folder(spark, scratch):
+    import os
+    from tickertape.plans.ingest import write_csv_file_publish
+    from tickertape.sources.topics import Topic, read_batch
+    # A made-up daily-bar file with one bad line.
+    folder = os.path.join(scratch, "incoming")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "QRST_00.csv"), "w", encoding="utf-8") as fh:
+        fh.write("date,open,high,low,close,adjClose,volume\n2023-01-02,1,2,0.5,1.5,1.4,100\n2023-01-03,x,2,0.5,1.5,1.4,100\n")
+    topic = Topic("data", folder=os.path.join(scratch, "topic"), partitions=3)
+    write_csv_file_publish(spark, folder, topic, os.path.join(scratch, "rejected"))
+    msgs = read_batch(spark, topic).collect()
+    assert len(msgs) == 1 and msgs[0].key == b"QRST" and msgs[0].topic == "data"
+    back = decode_quotes(read_batch(spark, topic)).collect()[0]
+    assert back.name == "QRST" and back.close == 1.5 and back.volume == 100
+    assert spark.read.parquet(os.path.join(scratch, "rejected")).first().reason == "number"

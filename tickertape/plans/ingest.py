@@ -13,6 +13,7 @@ from tickertape.operators import archive as arc
 from tickertape.operators import csv_quotes, messages, publish, rules
 from tickertape.session import ensure_utc
 from tickertape.sources import tables
+from tickertape.sources.csv_files import read_csv_lines
 from tickertape.sources.topics import Topic, write_batch
 
 
@@ -109,6 +110,16 @@ def write_csv_quote_publish(spark: SparkSession, folder: str, topic: Topic, reje
     csv_quotes.line_rejects(lines).write.mode("overwrite").parquet(rejected)
 
 
+def write_csv_file_publish(spark: SparkSession, csv_path: str, topic: Topic, rejected: str,
+                           glob: str = "*.csv") -> None:
+    """Publish the bars of the CSV files below ``csv_path`` (one ticker per file, named
+    ``<TICKER>_<anything>.csv``) to the quote topic keyed by ticker; quarantine bad lines."""
+    lines = read_csv_lines(spark, csv_path, glob)
+    msgs = csv_quotes.quote_messages_from_csv(lines).select(F.col("msg_key").alias("key"), "value")
+    write_batch(msgs, topic)
+    csv_quotes.line_rejects(lines).write.mode("overwrite").parquet(rejected)
+
+
 def quote_publish(spark: SparkSession, folder: str) -> DataFrame:
     ensure_utc(spark)
     return publish.quote_messages_from_archive(tables.stock_archive(spark, folder))
