@@ -2,11 +2,13 @@
 
 Every job in this package expects timestamps to be rendered and bucketed in UTC, and it
 writes checkpoints and intermediate tables below the folder the cluster names in
-``spark.checkpoint.dir``. Nothing is ever written to a machine-local folder chosen here.
+``spark.checkpoint.dir``. A machine-local folder is used only by local sessions that name none.
 """
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -42,12 +44,16 @@ def ensure_utc(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Raises if the setting is missing, because a job that loses its checkpoint cannot
-    resume after an executor or driver failure.
+    A session on a ``local`` master that names none gets a temporary folder, set for the rest
+    of the session. On a cluster a missing setting raises, because other executors could not
+    read a machine-local folder and a job that loses its checkpoint cannot resume.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        root = tempfile.mkdtemp(prefix="tickertape-")
+        spark.conf.set("spark.checkpoint.dir", root)
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; streaming jobs and lineage cuts need a shared folder")
     return root.rstrip("/")
