@@ -19,7 +19,6 @@ from dataclasses import dataclass, field
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tickertape.llm.texts import read_texts
 
@@ -183,14 +182,12 @@ def evidence(page: str) -> Counter[tuple[str, int]]:
     """
     found: Counter[tuple[str, int]] = Counter()
     nodes = tree(page)
-    for node, state in zip(nodes[1:], (labels(nodes) or [])[1:]):
+    states = labels(nodes) or []
+    for node, state in zip(nodes[1:], states[1:]):
         found.update((look, state) for look in node.looks)
-    states = labels(nodes)
-    if states:
-        for node, state in zip(nodes[1:], states[1:]):
-            found[f"under {states[node.parent]}", state] += 1
-            if node.landmark:
-                found["is other", state] += 1
+        found[f"under {states[node.parent]}", state] += 1
+        if node.landmark:
+            found["is other", state] += 1
     return found
 
 
@@ -251,19 +248,11 @@ class PageModel:
 
 
 def learned_model(pages: DataFrame, page: str = "html", most_pages: int = 1000) -> PageModel:
-    """A model from the labelled ones among at most ``most_pages`` pages."""
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: Counter[tuple[str, int]] = Counter()
-        for batch in batches:
-            for text in batch.column(0).to_pylist():
-                found.update(evidence(text or ""))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([name for name, _ in found], pa.string()), pa.array([s for _, s in found], pa.int32()),
-             pa.array(list(found.values()), pa.int64())], ["name", "state", "n"])
-
-    counts = pages.select(page).limit(most_pages).mapInArrow(count, "name string, state int, n long") \
-        .groupBy("name", "state").agg(F.sum("n").alias("n"))
-    return PageModel(Counter({(row.name, row.state): row.n for row in counts.collect()}))
+    """A model from the labelled ones among at most ``most_pages`` pages, which are fetched for it."""
+    counts: Counter[tuple[str, int]] = Counter()
+    for text in pages.select(page).limit(most_pages).toArrow().column(0).to_pylist():
+        counts.update(evidence(text or ""))
+    return PageModel(counts)
 
 
 def main_text(pages: DataFrame, page_id: str = "page_id", url: str = "url", page: str = "html") -> DataFrame:

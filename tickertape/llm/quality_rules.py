@@ -113,31 +113,18 @@ def measured_order(docs: DataFrame, rules: Sequence[Rule] = RULES, text: str = "
                    sample_rows: int = 1000) -> list[Rule]:
     """``rules``, the one with the most rejections per second first.
 
-    At most ``sample_rows`` documents are measured, each rule on its own, and one small row per
-    document comes back. Each next rule is the best for the documents that those before it pass.
+    At most ``sample_rows`` documents are fetched and measured, each rule on its own. Each next rule is
+    the best for the documents that those before it pass.
     """
-    def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rejected, seconds = [], []
-            for document in utf8(batch.column(0)):
-                verdicts, times = [], []
-                for rule in rules:
-                    begun = time.perf_counter()
-                    verdicts.append(rule.rejects(TextView(document)))
-                    times.append(time.perf_counter() - begun)
-                rejected.append(verdicts)
-                seconds.append(times)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(rejected, pa.list_(pa.bool_())), pa.array(seconds, pa.list_(pa.float64()))],
-                ["rejected", "seconds"])
-
-    sample = docs.select(text).limit(sample_rows)
-    rows = sample.mapInArrow(measure, "rejected array<boolean>, seconds array<double>").collect()
-    if not rows:
+    sample = utf8(docs.select(text).limit(sample_rows).toArrow().column(0))
+    if not sample:
         return list(rules)
-    rejected = np.array([row.rejected for row in rows])
-    cost = np.array([row.seconds for row in rows]).mean(axis=0)
-    passing, left, order = np.ones(len(rows), bool), list(range(len(rules))), []
+    rejected, cost = np.zeros((len(sample), len(rules)), bool), np.zeros(len(rules))
+    for i, rule in enumerate(rules):
+        begun = time.perf_counter()
+        rejected[:, i] = [rule.rejects(TextView(document)) for document in sample]
+        cost[i] = time.perf_counter() - begun
+    passing, left, order = np.ones(len(sample), bool), list(range(len(rules))), []
     while left:
         best = max(left, key=lambda i: rejected[passing, i].sum() / cost[i])
         order.append(rules[best])
