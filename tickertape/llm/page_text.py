@@ -250,8 +250,8 @@ class PageModel:
 def learned_model(pages: DataFrame, page: str = "html", most_pages: int = 1000) -> PageModel:
     """A model from the labelled ones among at most ``most_pages`` pages, which are fetched for it."""
     counts: Counter[tuple[str, int]] = Counter()
-    for text in pages.select(page).limit(most_pages).toArrow().column(0).to_pylist():
-        counts.update(evidence(text or ""))
+    for row in pages.select(page).head(most_pages):
+        counts.update(evidence(row[0] or ""))
     return PageModel(counts)
 
 

@@ -116,7 +116,7 @@ def measured_order(docs: DataFrame, rules: Sequence[Rule] = RULES, text: str = "
     At most ``sample_rows`` documents are fetched and measured, each rule on its own. Each next rule is
     the best for the documents that those before it pass.
     """
-    sample = utf8(docs.select(text).limit(sample_rows).toArrow().column(0))
+    sample = [(row[0] or "").encode() for row in docs.select(text).head(sample_rows)]
     if not sample:
         return list(rules)
     rejected, cost = np.zeros((len(sample), len(rules)), bool), np.zeros(len(rules))

@@ -31,7 +31,7 @@ from tickertape.llm.texts import read_texts, stored
 from tickertape.session import run_folder
 
 DATA, INDEX = "archive/data.warc.gz", "indexes/index.cdxj"
-STRETCH = 64 << 20  # bytes of a package that one task reads in a row
+STRETCH = 16 << 20  # bytes of a package that are read in a row by one task
 READ_AHEAD = 1 << 20
 SMALLEST_REVISIT = 1000  # payload bytes
 
@@ -77,8 +77,8 @@ def parsed(data: bytes) -> tuple:
 def write_packages(records: DataFrame, folder: str) -> DataFrame:
     """Writes ``record_id, uri, payload, digest, refers_to`` rows as packages below the URI ``folder``.
 
-    Each task writes one package. Returns their ``path``s; the list itself is stored, so a task that was run
-    twice leaves an extra file that no list names.
+    Each task writes one package. Returns their ``path`` and ``n_bytes``; the list itself is stored, so
+    a task that was run twice leaves an extra file that no list names.
     """
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         package, index, place = None, [], 0
@@ -105,10 +105,10 @@ def write_packages(records: DataFrame, folder: str) -> DataFrame:
             stream = package.fp
             package.close()
             stream.close()
-            yield pa.RecordBatch.from_pydict({"path": [f"{folder}/{name}"]})
+            yield pa.RecordBatch.from_pydict({"path": [f"{folder}/{name}"], "n_bytes": [place]})
 
     columns = records.select("record_id", "uri", "payload", "digest", "refers_to")
-    return stored(columns.mapInArrow(write, "path string"), "packages")
+    return stored(columns.mapInArrow(write, "path string, n_bytes long"), "packages")
 
 
 def members(file: pa.NativeFile) -> dict[str, tuple[int, int]]:
@@ -172,7 +172,10 @@ def record_places(packages: DataFrame) -> DataFrame:
 
 
 def read_records(packages: DataFrame) -> DataFrame:
-    """All records of the packages, with the columns of ``RECORDS``; a revisit has a null payload."""
+    """All records of the packages (``path, n_bytes``), with the columns of ``RECORDS``.
+
+    A revisit has a null payload.
+    """
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         path, file, held, start = None, None, b"", 0
         for batch in batches:
@@ -201,7 +204,9 @@ def read_records(packages: DataFrame) -> DataFrame:
         return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 7, types)], names)
 
     stretch = F.floor(F.col("offset") / STRETCH)
-    dealt = record_places(packages).repartition("path", stretch).sortWithinPartitions("path", "offset")
+    size = packages.agg(F.count("*").alias("n"), F.sum("n_bytes").alias("n_bytes")).first()
+    tasks = size.n + (size.n_bytes or 0) // STRETCH + 1
+    dealt = record_places(packages).repartition(tasks, "path", stretch).sortWithinPartitions("path", "offset")
     return dealt.mapInArrow(read, RECORDS)
 
 
