@@ -1,118 +1,181 @@
-"""Benchmark decontamination over a positional inverted index.
+"""Benchmark decontamination over a distributed positional inverted index.
 
-The index holds, for every term and document, the positions at which the term stands. A phrase is
-looked up by its rarest term: each position of that term, moved back by the term's offset in the
-phrase, is a place where the phrase may begin. The lists of the other terms, moved by their own
-offsets, confirm or refute it. Frequent terms are therefore read for the few places left only.
+The index is split by documents: a segment holds, for every term in its documents, the sorted
+positions at which the term stands, counted through all of them. A phrase is looked up in each segment by its
+rarest terms first. The positions of a term, moved back by its offset in the phrase, are the
+places where the phrase may begin; the lists are intersected until none is left or all terms agree.
+Segments are searched where they lie, so no posting is ever shuffled.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+import hashlib
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickertape.llm.texts import read_texts, stored, text_key, utf8
+from tickertape.llm.texts import read_texts, stored, utf8
 
 # A-Z become a-z, and every other ASCII character that is no letter or digit a space.
 TERM_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if b > 127 or chr(b).isalnum() else 32 for b in range(256))
 PHRASE_WORDS = 10
-# Distinct terms that are sent to every task at most; for more, the index takes all terms.
-MOST_TERMS = 1_000_000
+SEGMENT_SPAN = 1_000_000  # positions after which a segment is closed; a longer text has one of its own
+GAP = 64  # free positions between documents, so that no phrase of at most as many words spans two
+BLOCK = 200_000  # phrases searched in one pass over the index
 
-POSTINGS = "doc_id {id}, text_key long, term string, positions array<int>, n_words long"
+INDEX = "doc_ids array<{id}>, n_words array<long>, terms array<binary>, counts array<int>, positions binary"
 
 
 def terms_of(text: bytes) -> list[bytes]:
     return text.translate(TERM_BYTES).split()
 
 
-def build_index(docs: DataFrame, terms: set[bytes] | None = None, doc_id: str = "doc_id",
-                text: str = "text") -> DataFrame:
-    """Postings ``doc_id, text_key, term, positions``, of all terms or of the given ones.
+def build_index(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """The index of all rows, a segment in each row: its documents and their lengths, and its postings.
 
-    One more row per document, with a null term, carries ``n_words``. ``text_key`` tells apart rows
-    that have the same id and different texts. A null text has no words.
+    ``positions`` holds the lists of all ``terms`` one after the other, each as a 32-bit number
+    less the one before; ``counts`` are their lengths. A null text has no terms.
     """
-    def post(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def index(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, sizes, numbers, words, held, id_type = [], [], {}, [], 0, None
         for batch in batches:
-            row_of, keys, names, sizes, places, counts = [], [], [], [], [], []
-            for row, document in enumerate(utf8(batch.column(1))):
-                words = terms_of(document)
-                key = text_key(document)
-                postings: dict[bytes, list[int]] = {}
-                for at, word in enumerate(words):
-                    if terms is None or word in terms:
-                        postings.setdefault(word, []).append(at)
-                row_of += [row] * (len(postings) + 1)
-                keys += [key] * (len(postings) + 1)
-                names += [None, *postings]
-                counts += [len(words), *[None] * len(postings)]
-                sizes += [0, *map(len, postings.values())]
-                for positions in postings.values():
-                    places += positions
-                if len(places) >= 1_000_000:
-                    yield as_batch(batch, row_of, keys, names, sizes, places, counts)
-                    row_of, keys, names, sizes, places, counts = [], [], [], [], [], []
-            yield as_batch(batch, row_of, keys, names, sizes, places, counts)
-
-    def as_batch(batch, row_of, keys, names, sizes, places, counts) -> pa.RecordBatch:
-        offsets = np.cumsum([0, *sizes], dtype=np.int32)
-        return pa.RecordBatch.from_arrays(
-            [batch.column(0).take(pa.array(row_of, pa.int64())), pa.array(keys, pa.int64()),
-             pa.array(names, pa.binary()).cast(pa.string()),
-             pa.ListArray.from_arrays(pa.array(offsets), pa.array(places, pa.int32())), pa.array(counts, pa.int64())],
-            ["doc_id", "text_key", "term", "positions", "n_words"])
-
-    return docs.select(doc_id, text).mapInArrow(post, POSTINGS.format(id=docs.schema[doc_id].dataType.simpleString()))
-
-
-def words_column(text: Column) -> Column:
-    """The terms of a text as an array column, by the same rule as the index."""
-    lowered = F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    return F.coalesce(F.regexp_extract_all(lowered, F.lit(r"([^\x00-\x2F\x3A-\x60\x7B-\x7F]+)"), F.lit(1)),
-                      F.array().cast("array<string>"))
-
-
-def windows(items: DataFrame, length: int = PHRASE_WORDS, item_id: str = "item_id", text: str = "text") -> DataFrame:
-    """``item_id, phrase``: every run of ``length`` terms of each item; a shorter item is one phrase."""
-    words = items.select(F.col(item_id).alias("item_id"), words_column(F.col(text)).alias("words")).where("size(words) > 0")
-    starts = F.sequence(F.lit(1), F.greatest(F.size("words") - length + 1, F.lit(1)))
-    return words.select("item_id", "words", F.explode(starts).alias("at")).select(
-        "item_id", F.slice("words", F.col("at"), length).alias("phrase")).distinct()
+            id_type = batch.column(0).type
+            for key, document in zip(batch.column(0).to_pylist(), utf8(batch.column(1))):
+                terms = terms_of(document)
+                ids.append(key)
+                sizes.append(len(terms))
+                words.append(np.array([numbers.setdefault(term, len(numbers)) for term in terms], np.int32))
+                held += len(terms) + GAP
+                if held >= SEGMENT_SPAN:
+                    yield segment(ids, sizes, numbers, words, id_type)
+                    ids, sizes, numbers, words, held = [], [], {}, [], 0
+        if ids:
+            yield segment(ids, sizes, numbers, words, id_type)
+
+    def segment(ids, sizes, numbers, words, id_type) -> pa.RecordBatch:
+        places = np.arange(sum(sizes)) + np.repeat(np.arange(len(sizes)) * GAP, sizes)
+        words = np.concatenate(words)
+        order = np.argsort(words, kind="stable")
+        counts = np.bincount(words, minlength=len(numbers))
+        steps = np.diff(places[order], prepend=0)
+        columns = [pa.array([ids], pa.list_(id_type)), pa.array([sizes], pa.list_(pa.int64())),
+                   pa.array([list(numbers)], pa.list_(pa.binary())), pa.array([counts], pa.list_(pa.int32())),
+                   pa.array([steps.astype("<i4").tobytes()], pa.binary())]
+        return pa.RecordBatch.from_arrays(columns, ["doc_ids", "n_words", "terms", "counts", "positions"])
+
+    return docs.select(doc_id, text).mapInArrow(index, INDEX.format(id=docs.schema[doc_id].dataType.simpleString()))
+
+
+class Segment:
+    """One segment of the index, opened for search."""
+
+    def __init__(self, batch: pa.RecordBatch):
+        self.id_type = batch.schema.field("doc_ids").type.value_type
+        row = batch.to_pylist()[0]
+        self.doc_ids, self.n_words = row["doc_ids"], np.array(row["n_words"], np.int64)
+        self.starts = np.cumsum(self.n_words + GAP) - self.n_words - GAP
+        self.positions = np.cumsum(np.frombuffer(row["positions"], "<i4"), dtype=np.int64)
+        ends = np.cumsum(row["counts"], dtype=np.int64).tolist()
+        self.lists = dict(zip(row["terms"], zip([0, *ends], ends)))
+
+    def rarest_first(self, phrase: tuple[bytes, ...]) -> list[tuple[int, np.ndarray]]:
+        """Offset and positions of each of the phrase's terms; nothing if one is missing."""
+        found = [(self.lists.get(term), offset) for offset, term in enumerate(phrase)]
+        if not all(place for place, _ in found):
+            return []
+        found.sort(key=lambda item: item[0][1] - item[0][0])
+        return [(offset, self.positions[a:b]) for (a, b), offset in found]
+
+    def exact(self, phrase: tuple[bytes, ...]) -> np.ndarray:
+        """Positions at which the phrase begins."""
+        begins = None
+        for offset, places in self.rarest_first(phrase):
+            if begins is None:
+                begins = places - offset
+            else:
+                at = np.minimum(np.searchsorted(places, begins + offset), len(places) - 1)
+                begins = begins[places[at] == begins + offset]
+            if not len(begins):
+                break
+        return np.zeros(0, np.int64) if begins is None else begins
+
+    def near(self, phrase: tuple[bytes, ...], distance: int) -> np.ndarray:
+        """Positions of the rarest term with every other term at most ``distance`` words away, in any order."""
+        around = None
+        for _, places in self.rarest_first(phrase):
+            if around is None:
+                around = places
+            else:
+                at = np.searchsorted(places, around - distance)
+                around = around[(at < len(places)) & (places[np.minimum(at, len(places) - 1)] <= around + distance)]
+        return np.zeros(0, np.int64) if around is None else around
+
+    def documents(self, positions: np.ndarray) -> np.ndarray:
+        """The number, within the segment, of the document that each position lies in."""
+        return np.searchsorted(self.starts, positions, side="right") - 1
+
+
+def phrases_of(items: DataFrame, length: int = PHRASE_WORDS, item_id: str = "item_id", text: str = "text") -> DataFrame:
+    """``phrase, items``: every run of ``length`` terms in the items, with the ids that hold it.
+
+    An item of fewer terms is one phrase. Ids are given as strings; an item without an id adds its phrases alone.
+    """
+    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, phrases = [], []
+            for key, item in zip(batch.column(0).to_pylist(), utf8(batch.column(1))):
+                terms = terms_of(item)
+                runs = {tuple(terms[at:at + length]) for at in range(max(len(terms) - length, 0) + 1)} if terms else ()
+                ids += [key] * len(runs)
+                phrases += map(b" ".join, runs)
+            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.string()), pa.array(phrases, pa.binary())], ["item_id", "phrase"])
+
+    runs = items.select(F.col(item_id).cast("string"), text).mapInArrow(cut, "item_id string, phrase binary")
+    return runs.groupBy("phrase").agg(F.collect_set("item_id").alias("items"))
+
+
+def in_blocks(phrases: DataFrame) -> Iterator[list[tuple[tuple[bytes, ...], list[str]]]]:
+    """The phrases in blocks of at most ``BLOCK``, which is what every task gets at a time."""
+    n_blocks = phrases.count() // BLOCK + 1
+    for block in range(n_blocks):
+        rows = phrases.where(F.pmod(F.xxhash64("phrase"), F.lit(n_blocks)) == block).collect()
+        yield [(tuple(bytes(row.phrase).split(b" ")), row["items"]) for row in rows]
 
 
 def find(index: DataFrame, phrases: DataFrame, near: int | None = None) -> DataFrame:
-    """Where the ``phrase`` arrays of ``phrases`` stand: ``phrase, length, doc_id, text_key, start``.
+    """``doc_id, phrase, start``: where the phrases of ``phrases_of`` stand, ``start`` counting words from 0.
 
-    Exact matches have all terms in order from ``start`` on. With ``near``, the terms may stand in
-    any order, each at most ``near`` words from the rarest one, whose position is ``start`` then.
-    Phrases with a term that the index lacks match nothing.
+    With ``near``, a phrase's terms may stand in any order, each at most ``near`` words (below ``GAP``) from the
+    rarest one, whose place is ``start`` then.
     """
-    postings = index.where("term IS NOT NULL").select("doc_id", "text_key", "term", "positions")
-    frequency = postings.groupBy("term").agg(F.sum(F.size("positions")).alias("frequency"))
-    terms = phrases.select("phrase").distinct().select("phrase", F.posexplode("phrase").alias("offset", "term"))
-    rarest = Window.partitionBy("phrase").orderBy(F.coalesce("frequency", F.lit(0)), "offset")
-    ranked = terms.join(frequency, "term", "left").withColumn("rank", F.row_number().over(rarest))
-    first = ranked.where("rank = 1 AND frequency > 0")
-    start = F.col("place") - (F.lit(0) if near is not None else F.col("offset"))
-    begun = postings.join(first, "term").select("phrase", "offset", "doc_id", "text_key", F.explode("positions").alias("place")) \
-        .select("phrase", F.size("phrase").alias("length"), F.col("offset").alias("first"), "doc_id", "text_key",
-                start.alias("start")).where("start >= 0").distinct()
-    single, longer = begun.where("length = 1"), begun.where("length > 1")
-    asked = longer.select("*", F.posexplode("phrase").alias("offset", "term")).where("offset != first")
-    stands = F.array_contains("positions", F.col("start") + F.col("offset")) if near is None else \
-        F.exists("positions", lambda place: F.abs(place - F.col("start")) <= near)
-    keys = ["phrase", "length", "doc_id", "text_key", "start"]
-    lists = postings.select(F.col("doc_id").alias("its_id"), F.col("text_key").alias("its_key"),
-                            F.col("term").alias("its_term"), "positions")
-    confirmed = asked.join(lists, (F.col("doc_id").eqNullSafe(F.col("its_id"))) & (F.col("text_key") == F.col("its_key"))
-                           & (F.col("term") == F.col("its_term"))).where(stands) \
-        .groupBy(keys).agg(F.count_distinct("offset").alias("found")).where("found = length - 1")
-    return confirmed.select(keys).unionByName(single.select(keys))
+    ids = index.schema["doc_ids"].dataType.elementType.simpleString()
+
+    def search(block) -> Callable:
+        def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for segment in segments(batches):
+                for phrase, _ in block.value:
+                    places = segment.exact(phrase) if near is None else segment.near(phrase, near)
+                    if len(places):
+                        owners = segment.documents(places)
+                        yield pa.RecordBatch.from_pydict({
+                            "doc_id": [segment.doc_ids[i] for i in owners], "phrase": [b" ".join(phrase).decode()] * len(places),
+                            "start": places - segment.starts[owners]})
+        return run
+
+    found = [index.mapInArrow(search(index.sparkSession.sparkContext.broadcast(block)), f"doc_id {ids}, phrase string, start long")
+             for block in in_blocks(phrases)]
+    for other in found[1:]:
+        found[0] = found[0].unionByName(other)
+    return found[0]
+
+
+def segments(batches: Iterable[pa.RecordBatch]) -> Iterator[Segment]:
+    for batch in batches:
+        for at in range(batch.num_rows):
+            yield Segment(batch.slice(at, 1))
 
 
 def overlap(docs: DataFrame, items: DataFrame, length: int = PHRASE_WORDS) -> DataFrame:
@@ -123,36 +186,42 @@ def overlap(docs: DataFrame, items: DataFrame, length: int = PHRASE_WORDS) -> Da
     ``items_sha256`` is the digest of their ids, sorted as strings and joined by commas. A null text
     has no words and an item without an id counts in ``n_hit`` only. Repeated rows each give a row.
     """
-    wanted = stored(windows(items, length), "windows")
-    terms = wanted.select(F.explode("phrase").alias("term")).distinct()
-    few = terms.limit(MOST_TERMS + 1).collect() if terms.count() <= MOST_TERMS else None
-    index = stored(build_index(docs, None if few is None else {row.term.encode() for row in few}), "postings")
-    matches = stored(find(index, wanted), "matches")
-    reached = F.max(F.col("start") + F.col("length")).over(
-        Window.partitionBy("doc_id", "text_key").orderBy("start", "length").rowsBetween(Window.unboundedPreceding, -1))
-    covered = matches.select("doc_id", "text_key", "start", "length").distinct() \
-        .withColumn("from", F.greatest("start", F.coalesce(reached, F.lit(0)))) \
-        .groupBy("doc_id", "text_key").agg(
-            F.sum(F.greatest(F.col("start") + F.col("length") - F.col("from"), F.lit(0))).alias("n_hit"))
-    named = matches.select("doc_id", "text_key", "phrase").distinct().join(wanted, "phrase") \
-        .groupBy("doc_id", "text_key").agg(F.array_sort(F.collect_set(F.col("item_id").cast("string"))).alias("items"))
-    found = covered.join(named, (covered["doc_id"].eqNullSafe(named["doc_id"])) & (covered["text_key"] == named["text_key"])) \
-        .select(covered["doc_id"].alias("its_id"), covered["text_key"].alias("its_key"), "n_hit", "items")
-    rows = index.where("term IS NULL").select("doc_id", "text_key", "n_words")
-    return rows.join(found, F.col("doc_id").eqNullSafe(F.col("its_id")) & (F.col("text_key") == F.col("its_key")), "left").select(
-        "doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
-        F.coalesce(F.size("items"), F.lit(0)).cast("long").alias("n_items"),
-        F.sha2(F.coalesce(F.array_join("items", ","), F.lit("")), 256).alias("items_sha256"),
-        (F.coalesce("n_hit", F.lit(0)) > 0).alias("contaminated"))
+    index = stored(build_index(docs), "index")
+    wanted = stored(phrases_of(items, length), "phrases")
+    blocks = [docs.sparkSession.sparkContext.broadcast(block) for block in in_blocks(wanted)]
+
+    def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for segment in segments(batches):
+            id_type = segment.id_type
+            edges = np.zeros(int(segment.starts[-1] + segment.n_words[-1]) + 2, np.int32)
+            holders: dict[int, set[str]] = {}
+            for block in blocks:
+                for phrase, ids in block.value:
+                    places = segment.exact(phrase)
+                    if len(places):
+                        edges[places] += 1
+                        edges[places + len(phrase)] -= 1
+                        for document in np.unique(segment.documents(places)).tolist():
+                            holders.setdefault(document, set()).update(ids)
+            covered = np.append(0, np.cumsum(np.cumsum(edges) > 0))
+            n_hit = covered[segment.starts + segment.n_words] - covered[segment.starts]
+            names = [sorted(holders.get(i, ())) for i in range(len(segment.doc_ids))]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(segment.doc_ids, id_type), pa.array(segment.n_words), pa.array(n_hit.astype(np.int64)),
+                 pa.array(map(len, names), pa.int64()),
+                 pa.array([hashlib.sha256(",".join(ids).encode()).hexdigest() for ids in names]), pa.array(n_hit > 0)],
+                ["doc_id", "n_words", "n_hit", "n_items", "items_sha256", "contaminated"])
+
+    ids = docs.schema["doc_id"].dataType.simpleString()
+    return index.mapInArrow(search, f"doc_id {ids}, n_words long, n_hit long, n_items long, items_sha256 string, contaminated boolean")
 
 
 def without_overlap(docs: DataFrame, items: DataFrame, length: int = PHRASE_WORDS) -> DataFrame:
     """The documents in which no run of ``length`` words of ``items`` stands, with all their columns.
 
-    Rows that share the id of a contaminated document go with it. Rows without an id stay unless one
-    of them is contaminated.
+    Rows that share the id of a contaminated document go with it, also if that id is null.
     """
-    bad = overlap(docs, items, length).where("contaminated").select(F.col("doc_id").alias("bad_id")).distinct()
+    bad = stored(overlap(docs, items, length).where("contaminated").select(F.col("doc_id").alias("bad_id")).distinct(), "overlap")
     return docs.join(bad, docs["doc_id"].eqNullSafe(bad["bad_id"]), "left_anti")
 
 
