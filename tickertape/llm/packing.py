@@ -31,7 +31,7 @@ ROW_TOKENS = 2048
 HELD_TOKENS = 8_000_000
 
 ROWS = ("pack_id string, row int, doc_ids array<{id}>, starts array<long>, cu_seqlens array<int>, "
-        "input_ids binary, position_ids binary")
+        "position_resets array<int>, input_ids binary")
 
 
 def encoder(path: str) -> tiktoken.Encoding:
@@ -91,10 +91,10 @@ def best_fit_decreasing(lengths: Sequence[int], capacity: int) -> list[list[int]
 class MatrixFiles:
     """Writes packed rows of one task to three flat files and names them when complete.
 
-    ``<name>.ids`` and ``<name>.positions`` are little-endian matrices with a line per row;
-    ``<name>.segments`` holds the cumulative segment lengths of each row, behind their number. A
-    task that is run again writes files of a new name, and only files whose task succeeded are named in the
-    returned rows.
+    ``<name>.ids`` is a matrix of little-endian 16-bit token ids with a line per row, and
+    ``<name>.resets`` one of bits, set where positions restart from 0. ``<name>.segments`` holds the
+    cumulative segment lengths of each row as 32-bit numbers, behind their count. A task that is run
+    again writes files of a new name, and the returned rows name only files whose task succeeded.
     """
 
     def __init__(self, folder: str):
@@ -102,11 +102,13 @@ class MatrixFiles:
         self.store, path = pyarrow.fs.FileSystem.from_uri(folder)
         self.store.create_dir(path, recursive=True)
         self.files = [self.store.open_output_stream(f"{path}/{self.name}.{kind}")
-                      for kind in ("ids", "positions", "segments")]
+                      for kind in ("ids", "resets", "segments")]
 
-    def write(self, ids: bytes, positions: bytes, segments: np.ndarray) -> None:
-        for file, data in zip(self.files, (ids, positions, np.r_[len(segments), segments].astype("<i4").tobytes())):
-            file.write(data)
+    def write(self, ids: np.ndarray, segments: np.ndarray) -> None:
+        resets = np.zeros(len(ids), bool)
+        resets[segments[:-1]] = True
+        for file, data in zip(self.files, (ids, np.packbits(resets), np.r_[len(segments), segments].astype("<i4"))):
+            file.write(data.tobytes())
 
     def close(self) -> None:
         for file in self.files:
@@ -119,13 +121,12 @@ def packed(docs: DataFrame, ranks: str, folder: str, row_tokens: int = ROW_TOKEN
 
     Returns a row for each matrix line: ``pack_id`` and ``row`` name the file and its line,
     ``doc_ids`` the documents of its segments and ``starts`` the token of the document at which each
-    segment starts. ``cu_seqlens`` are the cumulative segment lengths from 0. ``input_ids`` (uint16)
-    and ``position_ids`` (uint16, from 0 in every segment) are little-endian lines of ``row_tokens``
-    numbers, zero behind the last segment. Joining a document's segments by ``starts`` gives all of its
-    tokens. A null or empty text has no tokens and so no segment; repeated rows are packed each.
+    segment starts. ``cu_seqlens`` are the cumulative segment lengths from 0, ``position_resets`` the
+    places in the line where positions restart from 0, and ``input_ids`` the line's ``row_tokens`` ids as
+    little-endian 16-bit numbers, zero behind the last segment. Joining a document's segments by
+    ``starts`` gives all of its tokens. A null or empty text has no tokens and so no segment; repeated
+    rows are packed each.
     """
-    if not 0 < row_tokens <= 65536:
-        raise ValueError("positions are written as 16-bit numbers")
     ids_type = docs.schema[doc_id].dataType.simpleString()
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -138,16 +139,15 @@ def packed(docs: DataFrame, ranks: str, folder: str, row_tokens: int = ROW_TOKEN
             for segments in rows:
                 lengths = [len(tokens) for _, _, tokens in segments]
                 ends = np.cumsum([0, *lengths])
-                ids, positions = np.zeros(row_tokens, "<u2"), np.zeros(row_tokens, "<u2")
+                ids = np.zeros(row_tokens, "<u2")
                 ids[:ends[-1]] = np.concatenate([tokens for _, _, tokens in segments])
-                positions[:ends[-1]] = np.concatenate([np.arange(n) for n in lengths])
-                lines.append((files.name, n_rows, [s[0] for s in segments], [s[1] for s in segments], ends,
-                              ids.tobytes(), positions.tobytes()))
-                files.write(lines[-1][5], lines[-1][6], ends)
+                files.write(ids, ends)
+                lines.append((files.name, n_rows, [s[0] for s in segments], [s[1] for s in segments], ends, ends[:-1],
+                              ids.tobytes()))
                 n_rows += 1
             types = [pa.string(), pa.int32(), pa.list_(id_type), pa.list_(pa.int64()), pa.list_(pa.int32()),
-                     pa.binary(), pa.binary()]
-            names = ["pack_id", "row", "doc_ids", "starts", "cu_seqlens", "input_ids", "position_ids"]
+                     pa.list_(pa.int32()), pa.binary()]
+            names = ["pack_id", "row", "doc_ids", "starts", "cu_seqlens", "position_resets", "input_ids"]
             return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*lines), types)], names)
 
         waiting, held, id_type = [], 0, None
