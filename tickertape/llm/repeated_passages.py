@@ -24,7 +24,15 @@ REACH = 16  # bytes that the hash depends on
 BORDER = np.uint16(0b1111100000000000)
 MIN_WORDS = 20
 
-CHUNKS = "doc_id {id}, text_key long, chunk int, start long, size int, words int, digest binary"
+# 96 bits keep the chance of any false match below one in ten thousand for 10 ** 12 chunks.
+DIGEST_BYTES = 12
+
+CHUNKS = "doc_id {id}, text_key int, start long, size int, words int, digest binary"
+
+
+def row_key(text: bytes) -> int:
+    """Tells apart the few rows that have one id and different texts."""
+    return text_key(text) >> 32
 
 
 def chunk_ends(text: bytes) -> np.ndarray:
@@ -54,8 +62,8 @@ def chunks(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataF
                 space = spaces[np.frombuffer(document, np.uint8)]
                 begins = np.cumsum(~space & np.append(True, space[:-1]))
                 words = np.diff(begins[ends - 1], prepend=0)
-                digests = [xxhash.xxh3_128_digest(document[a:b]) for a, b in zip(starts.tolist(), ends.tolist())]
-                rows.append((row, text_key(document), starts, ends - starts, words, digests))
+                digests = [xxhash.xxh3_128_digest(document[a:b])[:DIGEST_BYTES] for a, b in zip(starts.tolist(), ends.tolist())]
+                rows.append((row, row_key(document), starts, ends - starts, words, digests))
                 held += len(ends)
                 if held >= 200_000:
                     yield as_batch(batch, rows)
@@ -67,13 +75,12 @@ def chunks(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataF
         counts = [len(r[2]) for r in rows]
         return pa.RecordBatch.from_arrays(
             [batch.column(0).take(pa.array(np.repeat([r[0] for r in rows], counts))),
-             pa.array(np.repeat([r[1] for r in rows], counts)),
-             pa.array(np.concatenate([np.arange(n, dtype=np.int32) for n in counts])),
+             pa.array(np.repeat([r[1] for r in rows], counts).astype(np.int32)),
              pa.array(np.concatenate([r[2] for r in rows]).astype(np.int64)),
              pa.array(np.concatenate([r[3] for r in rows]).astype(np.int32)),
              pa.array(np.concatenate([r[4] for r in rows]).astype(np.int32)),
              pa.array([d for r in rows for d in r[5]], pa.binary())],
-            ["doc_id", "text_key", "chunk", "start", "size", "words", "digest"])
+            ["doc_id", "text_key", "start", "size", "words", "digest"])
 
     return docs.select(doc_id, text).mapInArrow(cut, CHUNKS.format(id=docs.schema[doc_id].dataType.simpleString()))
 
@@ -92,9 +99,10 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, doc_id: str =
     found = stored(chunks(docs, doc_id, text), "chunks")
     shared = found.groupBy("digest").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last_doc_id")) \
         .where("first_doc_id < last_doc_id").select("digest", "first_doc_id")
-    later = found.join(shared, "digest").where("doc_id > first_doc_id").dropDuplicates(["doc_id", "text_key", "chunk"])
-    order = Window.partitionBy("doc_id", "text_key").orderBy("chunk")
-    return later.withColumn("run", F.col("chunk") - F.row_number().over(order)) \
+    later = found.join(shared, "digest").where("doc_id > first_doc_id").dropDuplicates(["doc_id", "text_key", "start"])
+    # Among adjoining chunks, the bytes before one that are not of such chunks stay the same.
+    order = Window.partitionBy("doc_id", "text_key").orderBy("start").rowsBetween(Window.unboundedPreceding, 0)
+    return later.withColumn("run", F.col("start") + F.col("size") - F.sum("size").over(order)) \
         .groupBy("doc_id", "text_key", "run").agg(
             F.min("first_doc_id").alias("first_doc_id"), F.min("start").alias("start"),
             F.sum("size").alias("n_bytes"), F.sum("words").alias("n_words")) \
@@ -115,7 +123,7 @@ def without_passages(docs: DataFrame, passages: DataFrame, doc_id: str = "doc_id
             columns = batch.column(0).flatten()
             texts = []
             for document, found in zip(columns[at].cast(pa.large_binary()).to_pylist(), batch.column(1).to_pylist()):
-                places = dict(found or []).get(text_key(document)) if document else None
+                places = dict(found or []).get(row_key(document)) if document else None
                 for place in reversed(places or []):
                     document = document[:place["start"]] + document[place["start"] + place["n_bytes"]:]
                 texts.append(None if document is None else document.decode("utf-8", "ignore"))
