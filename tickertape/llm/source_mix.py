@@ -118,14 +118,13 @@ def planned_documents(spark: SparkSession, folder: str) -> DataFrame:
 def mixed(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str = "source", **options) -> DataFrame:
     """``docs`` as the run reads them: every use of a document is a row, sorted by its position.
 
-    All columns are kept. Rows that repeat an id are taken as one document: one of them is used.
+    All columns are kept. Rows that repeat an id are all used as often, and from when on, as one of them.
     """
-    single = docs.dropDuplicates([doc_id])
-    plan = training_plan(single, doc_id=doc_id, text=text, source=source, **options).where("repeats > 0")
+    plan = training_plan(docs, doc_id=doc_id, text=text, source=source, **options).where("repeats > 0").dropDuplicates(["doc_id"])
     uses = plan.select(F.col("doc_id").alias("used_id"), F.explode(F.sequence(F.lit(0), F.col("repeats") - 1)).alias("lap"),
                        "begin", "source_size", "target", "tilt")
     at = _reached(F.col("begin") + F.col("lap") * F.col("source_size"))
     uses = uses.select(F.struct(at.alias("at"), F.col("used_id").alias("id"), "lap").alias("use"))
     columns = [F.col("row")[name].alias(name) for name in docs.columns]
-    rows = single.select(F.struct(*map(F.col, single.columns)).alias("row"))
+    rows = docs.select(F.struct(*map(F.col, docs.columns)).alias("row"))
     return rows.join(uses, F.col("row")[doc_id].eqNullSafe(F.col("use.id"))).orderBy("use").select(columns)
