@@ -52,6 +52,11 @@ def fingerprints(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", sh
     return docs.select(doc_id, text).mapInArrow(hashed, f"doc_id {docs.schema[doc_id].dataType.simpleString()}, code long")
 
 
+def _distance(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    # Signed numbers would have the bits of their absolute value counted.
+    return np.bitwise_count((a ^ b).view(np.uint64))
+
+
 def _spanning_links(codes: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
     """Links within ``radius`` bits that connect all the codes such links can connect.
 
@@ -63,7 +68,7 @@ def _spanning_links(codes: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndar
         reached, rest = [rest[0]], rest[1:]
         while reached and len(rest):
             code = reached.pop()
-            near = np.bitwise_count(rest ^ code) <= radius
+            near = _distance(rest, code) <= radius
             found, rest = rest[near], rest[~near]
             reached.extend(found)
             left.append(np.full(len(found), code))
@@ -78,7 +83,7 @@ def _verified_links(rows: np.ndarray, radius: int) -> list[tuple[np.ndarray, np.
     starts, sizes = edges[:-1], np.diff(edges)
     pairs = starts[sizes == 2]
     a, b = rows[2, pairs], rows[2, pairs + 1]
-    near = np.bitwise_count(a ^ b) <= radius
+    near = _distance(a, b) <= radius
     groups = [_spanning_links(rows[2, at:at + size], radius)
               for at, size in zip(starts[sizes > 2], sizes[sizes > 2])]
     return [(a[near], b[near]), *groups]

@@ -116,7 +116,7 @@ def without_passages(docs: DataFrame, passages: DataFrame, doc_id: str = "doc_id
         .groupBy("doc_id").agg(F.map_from_entries(F.collect_list(F.struct("text_key", "cuts"))).alias("cuts"))
     rows = docs.select(F.struct(*map(F.col, docs.columns)).alias("row"))
     joined = rows.join(cuts, F.col("row")[doc_id].eqNullSafe(cuts["doc_id"]), "left").select("row", "cuts")
-    at = docs.columns.index(text)
+    names, at = docs.columns, docs.columns.index(text)
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -128,7 +128,7 @@ def without_passages(docs: DataFrame, passages: DataFrame, doc_id: str = "doc_id
                     document = document[:place["start"]] + document[place["start"] + place["n_bytes"]:]
                 texts.append(None if document is None else document.decode("utf-8", "ignore"))
             columns[at] = pa.array(texts, columns[at].type)
-            yield pa.RecordBatch.from_arrays(columns, docs.columns)
+            yield pa.RecordBatch.from_arrays(columns, names)
 
     return joined.mapInArrow(cut, docs.schema)
 

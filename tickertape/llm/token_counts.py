@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tickertape.llm.texts import read_texts, utf8
 
 WORD_VOCABULARY = "word_bpe_49k.json"
+WHITE_SPACE = regex.compile(r"\p{White_Space}+")
+SEPARATORS = frozenset("\x1c\x1d\x1e\x1f")  # white space to str.split(), but not to Unicode
 # Words remembered per task; beyond it the memory starts afresh, which costs time only.
 REMEMBERED_WORDS = 500_000
 
@@ -95,7 +97,7 @@ class TokenCounter:
         if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
         known = self.known
-        for word in text.split():
+        for word in text.split() if SEPARATORS.isdisjoint(text) else WHITE_SPACE.split(text):
             found = known.get(word)
             if found is None:
                 found = known[word] = self.word(word)
