@@ -9,6 +9,7 @@ from tickertape.operators import archive as arc
 from tickertape.operators import csv_quotes, rules
 from tickertape.operators.messages import decode_quotes
 from tickertape.sources import tables
+from tickertape.sources.topics import Topic, read_batch, write_batch
 
 
 def _messages(spark, texts, offsets=None):
@@ -176,3 +177,20 @@ def test_csv_files_publish_to_topic_folder(spark, scratch):
     back = decode_quotes(read_batch(spark, topic)).collect()[0]
     assert back.name == "QRST" and back.close == 1.5 and back.volume == 100
     assert spark.read.parquet(os.path.join(scratch, "rejected")).first().reason == "number"
+
+
+def test_publishing_twice_gives_new_offsets(spark, scratch):
+    topic = Topic("data", folder=f"{scratch}/topic")
+    rows = spark.createDataFrame([("T1", f"made-up message {i}") for i in range(5)], "key string, value string")
+    write_batch(rows, topic)
+    write_batch(rows, topic)
+    stored = read_batch(spark, topic)
+    assert stored.count() == stored.select("partition", "offset").distinct().count() == 10
+
+
+def test_a_volume_beyond_a_bigint_is_rejected(spark):
+    # Made-up lines of a daily-bar file.
+    lines = spark.createDataFrame([("incoming/ABCD_1f.csv", 2, "2020-01-02,1,2,1,2,2,99999999999999999999"),
+                                   ("incoming/ABCD_1f.csv", 3, "2020-01-03,1,2,1,2,2,100.0")], "file_name string, line_no int, line string")
+    assert [(r.line_no, r.reason) for r in csv_quotes.line_rejects(lines).collect()] == [(2, "number")]
+    assert [(r.line_no, r.volume) for r in csv_quotes.scan_quotes(lines).collect()] == [(3, 100)]

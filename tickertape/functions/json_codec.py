@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from tickertape.schemas import (CORRUPT_COLUMN, QUOTE_JSON_SCHEMA, QUOTE_PRICE_FIELDS,
                                 RULE_JSON_SCHEMA)
 
-_PARSE_OPTIONS = {"columnNameOfCorruptRecord": CORRUPT_COLUMN, "mode": "PERMISSIVE"}
+_PARSE_OPTIONS = {"columnNameOfCorruptRecord": CORRUPT_COLUMN, "mode": "PERMISSIVE",
+                  "allowSingleQuotes": "false"}
 
 # Largest double below 2**63; whole volumes beyond it do not fit a bigint.
 _LONG_LIMIT = 9.223372036854775e18
@@ -37,11 +38,12 @@ def is_json_object(text: Column, parsed: Column) -> Column:
     clean = parsed.isNotNull() & parsed[CORRUPT_COLUMN].isNull()
     return (F.when(text.isNull(), F.lit(False))
             .when(clean, F.lit(True))
-            .otherwise(F.from_json(text, "map<string,string>").isNotNull()))
+            .otherwise(F.from_json(text, "map<string,string>", {"allowSingleQuotes": "false"}).isNotNull()))
 
 
-def _no_nan(c: Column) -> Column:
-    return F.when(~F.isnan(c), c)
+def _finite(c: Column) -> Column:
+    """NULL for NaN and infinities, which could fire every rule of a ticker."""
+    return F.when(F.abs(c) < F.lit(float("inf")), c)
 
 
 def _whole_long(c: Column) -> Column:
@@ -63,7 +65,7 @@ def quote_columns(parsed: Column, is_object: Column) -> list[Column]:
         return F.when(is_object, c)
 
     cols = [field(parsed["date"]).alias("date")]
-    cols += [field(_no_nan(parsed[p])).alias(p) for p in QUOTE_PRICE_FIELDS]
+    cols += [field(_finite(parsed[p])).alias(p) for p in QUOTE_PRICE_FIELDS]
     cols.append(field(_whole_long(parsed["volume"])).alias("volume"))
     cols.append(field(parsed["name"]).alias("name"))
     return cols
@@ -78,7 +80,7 @@ def rule_columns(parsed: Column, is_object: Column) -> list[Column]:
         field(parsed["name"]).alias("name"),
         field(parsed["priceTypeConfig"]).alias("priceTypeConfig"),
         field(parsed["conditionConfig"]).alias("conditionConfig"),
-        field(_no_nan(parsed["priceConfig"])).alias("priceConfig"),
+        field(_finite(parsed["priceConfig"])).alias("priceConfig"),
         field(parsed["timestampConfig"]).alias("timestampConfig"),
     ]
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickertape.operators.messages import distinct_quotes, one_per_message
+from tickertape.operators.messages import decode_quotes
 from tickertape.schemas import ARCHIVE_PRICE, QUOTE_PRICE_FIELDS
 
 _INT_MIN, _INT_MAX = -(2 ** 31), 2 ** 31 - 1
@@ -23,10 +23,9 @@ def _rounded(c):
     return c.try_cast("decimal(38,6)")
 
 
-def archive_projection(quote_messages: DataFrame) -> DataFrame:
-    """One row per distinct message: ``src_partition, src_offset, status`` and the archive
-    fields (NULL unless the status is ``ok``)."""
-    d = distinct_quotes(quote_messages, with_parsed=True)
+def _projected(quote_messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """The archive projection of every delivery; ``keep`` names message columns to carry along."""
+    d = decode_quotes(quote_messages, keep=keep, with_parsed=True)
     wide = {p: _rounded(F.col(p)) for p in QUOTE_PRICE_FIELDS}
     too_big = None
     for p in QUOTE_PRICE_FIELDS:
@@ -39,22 +38,25 @@ def archive_projection(quote_messages: DataFrame) -> DataFrame:
     ok = F.col("status") == "ok"
     staged = d.withColumn("status", status)
     return staged.select(
-        "src_partition", "src_offset", "status",
+        "src_partition", "src_offset", "status", *(keep or []),
         F.when(ok, F.to_date(F.col("date"))).alias("date"),
         *[F.when(ok, wide[p].cast(ARCHIVE_PRICE)).alias(p.lower()) for p in QUOTE_PRICE_FIELDS],
         F.when(ok, F.col("volume").cast("int")).alias("volume"),
         F.when(ok, F.col("name")).alias("name"))
 
 
+def archive_projection(quote_messages: DataFrame) -> DataFrame:
+    """One row per distinct message: ``src_partition, src_offset, status`` and the archive
+    fields (NULL unless the status is ``ok``)."""
+    return _projected(quote_messages).dropDuplicates(["src_partition", "src_offset"])
+
+
 def archive_rejects(quote_messages: DataFrame) -> DataFrame:
     """The archiver's quarantine: messages that cannot be stored, with reason and raw text."""
-    proj = archive_projection(quote_messages).where(F.col("status") != "ok").select(
-        "src_partition", "src_offset", F.col("status").alias("reason"))
-    raw = one_per_message(quote_messages.select("partition", "offset", "timestamp", "value")).select(
-        F.col("partition").alias("src_partition"), F.col("offset").alias("src_offset"),
-        F.col("timestamp").alias("msg_timestamp"), F.col("value").cast("string").alias("value_text"))
-    return proj.join(raw, ["src_partition", "src_offset"], "inner").select(
-        "src_partition", "src_offset", "reason", "msg_timestamp", "value_text")
+    rejected = _projected(quote_messages, ["timestamp", "value"]).where(F.col("status") != "ok")
+    return rejected.dropDuplicates(["src_partition", "src_offset"]).select(
+        "src_partition", "src_offset", F.col("status").alias("reason"), F.col("timestamp").alias("msg_timestamp"),
+        F.col("value").cast("string").alias("value_text"))
 
 
 def archive_reject_summary(quote_messages: DataFrame) -> DataFrame:

@@ -12,10 +12,6 @@ from pyspark.sql import functions as F
 from tickertape.functions import json_codec as J
 
 
-# Repeated positions at most this many rows are broadcast to split copies from the rest.
-BROADCAST_POSITIONS = 2_000_000
-
-
 def distinct_messages(messages: DataFrame) -> DataFrame:
     """One row per message, for small or already narrowed inputs. Deliveries of one
     (partition, offset) are identical copies, so removing equal rows is exact; it runs as a
@@ -23,30 +19,6 @@ def distinct_messages(messages: DataFrame) -> DataFrame:
     return messages.distinct()
 
 
-def one_per_message(messages: DataFrame, broadcast_rows: int = BROADCAST_POSITIONS) -> DataFrame:
-    """Raw messages (with ``partition`` and ``offset``), one row per message.
-
-    Deliveries are counted per (partition, offset) on those two columns only, a narrow
-    aggregate. Positions delivered once pass through where they are read, so the message
-    bodies are never shuffled; only the copies of repeated positions (broadcast after a
-    count proves them few) are de-duplicated. With many repeats this falls back to a
-    distinct over all rows.
-    """
-    repeated = (messages.groupBy("partition", "offset").agg(F.count(F.lit(1)).alias("_n"))
-                .where(F.col("_n") > 1).select("partition", "offset")).persist()
-    n = repeated.count()
-    if n == 0:
-        repeated.unpersist()
-        return messages
-    if n > broadcast_rows:
-        repeated.unpersist()
-        return messages.distinct()
-    rep = F.broadcast(repeated)
-    once = messages.join(rep, ["partition", "offset"], "left_anti")
-    copies = messages.join(rep, ["partition", "offset"], "left_semi").distinct()
-    return once.unionByName(copies)
-
-
 def _once(parsed: Column) -> Column:
     """The parse as a one-element explode. Later steps then read its result as a column: the
     optimizer cannot copy the parse into each field and into filters pushed beneath it, so
@@ -91,15 +63,18 @@ def decode_rules(messages: DataFrame, keep: list[str] | None = None,
 
 def distinct_quotes(quote_messages: DataFrame, keep: list[str] | None = None,
                     with_parsed: bool = False) -> DataFrame:
-    """Decoded quotes, one row per message; each message is decoded once."""
+    """Decoded quotes, one row per message. Only the decoded fields that are used later are
+    shuffled, never a message body."""
     cols = ["partition", "offset", "value", *(keep or [])]
-    return decode_quotes(one_per_message(quote_messages.select(*cols)), keep=keep, with_parsed=with_parsed)
+    decoded = decode_quotes(quote_messages.select(*cols), keep=keep, with_parsed=with_parsed)
+    return decoded.dropDuplicates(["src_partition", "src_offset"])
 
 
 def distinct_rules(rule_messages: DataFrame, keep: list[str] | None = None,
                    with_parsed: bool = False) -> DataFrame:
     cols = ["partition", "offset", "value", *(keep or [])]
-    return decode_rules(one_per_message(rule_messages.select(*cols)), keep=keep, with_parsed=with_parsed)
+    decoded = decode_rules(rule_messages.select(*cols), keep=keep, with_parsed=with_parsed)
+    return decoded.dropDuplicates(["src_partition", "src_offset"])
 
 
 def quotes_for_join(quote_messages: DataFrame) -> DataFrame:
@@ -133,27 +108,21 @@ def envelope(messages: DataFrame) -> DataFrame:
                            J.message_text(F.col("value")).alias("value_text"))
 
 
-def duplicate_delivery_report(quote_messages: DataFrame, broadcast_rows: int = 1_000_000) -> DataFrame:
+def duplicate_delivery_report(quote_messages: DataFrame) -> DataFrame:
     """Per partition: deliveries, distinct messages, redelivered offsets and offsets whose value
     bytes were also published at another position (producer resends).
 
-    Counting works on a 64-bit hash of each value, so only fixed-width columns are shuffled.
-    Values whose hash appears at two or more positions are then compared byte for byte, so a
-    hash collision can never count as a resend; only those few messages move their bytes.
+    Values are compared by their SHA-256 digest, so no message body is shuffled.
     """
-    m = quote_messages.select("partition", "offset", "value",
-                              F.when(F.col("value").isNotNull(), F.xxhash64("value")).alias("h"))
-    per_pos = (m.groupBy("partition", "offset")
-               .agg(F.count(F.lit(1)).alias("n"), F.first("h", ignorenulls=True).alias("h")))
-    shared = (per_pos.where(F.col("h").isNotNull()).groupBy("h").agg(F.count(F.lit(1)).alias("k"))
-              .where(F.col("k") > 1).select("h"))
-    if shared.count() <= broadcast_rows:
-        shared = F.broadcast(shared)
-    candidates = distinct_messages(m.join(shared, "h", "left_semi").select("partition", "offset", "value"))
-    repeated = (candidates.groupBy("value").agg(F.count(F.lit(1)).alias("positions"))
-                .where(F.col("positions") > 1).select("value"))
-    resent = (candidates.join(repeated, "value", "left_semi")
-              .groupBy("partition").agg(F.count(F.lit(1)).alias("resent")))
+    per_pos = (quote_messages.select("partition", "offset", F.sha2("value", 256).alias("digest"))
+               .groupBy("partition", "offset")
+               .agg(F.count(F.lit(1)).alias("n"), F.first("digest", ignorenulls=True).alias("digest")))
+    # Positions per digest and partition; a digest at two or more positions is a resend.
+    per_value = (per_pos.where(F.col("digest").isNotNull()).groupBy("digest", "partition")
+                 .agg(F.count(F.lit(1)).alias("k")))
+    repeated = per_value.groupBy("digest").agg(F.sum("k").alias("positions")).where(F.col("positions") > 1)
+    resent = (per_value.join(repeated, "digest", "left_semi")
+              .groupBy("partition").agg(F.sum("k").alias("resent")))
     base = (per_pos.groupBy("partition")
             .agg(F.sum("n").alias("deliveries"), F.count(F.lit(1)).alias("messages"),
                  F.count(F.when(F.col("n") > 1, True)).alias("redelivered")))

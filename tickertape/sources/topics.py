@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -85,6 +86,17 @@ def as_messages(df: DataFrame, topic: Topic) -> DataFrame:
                      F.current_timestamp().alias("timestamp"), F.lit(0).alias("timestampType"))
 
 
+def next_offset(spark: SparkSession, topic: Topic) -> int:
+    """The first offset that no stored message of a folder topic has; 0 for a new topic."""
+    try:
+        last = read_batch(spark, topic).agg(F.max("offset")).first()[0]
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        last = None
+    return 0 if last is None else last + 1
+
+
 def write_batch(df: DataFrame, topic: Topic) -> None:
     """Publish rows with ``key``/``value`` (and optionally ``partition``) to a topic."""
     if topic.servers:
@@ -94,4 +106,5 @@ def write_batch(df: DataFrame, topic: Topic) -> None:
         (df.select(*cols).write.format("kafka").option("kafka.bootstrap.servers", topic.servers)
          .option("topic", topic.name).save())
         return
-    as_messages(df, topic).write.mode("append").partitionBy("partition").parquet(topic.folder)
+    messages = as_messages(df, topic).withColumn("offset", F.col("offset") + next_offset(df.sparkSession, topic))
+    messages.write.mode("append").partitionBy("partition").parquet(topic.folder)

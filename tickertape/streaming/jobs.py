@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickertape.operators import alerts
-from tickertape.operators.archive import archive_projection
+from tickertape.operators.archive import archive_projection, archive_rejects
 from tickertape.operators.messages import (decode_quotes, decode_rules, distinct_messages,
                                            envelope, rules_for_join)
 from tickertape.session import ensure_utc, run_folder
@@ -130,14 +130,9 @@ def archive_writer(archive, rejects: str, existing: DataFrame | None) -> Callabl
         for d in done:
             todo = todo.join(d.withColumnRenamed("src_partition", "partition")
                              .withColumnRenamed("src_offset", "offset"), ["partition", "offset"], "left_anti")
-        proj = archive_projection(todo)
-        target.append(proj.where(F.col("status") == "ok").drop("status"), batch_id)
-        bad = proj.where(F.col("status") != "ok").select("src_partition", "src_offset",
-                                                         F.col("status").alias("reason"))
-        raw = todo.select(F.col("partition").alias("src_partition"), F.col("offset").alias("src_offset"),
-                          F.col("timestamp").alias("msg_timestamp"),
-                          F.col("value").cast("string").alias("value_text"))
-        quarantine.append(bad.join(raw, ["src_partition", "src_offset"]), batch_id)
+        accepted = archive_projection(todo).where(F.col("status") == "ok").drop("status")
+        target.append(accepted, batch_id)
+        quarantine.append(archive_rejects(todo), batch_id)
         msgs.unpersist()
     return write
 
