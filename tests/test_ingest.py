@@ -1,6 +1,7 @@
 """Archive projection and maintenance, CSV parsing and threshold submissions."""
 
 import datetime as dt
+from collections import Counter
 from decimal import Decimal
 
 from pyspark.sql import Row
@@ -8,6 +9,7 @@ from pyspark.sql import Row
 from tickertape.operators import archive as arc
 from tickertape.operators import csv_quotes, rules
 from tickertape.operators.messages import decode_quotes
+from tickertape.plans import indicators, ingest
 from tickertape.sources import tables
 from tickertape.sources.topics import Topic, read_batch, write_batch
 
@@ -24,7 +26,7 @@ def test_archive_projection_cases(spark):
     # Made-up quote messages around the archive's type limits.
     texts = ['{"name":"A","close":1.2345675}', '{"name":"A","close":9999.999999}',
              '{"name":"A","close":9999.9999995}', '{"name":"A","close":10000}',
-             '{"name":"A","volume":3000000000}', '{"name":"google","close":3000,"date":"2000-02-13"}',
+             '{"name":"A","volume":3000000000}', '{"name":"QRST","close":41.5,"date":"2019-03-04"}',
              '{oops', '{"name":"A","close":-5.5,"date":"2024-01-02T23:30:00-02:00"}',
              '{"name":"A","close":1.5}']
     msgs = _messages(spark, texts, [0, 1, 2, 3, 4, 5, 6, 7, 7])
@@ -35,7 +37,7 @@ def test_archive_projection_cases(spark):
     assert out[2].status == "out_of_range" and out[2].close is None
     assert out[3].status == "out_of_range"
     assert out[4].status == "out_of_range" and out[4].volume is None
-    assert out[5].status == "ok" and out[5].date == dt.date(2000, 2, 13) and out[5].open is None
+    assert out[5].status == "ok" and out[5].date == dt.date(2019, 3, 4) and out[5].open is None
     assert out[6].status == "malformed" and out[6].name is None
     assert out[7].status == "ok"
 
@@ -194,3 +196,77 @@ def test_a_volume_beyond_a_bigint_is_rejected(spark):
                                    ("incoming/ABCD_1f.csv", 3, "2020-01-03,1,2,1,2,2,100.0")], "file_name string, line_no int, line string")
     assert [(r.line_no, r.reason) for r in csv_quotes.line_rejects(lines).collect()] == [(2, "number")]
     assert [(r.line_no, r.volume) for r in csv_quotes.scan_quotes(lines).collect()] == [(3, 100)]
+
+
+def _daily(rows, order, close=lambda r: float(r.close)):
+    """Per ticker and date, the close of the last row in ``order`` among rows that have all three."""
+    out = {}
+    for r in sorted((r for r in rows if None not in (r.name, r.date, r.close)), key=order):
+        day = r.date.date() if isinstance(r.date, dt.datetime) else r.date
+        out[r.name, day] = close(r)
+    return out
+
+
+def test_price_history_takes_the_first_source_with_a_price(spark, odd_dir, sf001_dir, scratch):
+    for i, folder in enumerate((odd_dir, sf001_dir)):
+        bars = arc.archive_daily_bars(tables.stock_archive(spark, folder)).collect()
+        quotes = decode_quotes(tables.quote_messages(spark, folder)).collect()
+        csv = csv_quotes.scan_quotes(tables.quote_csv_lines(spark, folder)).collect()
+        want = {}
+        for source, prices in (("csv", _daily(csv, lambda r: (r.file_name, r.line_no))),
+                               ("topic", _daily(quotes, lambda r: (r.date, r.src_partition, r.src_offset))),
+                               ("archive", _daily(bars, lambda r: r.date))):
+            want.update({k: (price, source) for k, price in prices.items()})
+        ingest.write_price_history(spark, folder, f"{scratch}/{i}")
+        got = spark.read.parquet(f"{scratch}/{i}").collect()
+        assert len(got) == len(want) and {(r.name, r.date): (r.price, r.source) for r in got} == want
+
+
+def test_reconciled_days_have_both_closes(spark, sf001_dir):
+    # Stored CSV lines and archive rows share no dates, so archive rows are made from a third of the lines.
+    lines = tables.quote_csv_lines(spark, sf001_dir)
+    csv = _last_closes(csv_quotes.scan_quotes(lines).collect())
+    some = {k: v for i, (k, v) in enumerate(sorted(csv.items())) if i % 3 == 0 and v is not None and abs(v) < 9000}
+    rows = [(i, day, Decimal(str(round(close + 1, 6))), name) for i, ((name, day), close) in enumerate(some.items())]
+    archive = spark.createDataFrame(rows, "id long, date date, close decimal(10,6), name string").selectExpr(
+        "*", *[f"cast(null as decimal(10,6)) {c}" for c in ("open", "high", "low", "adjclose")],
+        "cast(null as int) volume", "cast(null as int) src_partition", "cast(null as long) src_offset")
+    got = ingest.reconciled_closes(lines, archive).collect()
+    assert {(r.name, r.date): r.csv_close for r in got} == some
+    assert all(abs(r.diff + 1) < 1e-6 and r.archive_close - r.csv_close == -r.diff for r in got)
+
+
+def _last_closes(rows):
+    return {(r.name, r.date): r.close for r in sorted(rows, key=lambda r: (r.file_name, r.line_no))}
+
+
+def test_write_steps_store_what_the_reports_return(spark, odd_dir, scratch):
+    def rows(df):
+        return Counter(tuple(r) for r in df.collect())
+
+    def same(path, report):
+        return rows(spark.read.parquet(path).select(*report.columns)) == rows(report)
+
+    def published(topic, report):
+        return rows(read_batch(spark, topic).selectExpr("cast(value as string)")) == rows(report.select("value"))
+
+    for _ in range(2):  # writing tables again changes nothing
+        ingest.write_archive_rejects(spark, odd_dir, f"{scratch}/rejects")
+        ingest.write_archive_dedup(spark, odd_dir, f"{scratch}/archive")
+        ingest.write_csv_quote_scan(spark, odd_dir, f"{scratch}/bars", f"{scratch}/bad_lines")
+        indicators.write_indicator_report(spark, odd_dir, f"{scratch}/indicators")
+    assert same(f"{scratch}/rejects", ingest.archive_rejects(spark, odd_dir))
+    assert same(f"{scratch}/archive", ingest.archive_dedup(spark, odd_dir))
+    assert same(f"{scratch}/bars", ingest.csv_quote_scan(spark, odd_dir))
+    assert same(f"{scratch}/bad_lines", ingest.csv_line_rejects(spark, odd_dir))
+    assert spark.read.parquet(f"{scratch}/indicators").count() == indicators.indicator_report(spark, odd_dir).count()
+
+    quotes, bars, new_rules = (Topic(name, folder=f"{scratch}/topic-{i}") for i, name in enumerate(["data", "data", "config"]))
+    ingest.write_quote_publish(spark, odd_dir, quotes)
+    ingest.write_csv_quote_publish(spark, odd_dir, bars, f"{scratch}/unpublished_lines")
+    ingest.write_rule_submission_publish(spark, odd_dir, new_rules, f"{scratch}/refused")
+    assert published(quotes, ingest.quote_publish(spark, odd_dir))
+    assert published(bars, ingest.csv_quote_publish(spark, odd_dir))
+    assert published(new_rules, ingest.rule_submission_publish(spark, odd_dir))
+    assert {r.partition for r in read_batch(spark, new_rules).select("partition").distinct().collect()} == {0}
+    assert same(f"{scratch}/refused", ingest.submission_rejects(spark, odd_dir))

@@ -174,3 +174,56 @@ def test_archiver_batches_are_idempotent(spark, odd_dir, scratch):
     assert stored.select("src_partition", "src_offset").distinct().count() == ok.count()
     rejected = spark.read.parquet(f"{scratch}/rejects")
     assert rejected.count() == archive_projection(spark, odd_dir).where("status != 'ok'").count()
+
+
+def test_late_messages_are_those_the_join_drops(spark, scratch):
+    # The first two deliveries move the watermark to 9 January, so q3 and r3 come too late in the last.
+    deliveries = [([("q1", _quote("A", 8, 100))], [("r1", _rule(8, 1))]),
+                  ([("q2", _quote("A", 10, 100))], [("r2", _rule(10, 2))]),
+                  ([("q3", _quote("A", 7, 100)), ("q4", _quote("A", 9, 100, hour=6)), ("q5", _quote("A", None, 100))],
+                   [("r3", _rule(8, 3)), ("r4", _rule(11, 4))])]
+    topics = []
+    for i, (quotes, rules) in enumerate(deliveries):
+        _write_step(spark, f"{scratch}/quotes{i}", quotes)
+        _write_step(spark, f"{scratch}/rules{i}", rules)
+        topics.append((Topic("data", folder=f"{scratch}/quotes{i}"), Topic("config", folder=f"{scratch}/rules{i}")))
+    passed = jobs.admitted_messages(spark, topics).collect()
+    for quotes, rules in topics:
+        matches = jobs.alert_matches(jobs.quote_stream(read_stream(spark, quotes)),
+                                     jobs.rule_stream(read_stream(spark, rules)))
+        jobs._file_sink(matches, f"{scratch}/matches", f"{scratch}/checkpoint")
+    pairs = spark.read.parquet(f"{scratch}/matches").collect()
+    assert {x.src_offset for x in passed if x.side == "quote"} == {x.q_offset for x in pairs} == {1, 2, 4, 5}
+    assert {x.src_offset for x in passed if x.side == "rule"} == {x.r_offset for x in pairs} == {1, 2, 4}
+
+
+def test_late_quotes_of_the_backlog(spark, odd_dir):
+    quotes = jobs.quote_watermark(spark, odd_dir)
+    late = jobs.late_quote_drops(spark, odd_dir)
+    assert quotes.count() == quotes.select("src_partition", "src_offset").distinct().count()
+    assert late.columns == quotes.drop("late").columns
+    assert late.where("date is null").count() == 0
+    assert 0 < late.count() < quotes.count()
+
+
+def test_archive_resumes_with_the_backlog(spark, odd_dir):
+    from tickertape.operators.archive import archive_projection
+    from tickertape.sources import tables
+    first = tables.quote_messages(spark, odd_dir)
+    backlog = tables.read_table(spark, odd_dir, "quote_backlog")
+    new = backlog.join(first.select("partition", "offset"), ["partition", "offset"], "left_anti")
+    want = {(1, *r) for r in archive_projection(first).where("status = 'ok'").drop("status").collect()}
+    want |= {(2, *r) for r in archive_projection(new).where("status = 'ok'").drop("status").collect()}
+    got = jobs.archive_resume(spark, odd_dir)
+    rows = [(r.run, *[v for c, v in r.asDict().items() if c != "run"]) for r in got.collect()]
+    assert len(rows) == len(want) and set(rows) == want and {r[0] for r in rows} == {1, 2}
+
+
+def test_archiver_skips_what_the_archive_holds(spark, odd_dir, scratch):
+    from tickertape.operators.archive import archive_projection
+    from tickertape.sources import tables
+    raw = tables.quote_messages(spark, odd_dir)
+    ok = archive_projection(raw).where("status = 'ok'")
+    held = ok.where("src_offset % 2 = 0").select("src_partition", "src_offset")
+    jobs.archive_writer(f"{scratch}/archive", f"{scratch}/rejects", held)(raw, 0)
+    assert spark.read.parquet(f"{scratch}/archive").count() == ok.count() - held.count() > 0

@@ -3,8 +3,8 @@
 Decoding follows one rule for every field: a key of exactly the field's name (case
 matters) whose JSON value has the field's type gives the value; a missing key, JSON null,
 a value of another type (a quoted number, for instance) or ``NaN`` gives NULL. A value that
-is not a JSON object gives NULL in every field. Parsing is Spark's own JSON reader with a
-declared schema, so it stays inside generated code.
+is not one JSON object gives NULL in every field. Fields are read as variants, which keep the
+type and the digits of each value as the producer wrote them.
 """
 
 from __future__ import annotations
@@ -12,14 +12,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tickertape.schemas import (CORRUPT_COLUMN, QUOTE_JSON_SCHEMA, QUOTE_PRICE_FIELDS,
-                                RULE_JSON_SCHEMA)
+from tickertape.schemas import ARCHIVE_PRICE
 
-_PARSE_OPTIONS = {"columnNameOfCorruptRecord": CORRUPT_COLUMN, "mode": "PERMISSIVE",
-                  "allowSingleQuotes": "false"}
-
-# Largest double below 2**63; whole volumes beyond it do not fit a bigint.
-_LONG_LIMIT = 9.223372036854775e18
+# An ISO-8601 date, or a date-time with ``Z`` or an offset.
+_ISO_TIME = ("^[0-9]{4}-[0-9]{2}-[0-9]{2}"
+             "(T[0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]+)?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?))?$")
 
 
 def message_text(value: Column) -> Column:
@@ -27,62 +24,52 @@ def message_text(value: Column) -> Column:
     return value.cast("string")
 
 
-def is_json_object(text: Column, parsed: Column) -> Column:
-    """True when ``text`` is one JSON object.
+def parse_fields(text: Column, fields: list[str]) -> Column:
+    """``fields`` of a JSON text as variants; give the result to :func:`only_object`.
 
-    ``parsed`` is the struct that ``from_json`` made of the text. A clean parse is an object
-    at once; text that set the corrupt-record column (a malformed value, or merely a field of
-    the wrong type) is parsed again as a map, which fails only when the text is not an object.
-    ``NaN`` and ``Infinity`` literals are accepted, as producers write them.
+    The reader stops at the end of the first value, so the text is read as the first of two
+    array elements. Text behind the object then spoils the array or changes its length.
     """
-    clean = parsed.isNotNull() & parsed[CORRUPT_COLUMN].isNull()
-    return (F.when(text.isNull(), F.lit(False))
-            .when(clean, F.lit(True))
-            .otherwise(F.from_json(text, "map<string,string>", {"allowSingleQuotes": "false"}).isNotNull()))
+    schema = "array<struct<" + ", ".join(f"{f}: variant" for f in fields) + ">>"
+    return F.from_json(F.concat(F.lit("["), text, F.lit(",{}]")), schema, {"allowSingleQuotes": "false"})
 
 
-def _finite(c: Column) -> Column:
-    """NULL for NaN and infinities, which could fire every rule of a ticker."""
-    return F.when(F.abs(c) < F.lit(float("inf")), c)
+def only_object(parsed: Column) -> Column:
+    """The struct of fields, NULL when the text was not exactly one JSON object."""
+    return F.when(F.size(parsed) == 2, F.get(parsed, F.lit(0)))
 
 
-def _whole_long(c: Column) -> Column:
-    return F.when((c == F.floor(c)) & (F.abs(c) < F.lit(_LONG_LIMIT)), c.cast("long"))
+def text_value(v: Column) -> Column:
+    """A JSON string; NULL for any other type."""
+    return F.when(F.schema_of_variant(v) == "STRING", F.try_variant_get(v, "$", "string"))
 
 
-def parse_quote(text: Column) -> Column:
-    """Raw ``from_json`` struct of a quote text; see :func:`quote_columns`."""
-    return F.from_json(text, QUOTE_JSON_SCHEMA, _PARSE_OPTIONS)
+def _number(v: Column, to: str) -> Column:
+    return F.when(~F.schema_of_variant(v).isin("STRING", "BOOLEAN"), F.try_variant_get(v, "$", to))
 
 
-def parse_rule(text: Column) -> Column:
-    return F.from_json(text, RULE_JSON_SCHEMA, _PARSE_OPTIONS)
+def double_value(v: Column) -> Column:
+    """A JSON number. NaN and infinities, which could fire every rule of a ticker, are NULL."""
+    number = _number(v, "double")
+    return F.when(F.abs(number) < F.lit(float("inf")), number)
 
 
-def quote_columns(parsed: Column, is_object: Column) -> list[Column]:
-    """The eight decoded quote fields, given the parse struct and the object test."""
-    def field(c: Column) -> Column:
-        return F.when(is_object, c)
+def price_as_written(v: Column) -> Column:
+    """A JSON number rounded half up, from its digits as written, to the archive's decimal
+    places; NULL when it has too many digits before the point."""
+    return _number(v, f"decimal(38,{ARCHIVE_PRICE.scale})")
 
-    cols = [field(parsed["date"]).alias("date")]
-    cols += [field(_finite(parsed[p])).alias(p) for p in QUOTE_PRICE_FIELDS]
-    cols.append(field(_whole_long(parsed["volume"])).alias("volume"))
-    cols.append(field(parsed["name"]).alias("name"))
-    return cols
 
+def whole_value(v: Column) -> Column:
+    """A JSON number without a fraction (``1200.0`` is 1200) as a bigint; NULL if it does not fit."""
+    exact = _number(v, "decimal(38,18)")
+    return F.when(exact == F.floor(exact), exact.try_cast("long"))
 
-def rule_columns(parsed: Column, is_object: Column) -> list[Column]:
-    """The five decoded rule fields."""
-    def field(c: Column) -> Column:
-        return F.when(is_object, c)
 
-    return [
-        field(parsed["name"]).alias("name"),
-        field(parsed["priceTypeConfig"]).alias("priceTypeConfig"),
-        field(parsed["conditionConfig"]).alias("conditionConfig"),
-        field(_finite(parsed["priceConfig"])).alias("priceConfig"),
-        field(parsed["timestampConfig"]).alias("timestampConfig"),
-    ]
+def time_value(v: Column) -> Column:
+    """A JSON string holding an ISO-8601 date (midnight UTC) or a date-time with an offset."""
+    text = text_value(v)
+    return F.when(text.rlike(_ISO_TIME), text.try_cast("timestamp"))
 
 
 def to_json_text(*cols: Column) -> Column:

@@ -36,23 +36,29 @@ def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
 
 
 def threshold_join(quotes: DataFrame, rules: DataFrame, *, ttl: str | None = None,
-                   broadcast_rows: int = BROADCAST_RULE_ROWS) -> DataFrame:
+                   broadcast_rows: int = BROADCAST_RULE_ROWS, splits: int = 1,
+                   keep: list[str] | None = None) -> DataFrame:
     """Pairs of a quote and a rule of the same ticker whose threshold the close reaches.
 
     ``quotes`` has ``q_partition, q_offset, name, date, close`` and ``rules`` has
     ``r_partition, r_offset, name, priceConfig, timestampConfig`` (see
     :func:`tickertape.operators.messages.quotes_for_join`). With ``ttl`` (an interval such as
     ``"7 days"``) a rule only matches quotes dated from its submission to ``ttl`` after it.
+    ``splits`` spreads each ticker's quotes over that many join keys and copies its rules to all
+    of them, for joins that cannot be broadcast. ``keep`` names further quote columns to return.
     """
     r = rules.select(F.col("r_partition"), F.col("r_offset"), F.col("name").alias("r_name"),
                      "priceConfig", "timestampConfig")
     if not rules.isStreaming:
         r = broadcast_if_small(r, broadcast_rows)
     cond = (F.col("name") == F.col("r_name")) & (F.col("close") >= F.col("priceConfig"))
+    if splits > 1:
+        r = r.withColumn("r_split", F.explode(F.sequence(F.lit(0), F.lit(splits - 1))))
+        cond = cond & (F.pmod(F.col("q_offset"), F.lit(splits)).cast("int") == F.col("r_split"))
     if ttl is not None:
         cond = cond & F.col("date").between(
             F.col("timestampConfig"), F.col("timestampConfig") + F.expr(f"INTERVAL {ttl}"))
-    return quotes.join(r, cond, "inner").select(*MATCH_COLUMNS)
+    return quotes.join(r, cond, "inner").select(*MATCH_COLUMNS, *(keep or []))
 
 
 def rule_ttl_join(quotes: DataFrame, rules: DataFrame, ttl: str = "7 days") -> DataFrame:
@@ -126,45 +132,57 @@ def rule_match_counts(quotes: DataFrame, rules: DataFrame) -> DataFrame:
                     "first_date", "last_date"))
 
 
-# Width of the price buckets that split one ticker's closes: 0.1% in log price, so a ticker
-# trading over a +-50% range spreads over about a thousand buckets.
-FANOUT_BUCKETS_PER_UNIT_LOG = 1000
-
-
-def _price_bucket(v: Column) -> Column:
-    """Bucket of a price on a log scale; prices at or below zero share the lowest bucket."""
-    return F.when(v > 0, F.floor(F.log(v) * FANOUT_BUCKETS_PER_UNIT_LOG)).otherwise(F.lit(-(2 ** 62))).cast("long")
-
-
 def match_fanout(quotes: DataFrame, rules: DataFrame) -> DataFrame:
     """Per ticker: quotes, rules and the number of pairs the alert join will produce, without
     producing them.
 
-    Closes are counted per (ticker, close), combining map-side. For a rule with threshold
-    ``p`` the matching quotes are those in higher price buckets (a suffix sum over the small
-    per-bucket table) plus those in its own bucket at or above ``p`` (a running count over
-    that bucket, quotes ordered before rules at equal values because the test is inclusive).
-    Buckets split a hot ticker's closes into many window partitions, so no task holds a whole
-    ticker. Summing per ticker gives the exact number of pairs.
+    Closes are first counted per (ticker, close), combining map-side. That table is bounded by
+    the number of prices a ticker has had, not by its quotes. A running count from the highest
+    close down then gives each rule its matches; quotes come before rules at equal prices
+    because the test is inclusive.
+    """
+    closes = (quotes.groupBy("name", F.col("close").alias("price")).agg(F.count(F.lit(1)).alias("quotes"))
+              .withColumn("rules", F.lit(0)))
+    thresholds = (rules.groupBy("name", F.col("priceConfig").alias("price")).agg(F.count(F.lit(1)).alias("rules"))
+                  .withColumn("quotes", F.lit(0)))
+    from_top = (Window.partitionBy("name").orderBy(F.col("price").desc(), "rules")
+                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (closes.unionByName(thresholds).withColumn("reached", F.sum("quotes").over(from_top))
+            .groupBy("name")
+            .agg(F.sum("quotes").alias("quotes"), F.sum("rules").alias("rules"),
+                 F.sum(F.col("reached") * F.col("rules")).alias("pairs"))
+            .where((F.col("quotes") > 0) & (F.col("rules") > 0)))
+
+
+def alert_episodes(quotes: DataFrame, rules: DataFrame) -> DataFrame:
+    """Each rule's matches as episodes: unbroken runs of quotes at or above its threshold.
+
+    A ticker's dated quotes form one series, ordered by date, partition and offset. Runs are
+    found within each day, so that no task holds a whole series, and runs that meet at a day's
+    end and the next day's start are joined in a second step, on one row per run.
     """
-    hist = (quotes.groupBy("name", "close").agg(F.count(F.lit(1)).alias("n"))
-            .select("name", F.col("close").alias("v"), "n", F.lit(0).alias("is_rule")))
-    marks = rules.select("name", F.col("priceConfig").alias("v"), F.lit(0).cast("long").alias("n"),
-                         F.lit(1).alias("is_rule"))
-    rows = hist.unionByName(marks).withColumn("b", _price_bucket(F.col("v")))
-    within = (Window.partitionBy("name", "b").orderBy(F.col("v").desc(), F.col("is_rule").asc())
-              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    ranked = rows.withColumn("same_bucket", F.sum("n").over(within))
-    per_bucket = rows.groupBy("name", "b").agg(F.sum("n").alias("bucket_n"))
-    higher = (Window.partitionBy("name").orderBy(F.col("b").desc())
-              .rowsBetween(Window.unboundedPreceding, -1))
-    suffix = per_bucket.withColumn("higher_n", F.coalesce(F.sum("bucket_n").over(higher), F.lit(0)))
-    rule_counts = (ranked.where(F.col("is_rule") == 1)
-                   .join(suffix.select("name", "b", "higher_n"), ["name", "b"], "left")
-                   .groupBy("name")
-                   .agg(F.count(F.lit(1)).alias("rules"),
-                        F.sum(F.col("same_bucket") + F.col("higher_n")).alias("pairs")))
-    quote_counts = hist.groupBy("name").agg(F.sum("n").alias("quotes"))
-    return (quote_counts.join(rule_counts, "name", "inner")
-            .select("name", F.col("quotes").cast("long"), F.col("rules").cast("long"),
-                    F.coalesce(F.col("pairs"), F.lit(0)).cast("long").alias("pairs")))
+    dated = quotes.where(F.col("date").isNotNull()).withColumn("day", F.to_date("date"))
+    # Days are numbered per ticker over those with quotes: days without any do not end a run.
+    days = (dated.groupBy("name", "day").agg(F.count(F.lit(1)).alias("day_quotes"))
+            .withColumn("day_no", F.row_number().over(Window.partitionBy("name").orderBy("day"))))
+    in_day = Window.partitionBy("name", "day").orderBy("date", "q_partition", "q_offset")
+    series = dated.withColumn("place", F.row_number().over(in_day))
+    matched = threshold_join(series, rules, keep=["day", "place"])
+
+    rule = ["r_partition", "r_offset"]
+    # Within an unbroken run, a quote's place in the day and its place among the matches grow alike.
+    among_matches = Window.partitionBy(*rule, "day").orderBy("place")
+    runs = (matched.withColumn("run", F.col("place") - F.row_number().over(among_matches))
+            .groupBy(*rule, "name", "priceConfig", "day", "run")
+            .agg(F.min("place").alias("first_place"), F.max("place").alias("last_place"),
+                 F.min("date").alias("start_date"), F.max("date").alias("end_date"),
+                 F.count(F.lit(1)).alias("quotes"), F.max("close").alias("peak"))
+            .join(days, ["name", "day"]))
+    in_series = Window.partitionBy(*rule).orderBy("day_no", "first_place")
+    goes_on = ((F.col("first_place") == 1) & (F.lag("day_no").over(in_series) == F.col("day_no") - 1)
+               & (F.lag("last_place").over(in_series) == F.lag("day_quotes").over(in_series)))
+    starts = runs.withColumn("starts", F.when(goes_on, 0).otherwise(1))
+    return (starts.withColumn("episode", F.sum("starts").over(in_series))
+            .groupBy(*rule, "episode", "name", "priceConfig")
+            .agg(F.min("start_date").alias("start_date"), F.max("end_date").alias("end_date"),
+                 F.sum("quotes").alias("quotes"), F.max("peak").alias("peak")))

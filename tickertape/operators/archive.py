@@ -17,16 +17,10 @@ from tickertape.schemas import ARCHIVE_PRICE, QUOTE_PRICE_FIELDS
 _INT_MIN, _INT_MAX = -(2 ** 31), 2 ** 31 - 1
 
 
-def _rounded(c):
-    # Casting a double to a decimal reads its shortest decimal text, so a price written as
-    # 1.2345675 rounds half up to 1.234568. Values too large for the wide type become NULL.
-    return c.try_cast("decimal(38,6)")
-
-
 def _projected(quote_messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """The archive projection of every delivery; ``keep`` names message columns to carry along."""
-    d = decode_quotes(quote_messages, keep=keep, with_parsed=True)
-    wide = {p: _rounded(F.col(p)) for p in QUOTE_PRICE_FIELDS}
+    d = decode_quotes(quote_messages, keep=keep, with_parsed=True, prices_as_written=True)
+    wide = {p: F.col("as_written")[p] for p in QUOTE_PRICE_FIELDS}
     too_big = None
     for p in QUOTE_PRICE_FIELDS:
         bad = F.col(p).isNotNull() & (wide[p].isNull() | (F.abs(wide[p]) >= 10000))
@@ -51,12 +45,23 @@ def archive_projection(quote_messages: DataFrame) -> DataFrame:
     return _projected(quote_messages).dropDuplicates(["src_partition", "src_offset"])
 
 
+def judged_messages(quote_messages: DataFrame) -> DataFrame:
+    """:func:`archive_projection` with ``msg_timestamp`` and, for rejected messages only, the
+    raw text, so that one pass serves both the archive and the quarantine."""
+    judged = _projected(quote_messages, ["timestamp", "value"])
+    text = F.when(F.col("status") != "ok", F.col("value").cast("string"))
+    return (judged.withColumn("value_text", text).withColumnRenamed("timestamp", "msg_timestamp").drop("value")
+            .dropDuplicates(["src_partition", "src_offset"]))
+
+
+def rejects_of(judged: DataFrame) -> DataFrame:
+    return judged.where(F.col("status") != "ok").select(
+        "src_partition", "src_offset", F.col("status").alias("reason"), "msg_timestamp", "value_text")
+
+
 def archive_rejects(quote_messages: DataFrame) -> DataFrame:
     """The archiver's quarantine: messages that cannot be stored, with reason and raw text."""
-    rejected = _projected(quote_messages, ["timestamp", "value"]).where(F.col("status") != "ok")
-    return rejected.dropDuplicates(["src_partition", "src_offset"]).select(
-        "src_partition", "src_offset", F.col("status").alias("reason"), F.col("timestamp").alias("msg_timestamp"),
-        F.col("value").cast("string").alias("value_text"))
+    return rejects_of(judged_messages(quote_messages))
 
 
 def archive_reject_summary(quote_messages: DataFrame) -> DataFrame:

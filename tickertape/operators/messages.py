@@ -8,79 +8,73 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tickertape.functions import json_codec as J
+from tickertape.schemas import QUOTE_PRICE_FIELDS, QUOTE_SCHEMA, RULE_SCHEMA
 
 
-def distinct_messages(messages: DataFrame) -> DataFrame:
-    """One row per message, for small or already narrowed inputs. Deliveries of one
-    (partition, offset) are identical copies, so removing equal rows is exact; it runs as a
-    hash aggregate that combines map-side."""
-    return messages.distinct()
+def _decode(messages: DataFrame, schema: StructType, fields: list[str] | None, keep: list[str] | None,
+            with_parsed: bool, prices_as_written: bool = False) -> DataFrame:
+    """The fields of ``schema`` (or those named by ``fields``) read from the message values."""
+    wanted = [f for f in schema.fields if fields is None or f.name in fields]
+    parsed = J.parse_fields(J.message_text(F.col("value")), [f.name for f in wanted])
+    # The one-element explode makes the parse a column that later steps read. Otherwise the
+    # optimizer copies it into each field and into filters pushed beneath it.
+    rows = messages.select(
+        F.col("partition").alias("src_partition"), F.col("offset").alias("src_offset"),
+        *[F.col(c) for c in (keep or [])], F.explode(F.array(parsed)).alias("_parsed"))
+    rows = rows.withColumn("_fields", J.only_object(F.col("_parsed")))
+    out = [_READERS[f.dataType.typeName()](F.col("_fields")[f.name]).alias(f.name) for f in wanted]
+    if with_parsed:
+        out.append(F.col("_fields").isNotNull().alias("parsed"))
+    if prices_as_written:
+        out.append(F.struct(*[J.price_as_written(F.col("_fields")[p]).alias(p) for p in QUOTE_PRICE_FIELDS])
+                   .alias("as_written"))
+    return rows.select("src_partition", "src_offset", *(keep or []), *out)
 
 
-def _once(parsed: Column) -> Column:
-    """The parse as a one-element explode. Later steps then read its result as a column: the
-    optimizer cannot copy the parse into each field and into filters pushed beneath it, so
-    every message is parsed once."""
-    return F.explode(F.array(parsed))
+_READERS = {"string": J.text_value, "double": J.double_value, "long": J.whole_value, "timestamp": J.time_value}
 
 
-def decode_quotes(messages: DataFrame, keep: list[str] | None = None,
-                  with_parsed: bool = False) -> DataFrame:
+def decode_quotes(messages: DataFrame, keep: list[str] | None = None, with_parsed: bool = False,
+                  fields: list[str] | None = None, prices_as_written: bool = False) -> DataFrame:
     """Parse quote messages into the flat eight-column quote schema.
 
     Returns ``src_partition, src_offset`` and the fields ``date, open, high, low, close,
-    adjClose, volume, name``; ``keep`` names further message columns to carry along and
-    ``with_parsed`` adds ``parsed``, true when the value is a JSON object. One row per input
-    row; repeated deliveries are not removed here.
+    adjClose, volume, name``, or only those named by ``fields``. ``keep`` names further message
+    columns to carry along, ``with_parsed`` adds ``parsed``, true when the value is a JSON
+    object, and ``prices_as_written`` adds the struct ``as_written`` of prices rounded from
+    their written digits. One row per input row; repeated deliveries are not removed here.
     """
-    text = J.message_text(F.col("value"))
-    staged = messages.select(
-        F.col("partition").alias("src_partition"), F.col("offset").alias("src_offset"),
-        *[F.col(c) for c in (keep or [])], text.alias("_text"),
-        _once(J.parse_quote(text)).alias("_r"))
-    staged = staged.withColumn("parsed", J.is_json_object(F.col("_text"), F.col("_r")))
-    cols = ["src_partition", "src_offset", *(keep or [])]
-    return staged.select(*cols, *J.quote_columns(F.col("_r"), F.col("parsed")),
-                         *(["parsed"] if with_parsed else []))
+    return _decode(messages, QUOTE_SCHEMA, fields, keep, with_parsed, prices_as_written)
 
 
-def decode_rules(messages: DataFrame, keep: list[str] | None = None,
-                 with_parsed: bool = False) -> DataFrame:
+def decode_rules(messages: DataFrame, keep: list[str] | None = None, with_parsed: bool = False,
+                 fields: list[str] | None = None) -> DataFrame:
     """Parse threshold messages into ``src_partition, src_offset, name, priceTypeConfig,
     conditionConfig, priceConfig, timestampConfig``."""
-    text = J.message_text(F.col("value"))
-    staged = messages.select(
-        F.col("partition").alias("src_partition"), F.col("offset").alias("src_offset"),
-        *[F.col(c) for c in (keep or [])], text.alias("_text"),
-        _once(J.parse_rule(text)).alias("_r"))
-    staged = staged.withColumn("parsed", J.is_json_object(F.col("_text"), F.col("_r")))
-    cols = ["src_partition", "src_offset", *(keep or [])]
-    return staged.select(*cols, *J.rule_columns(F.col("_r"), F.col("parsed")),
-                         *(["parsed"] if with_parsed else []))
+    return _decode(messages, RULE_SCHEMA, fields, keep, with_parsed)
 
 
-def distinct_quotes(quote_messages: DataFrame, keep: list[str] | None = None,
-                    with_parsed: bool = False) -> DataFrame:
+def distinct_quotes(quote_messages: DataFrame, keep: list[str] | None = None, with_parsed: bool = False,
+                    fields: list[str] | None = None) -> DataFrame:
     """Decoded quotes, one row per message. Only the decoded fields that are used later are
     shuffled, never a message body."""
-    cols = ["partition", "offset", "value", *(keep or [])]
-    decoded = decode_quotes(quote_messages.select(*cols), keep=keep, with_parsed=with_parsed)
-    return decoded.dropDuplicates(["src_partition", "src_offset"])
+    return (decode_quotes(quote_messages, keep, with_parsed, fields)
+            .dropDuplicates(["src_partition", "src_offset"]))
 
 
-def distinct_rules(rule_messages: DataFrame, keep: list[str] | None = None,
-                   with_parsed: bool = False) -> DataFrame:
-    cols = ["partition", "offset", "value", *(keep or [])]
-    decoded = decode_rules(rule_messages.select(*cols), keep=keep, with_parsed=with_parsed)
-    return decoded.dropDuplicates(["src_partition", "src_offset"])
+def distinct_rules(rule_messages: DataFrame, keep: list[str] | None = None, with_parsed: bool = False,
+                   fields: list[str] | None = None) -> DataFrame:
+    return (decode_rules(rule_messages, keep, with_parsed, fields)
+            .dropDuplicates(["src_partition", "src_offset"]))
 
 
 def quotes_for_join(quote_messages: DataFrame) -> DataFrame:
     """Distinct decoded quotes that can take part in the alert join, projected to what the
     join needs so any shuffle and join state stay small."""
-    q = distinct_quotes(quote_messages)
+    q = distinct_quotes(quote_messages, fields=["name", "date", "close"])
     return (q.where(F.col("name").isNotNull() & F.col("close").isNotNull())
             .select(F.col("src_partition").alias("q_partition"), F.col("src_offset").alias("q_offset"),
                     "name", "date", "close"))
@@ -88,7 +82,7 @@ def quotes_for_join(quote_messages: DataFrame) -> DataFrame:
 
 def rules_for_join(rule_messages: DataFrame) -> DataFrame:
     """Distinct decoded rules with a ticker and a threshold."""
-    r = distinct_rules(rule_messages)
+    r = distinct_rules(rule_messages, fields=["name", "priceConfig", "timestampConfig"])
     return (r.where(F.col("name").isNotNull() & F.col("priceConfig").isNotNull())
             .select(F.col("src_partition").alias("r_partition"), F.col("src_offset").alias("r_offset"),
                     "name", "priceConfig", "timestampConfig"))
@@ -96,7 +90,7 @@ def rules_for_join(rule_messages: DataFrame) -> DataFrame:
 
 def ingest_audit(quote_messages: DataFrame) -> DataFrame:
     """Every delivery with its envelope beside the parsed record (no de-duplication)."""
-    d = decode_quotes(quote_messages, keep=["topic", "timestamp"], with_parsed=True)
+    d = decode_quotes(quote_messages, keep=["topic", "timestamp"], with_parsed=True, fields=["name", "date", "close"])
     return d.select("topic", "src_partition", "src_offset", F.col("timestamp").alias("msg_timestamp"),
                     "parsed", "name", "date", "close")
 
@@ -145,7 +139,7 @@ def _quality_counts(decoded: DataFrame, topic: str, price: str, time: str) -> Da
 def malformed_message_report(quote_messages: DataFrame, rule_messages: DataFrame) -> DataFrame:
     """Per topic and partition: messages, undecodable ones, and objects lacking a ticker,
     price or time. Each distinct message counts once."""
-    q = distinct_quotes(quote_messages, with_parsed=True)
+    q = distinct_quotes(quote_messages, with_parsed=True, fields=["name", "date", "close"])
     r = distinct_rules(rule_messages, with_parsed=True)
     return _quality_counts(q, "data", "close", "date").unionByName(
         _quality_counts(r, "config", "priceConfig", "timestampConfig"))
@@ -162,9 +156,9 @@ def normal_name(name: Column) -> Column:
 
 def symbol_name_variants(quote_messages: DataFrame, rule_messages: DataFrame) -> DataFrame:
     """Tickers written several ways across quotes and rules."""
-    q = distinct_quotes(quote_messages).select("name")
-    r = distinct_rules(rule_messages).select("name")
-    names = q.unionByName(r).where(F.col("name").isNotNull())
+    q = distinct_quotes(quote_messages, fields=["name"])
+    r = distinct_rules(rule_messages, fields=["name"])
+    names = q.select("name").unionByName(r.select("name")).where(F.col("name").isNotNull())
     # Count per raw spelling first: the second grouping then sees one row per spelling.
     per_spelling = names.groupBy("name").agg(F.count(F.lit(1)).alias("n"))
     grouped = (per_spelling.withColumn("norm_name", normal_name(F.col("name")))

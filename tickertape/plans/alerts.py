@@ -54,6 +54,13 @@ def approx_match_fanout(spark: SparkSession, folder: str) -> DataFrame:
     return alerts.match_fanout(q, r)
 
 
+def alert_episodes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per rule, the unbroken runs of quotes at or above its threshold, so that a user can get
+    one alert per run instead of one per quote."""
+    q, r = _inputs(spark, folder)
+    return alerts.alert_episodes(q, r)
+
+
 def current_threshold(spark: SparkSession, folder: str) -> DataFrame:
     ensure_utc(spark)
     return alerts.current_threshold(distinct_rules(tables.rule_messages(spark, folder)))
@@ -61,12 +68,12 @@ def current_threshold(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_close_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     ensure_utc(spark)
-    return close_quantiles(distinct_quotes(tables.quote_messages(spark, folder)))
+    return close_quantiles(distinct_quotes(tables.quote_messages(spark, folder), fields=["name", "close"]))
 
 
 def approx_distinct_symbols_per_day(spark: SparkSession, folder: str) -> DataFrame:
     ensure_utc(spark)
-    return distinct_symbols_per_day(decode_quotes(tables.quote_messages(spark, folder).select("partition", "offset", "value")))
+    return distinct_symbols_per_day(decode_quotes(tables.quote_messages(spark, folder), fields=["name", "date"]))
 
 
 def rule_backtest(spark: SparkSession, folder: str) -> DataFrame:

@@ -153,19 +153,52 @@ def write_rule_submission_publish(spark: SparkSession, folder: str, topic: Topic
     rules.submission_rejects(subs).write.mode("overwrite").parquet(rejected)
 
 
-def csv_archive_reconcile(spark: SparkSession, folder: str) -> DataFrame:
-    """Daily closes from CSV files next to the archive's daily bars, per ticker and date.
+def price_history(spark: SparkSession, folder: str) -> DataFrame:
+    """One price per ticker and date: the archive's daily close, else the close of the day's
+    latest quote on the topic, else the close of the CSV files.
+
+    Rows without a ticker, date or close are left out first, so an empty close never hides a
+    price of the same day.
+    """
+    ensure_utc(spark)
+
+    def daily(rows: DataFrame, rank: int, source: str, order: list[str]) -> DataFrame:
+        priced = rows.where(F.col("name").isNotNull() & F.col("date").isNotNull() & F.col("close").isNotNull())
+        last = F.max_by(F.col("close").cast("double"), F.struct(*order))
+        return (priced.groupBy("name", F.to_date("date").alias("date")).agg(last.alias("price"))
+                .select("name", "date", F.struct(F.lit(rank).alias("rank"), F.lit(source).alias("source"),
+                                                 "price").alias("found")))
+
+    archive = daily(arc.archive_daily_bars(tables.stock_archive(spark, folder)), 1, "archive", ["date"])
+    # Copies of a message are equal, so the latest quote is the same with and without them.
+    quotes = messages.decode_quotes(tables.quote_messages(spark, folder), fields=["name", "date", "close"])
+    topic = daily(quotes, 2, "topic", ["date", "src_partition", "src_offset"])
+    csv = daily(csv_quotes.scan_quotes(tables.quote_csv_lines(spark, folder)), 3, "csv", ["file_name", "line_no"])
+    return (archive.unionByName(topic).unionByName(csv)
+            .groupBy("name", "date").agg(F.min("found").alias("found"))
+            .select("name", "date", "found.price", "found.source"))
+
+
+def write_price_history(spark: SparkSession, folder: str, target: str) -> None:
+    price_history(spark, folder).write.mode("overwrite").parquet(target)
+
+
+def reconciled_closes(lines: DataFrame, archive: DataFrame) -> DataFrame:
+    """Daily closes from CSV lines next to the archive's daily bars, for the days that have both.
 
     When a day appears on several CSV lines, the line with the greatest (file, line) wins.
     """
-    csv = csv_quotes.scan_quotes(tables.quote_csv_lines(spark, folder))
-    won = (csv.groupBy("name", "date")
+    won = (csv_quotes.scan_quotes(lines).groupBy("name", "date")
            .agg(F.max(F.struct("file_name", "line_no", "close")).alias("w"))
            .select("name", "date", F.col("w.close").alias("csv_close"))
            .where(F.col("csv_close").isNotNull()))
-    bars = (arc.archive_daily_bars(tables.stock_archive(spark, folder))
-            .where(F.col("close").isNotNull())
+    bars = (arc.archive_daily_bars(archive).where(F.col("close").isNotNull())
             .select("name", "date", F.col("close").cast("double").alias("archive_close")))
     return won.join(bars, ["name", "date"], "inner").select(
         "name", "date", "csv_close", "archive_close",
         (F.col("csv_close") - F.col("archive_close")).alias("diff"))
+
+
+def csv_archive_reconcile(spark: SparkSession, folder: str) -> DataFrame:
+    """Where the CSV files and the archive give different prices for a ticker's day."""
+    return reconciled_closes(tables.quote_csv_lines(spark, folder), tables.stock_archive(spark, folder))

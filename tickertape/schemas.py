@@ -15,23 +15,6 @@ RULE_FIELDS = ["name", "priceTypeConfig", "conditionConfig", "priceConfig", "tim
 CSV_HEADER = "date,open,high,low,close,adjClose,volume"
 CSV_FIELDS = CSV_HEADER.split(",")
 
-CORRUPT_COLUMN = "_corrupt_record"
-
-# How quote JSON is parsed. ``volume`` is read as a double so that ``1200.0`` is accepted;
-# it is narrowed to a whole number afterwards. The corrupt-record column flags values that
-# did not parse cleanly.
-QUOTE_JSON_SCHEMA = T.StructType([
-    T.StructField("date", T.TimestampType()),
-    T.StructField("open", T.DoubleType()),
-    T.StructField("high", T.DoubleType()),
-    T.StructField("low", T.DoubleType()),
-    T.StructField("close", T.DoubleType()),
-    T.StructField("adjClose", T.DoubleType()),
-    T.StructField("volume", T.DoubleType()),
-    T.StructField("name", T.StringType()),
-    T.StructField(CORRUPT_COLUMN, T.StringType()),
-])
-
 # The decoded, flat quote.
 QUOTE_SCHEMA = T.StructType([
     T.StructField("date", T.TimestampType()),
@@ -44,17 +27,15 @@ QUOTE_SCHEMA = T.StructType([
     T.StructField("name", T.StringType()),
 ])
 
-RULE_JSON_SCHEMA = T.StructType([
+# The decoded rule.
+RULE_SCHEMA = T.StructType([
     T.StructField("name", T.StringType()),
     T.StructField("priceTypeConfig", T.StringType()),
     T.StructField("conditionConfig", T.StringType()),
     T.StructField("priceConfig", T.DoubleType()),
     T.StructField("timestampConfig", T.TimestampType()),
-    T.StructField(CORRUPT_COLUMN, T.StringType()),
 ])
 
-RULE_SCHEMA = T.StructType([f for f in RULE_JSON_SCHEMA.fields if f.name != CORRUPT_COLUMN])
-
 # A message in the broker's row layout (the same layout Spark's Kafka source produces).
 MESSAGE_SCHEMA = T.StructType([
     T.StructField("key", T.BinaryType()),

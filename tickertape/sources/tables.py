@@ -4,6 +4,7 @@ A table folder holds one Parquet dataset per table, named ``<table>.parquet``:
 
 * ``quote_messages`` and ``rule_messages``: messages of the quote topic (``data``) and the
   threshold topic (``config``) in the broker's row layout;
+* ``quote_backlog`` and ``rule_backlog``: what both topics deliver after an outage;
 * ``threshold_submissions``: raw text submitted from the threshold page;
 * ``quote_csv_lines``: raw lines of daily-bar CSV files;
 * ``stock_archive``: the relational quote archive.
@@ -23,6 +24,8 @@ from tickertape.schemas import (ARCHIVE_SCHEMA, CSV_LINE_SCHEMA, MESSAGE_SCHEMA,
 _SCHEMAS = {
     "quote_messages": MESSAGE_SCHEMA,
     "rule_messages": MESSAGE_SCHEMA,
+    "quote_backlog": MESSAGE_SCHEMA,
+    "rule_backlog": MESSAGE_SCHEMA,
     "threshold_submissions": SUBMISSION_SCHEMA,
     "quote_csv_lines": CSV_LINE_SCHEMA,
     "stock_archive": ARCHIVE_SCHEMA,

@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickertape.operators import alerts
-from tickertape.operators.archive import archive_projection, archive_rejects
-from tickertape.operators.messages import (decode_quotes, decode_rules, distinct_messages,
+from tickertape.operators.archive import judged_messages, rejects_of
+from tickertape.operators.messages import (decode_quotes, decode_rules, distinct_quotes, distinct_rules,
                                            envelope, rules_for_join)
 from tickertape.session import ensure_utc, run_folder
 from tickertape.sources.archive_store import ParquetArchive
@@ -32,6 +32,12 @@ QUOTE_DELAY = "1 day"
 RULE_DELAY = "1 second"
 ALERT_SUBJECT = "Stock price alert"
 
+# State partitions one ticker's quotes are spread over in the alert join; its rules, which are
+# few, are copied to each.
+TICKER_SPLITS = 8
+
+_QUOTE_FIELDS = ["name", "date", "close"]
+
 
 # --------------------------------------------------------------------------------------
 # Stream building blocks.
@@ -45,7 +51,7 @@ def quote_stream(raw: DataFrame, delay: str = QUOTE_DELAY) -> DataFrame:
     alone would keep late rows, since its condition names no time column), and its state is
     evicted once the watermark passes. Quotes without a date are never late.
     """
-    q = decode_quotes(raw.select("partition", "offset", "value"))
+    q = decode_quotes(raw, fields=_QUOTE_FIELDS)
     q = q.where(F.col("name").isNotNull() & F.col("close").isNotNull())
     q = q.select(F.col("src_partition").alias("q_partition"), F.col("src_offset").alias("q_offset"),
                  "name", "date", "close")
@@ -55,7 +61,7 @@ def quote_stream(raw: DataFrame, delay: str = QUOTE_DELAY) -> DataFrame:
 def rule_stream(raw: DataFrame, delay: str = RULE_DELAY) -> DataFrame:
     """Decoded rules with a ticker and a threshold, watermarked on the submission time and
     de-duplicated on (partition, offset, time) the same way as quotes."""
-    r = decode_rules(raw.select("partition", "offset", "value"))
+    r = decode_rules(raw, fields=["name", "priceConfig", "timestampConfig"])
     r = r.where(F.col("name").isNotNull() & F.col("priceConfig").isNotNull())
     r = r.select(F.col("src_partition").alias("r_partition"), F.col("src_offset").alias("r_offset"),
                  "name", "priceConfig", "timestampConfig")
@@ -66,7 +72,7 @@ def alert_matches(quotes: DataFrame, rules: DataFrame, ttl: str | None = None) -
     """The alert join run incrementally: both sides are kept in state and each pair is
     emitted once, when its second half arrives. Without ``ttl`` the state is never evicted
     (rules never expire); with it, the time bound lets the watermarks evict old rows."""
-    return alerts.threshold_join(quotes, rules, ttl=ttl)
+    return alerts.threshold_join(quotes, rules, ttl=ttl, splits=TICKER_SPLITS)
 
 
 def _batch_folder(root: str, batch_id: int) -> str:
@@ -99,26 +105,26 @@ def latest_from_log(log: DataFrame, keys: list[str]) -> DataFrame:
     return log.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn", "batch_id")
 
 
-def archive_writer(archive, rejects: str, existing: DataFrame | None) -> Callable[[DataFrame, int], None]:
+def archive_writer(archive, rejects: str, existing: DataFrame | None,
+                   run: int | None = None) -> Callable[[DataFrame, int], None]:
     """``foreachBatch`` function of the archiver.
 
     ``archive`` is a :mod:`tickertape.sources.archive_store` target (a folder path means
     Parquet). A batch's distinct messages that are not stored yet (in ``existing``, in the
     target, or among the rejects) are projected; accepted rows are appended to the target and
     rejected ones, with the reason and raw text, go to ``rejects`` in the batch's own folder.
-    Lookups of stored rows are limited to the batch's offset range.
+    Lookups of stored rows are limited to the batch's offset range. ``run``, if given, is stored
+    with each accepted row.
     """
     target = ParquetArchive(archive) if isinstance(archive, str) else archive
     quarantine = ParquetArchive(rejects)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        msgs = distinct_messages(batch).persist()
-        bounds = msgs.agg(F.min("offset").alias("lo"), F.max("offset").alias("hi")).first()
-        if bounds is None or bounds["lo"] is None:
-            msgs.unpersist()
+        lo, hi = batch.agg(F.min("offset"), F.max("offset")).first()
+        if lo is None:
             return
-        lo, hi = bounds["lo"], bounds["hi"]
+        todo = judged_messages(batch)
         done = []
         if existing is not None:
             done.append(existing.where(F.col("src_offset").between(lo, hi)).select("src_partition", "src_offset"))
@@ -126,14 +132,15 @@ def archive_writer(archive, rejects: str, existing: DataFrame | None) -> Callabl
             stored = store.stored_positions(spark, lo, hi, batch_id)
             if stored is not None:
                 done.append(stored)
-        todo = msgs
         for d in done:
-            todo = todo.join(d.withColumnRenamed("src_partition", "partition")
-                             .withColumnRenamed("src_offset", "offset"), ["partition", "offset"], "left_anti")
-        accepted = archive_projection(todo).where(F.col("status") == "ok").drop("status")
+            todo = todo.join(d, ["src_partition", "src_offset"], "left_anti")
+        todo = todo.persist()
+        accepted = todo.where(F.col("status") == "ok").drop("status", "msg_timestamp", "value_text")
+        if run is not None:
+            accepted = accepted.withColumn("run", F.lit(run))
         target.append(accepted, batch_id)
-        quarantine.append(archive_rejects(todo), batch_id)
-        msgs.unpersist()
+        quarantine.append(rejects_of(todo), batch_id)
+        todo.unpersist()
     return write
 
 
@@ -218,7 +225,7 @@ def stream_static_threshold_join(spark: SparkSession, folder: str) -> DataFrame:
     ensure_utc(spark)
     run = run_folder(spark, "stream_static_threshold_join")
     raw = read_stream(spark, _quotes_topic(spark, folder), starting="earliest")
-    q = decode_quotes(raw.select("partition", "offset", "value")).where(
+    q = decode_quotes(raw, fields=_QUOTE_FIELDS).where(
         F.col("name").isNotNull() & F.col("close").isNotNull()).select(
         F.col("src_partition").alias("q_partition"), F.col("src_offset").alias("q_offset"), "name", "date", "close")
     rules = rules_for_join(tables.rule_messages(spark, folder))
@@ -258,7 +265,7 @@ def live_close_feed(spark: SparkSession, folder: str) -> DataFrame:
     ensure_utc(spark)
     run = run_folder(spark, "live_close_feed")
     raw = read_stream(spark, _quotes_topic(spark, folder), starting="earliest")
-    d = decode_quotes(raw.select("partition", "offset", "value"), with_parsed=True)
+    d = decode_quotes(raw, with_parsed=True, fields=_QUOTE_FIELDS)
     out = d.where("parsed").select("src_partition", "src_offset", "name", "date", "close")
     _file_sink(out, f"{run}/out", f"{run}/checkpoint")
     return _read_or_empty(spark, f"{run}/out", out)
@@ -269,7 +276,7 @@ def latest_quote_per_symbol(spark: SparkSession, folder: str) -> DataFrame:
     ensure_utc(spark)
     run = run_folder(spark, "latest_quote_per_symbol")
     raw = read_stream(spark, _quotes_topic(spark, folder), starting="earliest")
-    d = decode_quotes(raw.select("partition", "offset", "value")).where(
+    d = decode_quotes(raw, fields=_QUOTE_FIELDS).where(
         F.col("name").isNotNull() & F.col("date").isNotNull())
     agg = d.groupBy("name").agg(F.max(F.struct("date", "src_partition", "src_offset", "close")).alias("m"))
     out = agg.select("name", F.col("m.date").alias("date"), F.col("m.close").alias("close"),
@@ -333,36 +340,72 @@ def quote_archive_ingest(spark: SparkSession, folder: str, max_files_per_trigger
     return _read_or_empty(spark, f"{run}/archive", like).drop("batch_id")
 
 
-def late_quote_drops(spark: SparkSession, folder: str, batch_seconds: int = 60) -> DataFrame:
-    """Quotes the alert job's watermark discards as too late, for micro-batches cut every
-    ``batch_seconds`` of broker time.
-
-    The watermark entering a batch is the smaller of (newest quote date in earlier batches
-    minus 1 day) and (newest rule time in earlier batches minus 1 second), as Spark's default
-    policy for two inputs; a quote dated before it is dropped. Per-batch maxima are combined
-    map-side, the scan over batches runs on that small table, and it joins back on the batch.
+def archive_resume(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive the quote topic, stop, and resume from the checkpoint with what piled up in an
+    outage. Returns the archive with the run that stored each row; bad messages of both runs go
+    to one quarantine."""
+    ensure_utc(spark)
+    root = run_folder(spark, "archive_resume")
+    for run, table in enumerate(["quote_messages", "quote_backlog"], start=1):
+        raw = read_stream(spark, stored_topic(spark, folder, table, "data"), starting="earliest", max_per_trigger=1)
+        writer = archive_writer(f"{root}/archive", f"{root}/rejects", None, run)
+        _run(raw.writeStream.foreachBatch(writer), f"{root}/checkpoint")
+    like = judged_messages(tables.quote_messages(spark, folder)).withColumn("run", F.lit(1))
+    return _read_or_empty(spark, f"{root}/archive", like).select(
+        "src_partition", "src_offset", "run", "date", "open", "high", "low", "close", "adjclose", "volume", "name")
+
+
+def admitted_messages(spark: SparkSession, deliveries: list[tuple[Topic, Topic]]) -> DataFrame:
+    """``side`` (``quote`` or ``rule``), ``src_partition`` and ``src_offset`` of the messages that
+    pass the alert job's watermarks.
+
+    The job's own watermark steps run over the quote and rule topics of each delivery in turn,
+    resuming from one checkpoint, so that a delivery meets the watermarks that earlier ones left.
     """
+    root = run_folder(spark, "admitted_messages")
+    for quotes, rules in deliveries:
+        q = quote_stream(read_stream(spark, quotes, starting="earliest")).select(
+            F.lit("quote").alias("side"), F.col("q_partition").alias("src_partition"),
+            F.col("q_offset").alias("src_offset"))
+        r = rule_stream(read_stream(spark, rules, starting="earliest")).select(
+            F.lit("rule").alias("side"), F.col("r_partition").alias("src_partition"),
+            F.col("r_offset").alias("src_offset"))
+        admitted = q.unionByName(r)
+        _file_sink(admitted, f"{root}/out", f"{root}/checkpoint")
+    return _read_or_empty(spark, f"{root}/out", admitted)
+
+
+def _with_lateness(spark: SparkSession, folder: str, side: str, messages: DataFrame) -> DataFrame:
+    """``messages`` with ``late``: true for those that the alert job's watermarks drop when the
+    stored topics are followed by the backlog of an outage."""
+    deliveries = [(stored_topic(spark, folder, f"quote_{part}", "data"),
+                   stored_topic(spark, folder, f"rule_{part}", "config")) for part in ("messages", "backlog")]
+    admitted = (admitted_messages(spark, deliveries).where(F.col("side") == side)
+                .select("src_partition", "src_offset", F.lit(False).alias("late")).distinct())
+    return (messages.join(admitted, ["src_partition", "src_offset"], "left")
+            .withColumn("late", F.coalesce("late", F.lit(True))))
+
+
+def quote_watermark(spark: SparkSession, folder: str) -> DataFrame:
+    """Every quote that could match a rule, and whether it came too late for the alert job,
+    which waits one day for quotes."""
     ensure_utc(spark)
-    micros = batch_seconds * 1_000_000
+    delivered = tables.quote_messages(spark, folder).unionByName(tables.read_table(spark, folder, "quote_backlog"))
+    quotes = distinct_quotes(delivered, keep=["timestamp"], fields=_QUOTE_FIELDS).where(
+        F.col("name").isNotNull() & F.col("close").isNotNull())
+    return _with_lateness(spark, folder, "quote", quotes.withColumnRenamed("timestamp", "msg_timestamp"))
 
-    def batch_of(ts):
-        return F.floor(F.unix_micros(ts) / F.lit(micros)).cast("long")
 
-    qraw = tables.quote_messages(spark, folder)
-    q = decode_quotes(qraw, keep=["timestamp"]).where(F.col("name").isNotNull() & F.col("close").isNotNull())
-    q = q.withColumn("batch", batch_of(F.col("timestamp")))
-    r = decode_rules(tables.rule_messages(spark, folder), keep=["timestamp"]).where(
+def rule_watermark(spark: SparkSession, folder: str) -> DataFrame:
+    """Every rule with a ticker and a threshold, and whether it came too late for the alert job,
+    which waits one second for rules."""
+    ensure_utc(spark)
+    delivered = tables.rule_messages(spark, folder).unionByName(tables.read_table(spark, folder, "rule_backlog"))
+    rules = distinct_rules(delivered, keep=["timestamp"], fields=["name", "priceConfig", "timestampConfig"]).where(
         F.col("name").isNotNull() & F.col("priceConfig").isNotNull())
-    r = r.withColumn("batch", batch_of(F.col("timestamp")))
-    qmax = q.groupBy("batch").agg(F.max("date").alias("qmax"))
-    rmax = r.groupBy("batch").agg(F.max("timestampConfig").alias("rmax"))
-    per_batch = qmax.join(rmax, "batch", "full")
-    w = Window.orderBy("batch").rowsBetween(Window.unboundedPreceding, -1)
-    wm = per_batch.select(
-        "batch",
-        F.least(F.max("qmax").over(w) - F.expr(f"INTERVAL {QUOTE_DELAY}"),
-                F.max("rmax").over(w) - F.expr(f"INTERVAL {RULE_DELAY}")).alias("watermark"))
-    wm = alerts.broadcast_if_small(wm.where(F.col("watermark").isNotNull()), 5_000_000)
-    late = q.join(wm, "batch", "inner").where(F.col("date") < F.col("watermark"))
-    return late.select(F.col("src_partition").alias("q_partition"), F.col("src_offset").alias("q_offset"),
-                       "name", "date", "close", F.col("timestamp").alias("msg_timestamp"), "watermark")
+    return _with_lateness(spark, folder, "rule", rules.withColumnRenamed("timestamp", "msg_timestamp"))
+
+
+def late_quote_drops(spark: SparkSession, folder: str) -> DataFrame:
+    """The quotes that the alert job drops as too late once the backlog of an outage arrives."""
+    return quote_watermark(spark, folder).where("late").drop("late")

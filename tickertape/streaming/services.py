@@ -64,7 +64,7 @@ def start_close_feed(spark: SparkSession, quotes: Topic, feed: str, checkpoint:
     """Append every live quote's ticker, time and close to the chart feed."""
     ensure_utc(spark)
     raw = read_stream(spark, quotes, starting="latest")
-    d = decode_quotes(raw.select("partition", "offset", "value"), with_parsed=True)
+    d = decode_quotes(raw, with_parsed=True, fields=["name", "date", "close"])
     out = d.where("parsed").select("src_partition", "src_offset", "name", "date", "close")
     return _start(out, sink=feed, checkpoint=checkpoint, trigger=trigger)
 
