@@ -4,13 +4,16 @@ The index is split by documents: a segment holds, for every term in its document
 positions at which the term stands, counted through all of them. A phrase is looked up in each segment by its
 rarest terms first. The positions of a term, moved back by its offset in the phrase, are the
 places where the phrase may begin; the lists are intersected until none is left or all terms agree.
-Segments are searched where they lie, so no posting is ever shuffled.
+Segments are searched where they lie, so no posting is ever shuffled. Phrases are looked up in blocks of
+bounded size, one pass over the index for each.
 """
 
 from __future__ import annotations
 
 import hashlib
+import uuid
 from collections.abc import Callable, Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +29,9 @@ SEGMENT_SPAN = 1_000_000  # positions after which a segment is closed; a longer
 GAP = 64  # free positions between documents, so that no phrase of at most as many words spans two
 BLOCK = 200_000  # phrases searched in one pass over the index
 
-INDEX = "doc_ids array<{id}>, n_words array<long>, terms array<binary>, counts array<int>, positions binary"
+INDEX = "segment string, doc_ids array<{id}>, n_words array<long>, terms array<binary>, counts array<int>, positions binary"
+# Of one segment, the stretches of positions that matches cover, and which items were found in which documents.
+MATCHES = "segment string, begins array<int>, ends array<int>, documents array<int>, items array<string>"
 
 
 def terms_of(text: bytes) -> list[bytes]:
@@ -61,22 +66,26 @@ def build_index(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
         order = np.argsort(words, kind="stable")
         counts = np.bincount(words, minlength=len(numbers))
         steps = np.diff(places[order], prepend=0)
-        columns = [pa.array([ids], pa.list_(id_type)), pa.array([sizes], pa.list_(pa.int64())),
+        columns = [pa.array([uuid.uuid4().hex]), pa.array([ids], pa.list_(id_type)), pa.array([sizes], pa.list_(pa.int64())),
                    pa.array([list(numbers)], pa.list_(pa.binary())), pa.array([counts], pa.list_(pa.int32())),
                    pa.array([steps.astype("<i4").tobytes()], pa.binary())]
-        return pa.RecordBatch.from_arrays(columns, ["doc_ids", "n_words", "terms", "counts", "positions"])
+        return pa.RecordBatch.from_arrays(columns, ["segment", "doc_ids", "n_words", "terms", "counts", "positions"])
 
     return docs.select(doc_id, text).mapInArrow(index, INDEX.format(id=docs.schema[doc_id].dataType.simpleString()))
 
 
+def starts_of(n_words: np.ndarray) -> np.ndarray:
+    """The position at which each document of a segment begins."""
+    return np.cumsum(n_words + GAP) - n_words - GAP
+
+
 class Segment:
     """One segment of the index, opened for search."""
 
     def __init__(self, batch: pa.RecordBatch):
-        self.id_type = batch.schema.field("doc_ids").type.value_type
         row = batch.to_pylist()[0]
-        self.doc_ids, self.n_words = row["doc_ids"], np.array(row["n_words"], np.int64)
-        self.starts = np.cumsum(self.n_words + GAP) - self.n_words - GAP
+        self.name, self.doc_ids, self.n_words = row["segment"], row["doc_ids"], np.array(row["n_words"], np.int64)
+        self.starts = starts_of(self.n_words)
         self.positions = np.cumsum(np.frombuffer(row["positions"], "<i4"), dtype=np.int64)
         ends = np.cumsum(row["counts"], dtype=np.int64).tolist()
         self.lists = dict(zip(row["terms"], zip([0, *ends], ends)))
@@ -145,37 +154,61 @@ def in_blocks(phrases: DataFrame) -> Iterator[list[tuple[tuple[bytes, ...], list
         yield [(tuple(bytes(row.phrase).split(b" ")), row["items"]) for row in rows]
 
 
-def find(index: DataFrame, phrases: DataFrame, near: int | None = None) -> DataFrame:
-    """``doc_id, phrase, start``: where the phrases of ``phrases_of`` stand, ``start`` counting words from 0.
+def searched(index: DataFrame, phrases: DataFrame, search: Callable[[Segment, list], Iterable[pa.RecordBatch]],
+             schema: str) -> DataFrame:
+    """What ``search`` yields for every segment and block of phrases.
 
-    With ``near``, a phrase's terms may stand in any order, each at most ``near`` words (below ``GAP``) from the
-    rarest one, whose place is ``start`` then.
+    Each block has a pass of its own, whose result is stored, so a task never holds more than one block.
     """
-    ids = index.schema["doc_ids"].dataType.elementType.simpleString()
+    results = []
+    for block in in_blocks(phrases):
+        shared = index.sparkSession.sparkContext.broadcast(block)
 
-    def search(block) -> Callable:
         def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for segment in segments(batches):
-                for phrase, _ in block.value:
-                    places = segment.exact(phrase) if near is None else segment.near(phrase, near)
-                    if len(places):
-                        owners = segment.documents(places)
-                        yield pa.RecordBatch.from_pydict({
-                            "doc_id": [segment.doc_ids[i] for i in owners], "phrase": [b" ".join(phrase).decode()] * len(places),
-                            "start": places - segment.starts[owners]})
-        return run
+            for batch in batches:
+                for at in range(batch.num_rows):
+                    yield from search(Segment(batch.slice(at, 1)), shared.value)
 
-    found = [index.mapInArrow(search(index.sparkSession.sparkContext.broadcast(block)), f"doc_id {ids}, phrase string, start long")
-             for block in in_blocks(phrases)]
-    for other in found[1:]:
-        found[0] = found[0].unionByName(other)
-    return found[0]
+        results.append(stored(index.mapInArrow(run, schema), "matches"))
+        shared.destroy()
+    return reduce(DataFrame.unionByName, results)
 
 
-def segments(batches: Iterable[pa.RecordBatch]) -> Iterator[Segment]:
-    for batch in batches:
-        for at in range(batch.num_rows):
-            yield Segment(batch.slice(at, 1))
+def find(index: DataFrame, phrases: DataFrame, near: int | None = None) -> DataFrame:
+    """``doc_id, phrase, start``: where the phrases of ``phrases_of`` stand, ``start`` counting words from 0.
+
+    With ``near``, a phrase's terms may stand in any order, each at most ``near`` words (below ``GAP``) from the
+    rarest one, whose place is ``start`` then.
+    """
+    def search(segment: Segment, block: list) -> Iterator[pa.RecordBatch]:
+        for phrase, _ in block:
+            places = segment.exact(phrase) if near is None else segment.near(phrase, near)
+            if len(places):
+                owners = segment.documents(places)
+                yield pa.RecordBatch.from_pydict({
+                    "doc_id": [segment.doc_ids[i] for i in owners], "phrase": [b" ".join(phrase).decode()] * len(places),
+                    "start": places - segment.starts[owners]})
+
+    ids = index.schema["doc_ids"].dataType.elementType.simpleString()
+    return searched(index, phrases, search, f"doc_id {ids}, phrase string, start long")
+
+
+def covered(segment: Segment, block: list) -> Iterator[pa.RecordBatch]:
+    """The ``MATCHES`` of a block of phrases in a segment, if there are any."""
+    edges, holders = np.zeros(int(segment.starts[-1] + segment.n_words[-1]) + 2, np.int32), set()
+    for phrase, items in block:
+        places = segment.exact(phrase)
+        if len(places):
+            edges[places] += 1
+            edges[places + len(phrase)] -= 1
+            holders.update((document, item) for document in np.unique(segment.documents(places)).tolist() for item in items)
+    borders = np.flatnonzero(np.diff(np.cumsum(edges) > 0, prepend=False))
+    if len(borders):
+        documents, items = zip(*holders) if holders else ((), ())
+        numbers, names = pa.list_(pa.int32()), pa.list_(pa.string())
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([segment.name]), pa.array([borders[::2]], numbers), pa.array([borders[1::2]], numbers),
+             pa.array([documents], numbers), pa.array([items], names)], ["segment", "begins", "ends", "documents", "items"])
 
 
 def overlap(docs: DataFrame, items: DataFrame, length: int = PHRASE_WORDS) -> DataFrame:
@@ -187,33 +220,32 @@ def overlap(docs: DataFrame, items: DataFrame, length: int = PHRASE_WORDS) -> Da
     has no words and an item without an id counts in ``n_hit`` only. Repeated rows each give a row.
     """
     index = stored(build_index(docs), "index")
-    wanted = stored(phrases_of(items, length), "phrases")
-    blocks = [docs.sparkSession.sparkContext.broadcast(block) for block in in_blocks(wanted)]
-
-    def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for segment in segments(batches):
-            id_type = segment.id_type
-            edges = np.zeros(int(segment.starts[-1] + segment.n_words[-1]) + 2, np.int32)
-            holders: dict[int, set[str]] = {}
-            for block in blocks:
-                for phrase, ids in block.value:
-                    places = segment.exact(phrase)
-                    if len(places):
-                        edges[places] += 1
-                        edges[places + len(phrase)] -= 1
-                        for document in np.unique(segment.documents(places)).tolist():
-                            holders.setdefault(document, set()).update(ids)
-            covered = np.append(0, np.cumsum(np.cumsum(edges) > 0))
-            n_hit = covered[segment.starts + segment.n_words] - covered[segment.starts]
-            names = [sorted(holders.get(i, ())) for i in range(len(segment.doc_ids))]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(segment.doc_ids, id_type), pa.array(segment.n_words), pa.array(n_hit.astype(np.int64)),
-                 pa.array(map(len, names), pa.int64()),
-                 pa.array([hashlib.sha256(",".join(ids).encode()).hexdigest() for ids in names]), pa.array(n_hit > 0)],
-                ["doc_id", "n_words", "n_hit", "n_items", "items_sha256", "contaminated"])
+    matches = searched(index, stored(phrases_of(items, length), "phrases"), covered, MATCHES)
+    found = matches.groupBy("segment").agg(F.collect_list(F.struct("begins", "ends", "documents", "items")).alias("found"))
+
+    def summarise(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc_ids, sizes, blocks in zip(*(column.to_pylist() for column in batch.columns)):
+                n_words, holders = np.array(sizes, np.int64), [set() for _ in sizes]
+                starts = starts_of(n_words)
+                edges = np.zeros(int(starts[-1] + n_words[-1]) + 1, np.int32)
+                for block in blocks or ():
+                    edges[block["begins"]] += 1
+                    edges[block["ends"]] -= 1
+                    for document, item in zip(block["documents"], block["items"]):
+                        holders[document].add(item)
+                hits = np.append(0, np.cumsum(np.cumsum(edges) > 0))
+                n_hit = hits[starts + n_words] - hits[starts]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(doc_ids, batch.column(0).type.value_type), pa.array(n_words), pa.array(n_hit.astype(np.int64)),
+                     pa.array(map(len, holders), pa.int64()),
+                     pa.array([hashlib.sha256(",".join(sorted(names)).encode()).hexdigest() for names in holders]),
+                     pa.array(n_hit > 0)],
+                    ["doc_id", "n_words", "n_hit", "n_items", "items_sha256", "contaminated"])
 
     ids = docs.schema["doc_id"].dataType.simpleString()
-    return index.mapInArrow(search, f"doc_id {ids}, n_words long, n_hit long, n_items long, items_sha256 string, contaminated boolean")
+    return index.select("segment", "doc_ids", "n_words").join(found, "segment", "left").select("doc_ids", "n_words", "found") \
+        .mapInArrow(summarise, f"doc_id {ids}, n_words long, n_hit long, n_items long, items_sha256 string, contaminated boolean")
 
 
 def without_overlap(docs: DataFrame, items: DataFrame, length: int = PHRASE_WORDS) -> DataFrame:
