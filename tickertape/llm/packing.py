@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
@@ -41,6 +42,18 @@ def encoder(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding(os.path.basename(path), pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
+def token_ids(encoding: tiktoken.Encoding, text: str) -> np.ndarray:
+    """The tokens of a text. A run of white space too long for the split pattern, about a million characters, is halved."""
+    try:
+        return encoding.encode_to_numpy(text)
+    except ValueError:
+        start, end = max((run.span() for run in re.finditer(r"\s+", text)), key=lambda span: span[1] - span[0])
+        if end - start < 2:
+            raise
+        middle = (start + end) // 2
+        return np.concatenate([token_ids(encoding, text[:middle]), token_ids(encoding, text[middle:])])
+
+
 class RoomTree:
     """Segment tree over room sizes 1..capacity; a leaf counts the open rows with that much room."""
 
@@ -130,7 +143,7 @@ def packed(docs: DataFrame, ranks: str, folder: str, row_tokens: int = ROW_TOKEN
     ids_type = docs.schema[doc_id].dataType.simpleString()
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, files, n_rows = encoder(ranks).encode_to_numpy, None, 0
+        encoding, files, n_rows = encoder(ranks), None, 0
 
         def as_rows(rows: list[list[tuple]], id_type: pa.DataType) -> pa.RecordBatch:
             nonlocal files, n_rows
@@ -155,7 +168,7 @@ def packed(docs: DataFrame, ranks: str, folder: str, row_tokens: int = ROW_TOKEN
             id_type = batch.column(0).type
             full = []
             for key, document in zip(batch.column(0).to_pylist(), utf8(batch.column(1))):
-                tokens = encode(document.decode("utf-8", "replace")).astype("<u2")
+                tokens = token_ids(encoding, document.decode("utf-8", "replace")).astype("<u2")
                 whole = len(tokens) - len(tokens) % row_tokens
                 full += [[(key, at, tokens[at:at + row_tokens])] for at in range(0, whole, row_tokens)]
                 if whole < len(tokens):
