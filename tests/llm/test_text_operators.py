@@ -93,7 +93,9 @@ def test_links_connect_whatever_is_within_three_bits(spark):
     assert {c: roots[c].root if c in roots else c for c in codes} == root
 
 
-def test_overlap_matches_brute_force(spark, docs):
+@pytest.mark.parametrize("block", [phrase_index.BLOCK, 20])
+def test_overlap_matches_brute_force(spark, docs, monkeypatch, block):
+    monkeypatch.setattr(phrase_index, "BLOCK", block)
     items = spark.createDataFrame([(1, BASE[:200]), (2, "X1s, née!"), (3, None), (None, BASE[300:420]), (1, BASE[:200])],
                                   "item_id long, text string")
     runs = defaultdict(set)
@@ -149,6 +151,8 @@ def test_packed_rows_give_back_every_text(docs, scratch):
     encoding = packing.encoder(ranks)
     for i, text in enumerate(TEXTS):
         assert encoding.decode([t for _, part in sorted(segments[i]) for t in part]) == (text or "")
+    blank = "a" + " " * 1_500_000 + "b"
+    assert encoding.decode(packing.token_ids(encoding, blank).tolist()) == blank
     lengths = [random.randint(1, 50) for _ in range(300)]
     packed = packing.best_fit_decreasing(lengths, 50)
     assert sorted(i for row in packed for i in row) == list(range(300))
@@ -210,9 +214,12 @@ def test_page_text_leaves_out_furniture(spark):
     article = "<h1>On &amp; off</h1><p>The  first\nparagraph of this story, with <b>bold</b> words and an end.<p>A second one."
     comments = '<div class="comments"><p>What a lovely long comment on this story that somebody has written here.</p></div>'
     page = f"<html><body><nav><a href=/>Home</a></nav>{{}}{comments}<form>Mail <input></form><footer>&copy; Us</footer></body></html>"
-    pages = [(1, page.format(f"<article>{article}</article>")), (2, page.format(f"<div id=content>{article}</div>")), (3, None), (4, "")]
+    long_thread = f'<div class="comments"><div>{"<p>Somebody else has written a long comment on this story too.</p>" * 2000}</div></div>'
+    pages = [(1, page.format(f"<article>{article}</article>")), (2, page.format(f"<div id=content>{article}</div>")), (3, None), (4, ""),
+             (5, page.format(f"<article>{article}</article>{long_thread}")),
+             *((i, page.format(f"<article>{article}</article>")) for i in range(6, 16))]
     found = by_id(page_text.main_text(spark.createDataFrame([(i, "u", h) for i, h in pages], "page_id long, url string, html string")),
                   "page_id")
     expected = "On & off\nThe first paragraph of this story, with bold words and an end.\nA second one."
-    assert [found[i].text for i in (1, 2, 3, 4)] == [expected, expected, "", ""]
+    assert [found[i].text for i in (1, 2, 3, 4, 5)] == [expected, expected, "", "", expected]
     assert found[1].n_chars == len(expected)

@@ -16,6 +16,7 @@ import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
+from math import exp, inf, log
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickertape.llm.texts import read_texts
 
 AROUND, ARTICLE, FURNITURE = range(3)
+PAGE_WEIGHT = 50  # nodes that a labelled page counts for
 
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+'|[\"'])*+)(?:>|\Z)|<[!?/][^>]*+(?:>|\Z)", re.S)
@@ -140,8 +142,9 @@ def tree(page: str) -> list[Node]:
         end_block()
         if name not in INLINE and open_elements[-1][0] == "p":
             open_elements.pop()
-        for i in range(len(open_elements) - 1, 0, -1):
-            if open_elements[i][0] in CLOSES.get(name, ()):
+        closes = CLOSES.get(name)
+        for i in range(len(open_elements) - 1, 0, -1) if closes else ():
+            if open_elements[i][0] in closes:
                 del open_elements[i:]
                 break
             if open_elements[i][0] in BARRIERS:
@@ -178,7 +181,8 @@ def evidence(page: str) -> Counter[tuple[str, int]]:
     """What a labelled page adds to the counts of the model.
 
     Keys pair a feature, or the parent's state, with the state. The article's own mark is counted once as it is
-    and once as any other element, so the model also knows pages without such marks.
+    and once as any other element, so the model also knows pages without such marks. All pages weigh alike, so a
+    thread of a thousand comments doesn't outweigh the articles of others.
     """
     found: Counter[tuple[str, int]] = Counter()
     nodes = tree(page)
@@ -188,11 +192,17 @@ def evidence(page: str) -> Counter[tuple[str, int]]:
         found[f"under {states[node.parent]}", state] += 1
         if node.landmark:
             found["is other", state] += 1
-    return found
+    return Counter({key: n * PAGE_WEIGHT / len(nodes) for key, n in found.items()})
+
+
+def log_sum(*terms: float) -> float:
+    """The logarithm of a sum, from the logarithms of its terms."""
+    top = max(terms)
+    return top + log(sum([exp(term - top) for term in terms])) if top > -inf else top
 
 
 class PageModel:
-    """Potentials from the counts of labelled pages."""
+    """Potentials from the counts of labelled pages, as logarithms: products over a long page's nodes leave a float's range."""
 
     def __init__(self, counts: Counter[tuple[str, int]]):
         counts = counts + evidence(EXAMPLE)
@@ -204,41 +214,37 @@ class PageModel:
         for names in groups.values():
             totals = [sum(counts[name, s] for name in names) + len(names) for s in range(3)]
             for name in names:
-                self.looks[name] = tuple((counts[name, s] + 1) / totals[s] for s in range(3))
+                self.looks[name] = tuple(log((counts[name, s] + 1) / totals[s]) for s in range(3))
         joined = [[counts[f"under {above}", s] + 1 for s in range(3)] for above in range(3)]
         joined[ARTICLE][AROUND] = joined[FURNITURE][AROUND] = joined[FURNITURE][ARTICLE] = 0
-        self.joined = [tuple(n / sum(row) for n in row) for row in joined]
+        self.joined = [tuple(log(n / sum(row)) if n else -inf for n in row) for row in joined]
 
     def article_shares(self, nodes: list[Node]) -> list[float]:
         """Each node's probability of being in the article."""
-        own = []
+        below = []
         for node in nodes:
-            a, b, c = (0.0, 0.0, 1.0) if node.observed else (1.0, 1.0, 1.0)
+            a, b, c = (-inf, -inf, 0.0) if node.observed else (0.0, 0.0, 0.0)
             for look in node.looks:
                 if look in self.looks:
                     x, y, z = self.looks[look]
-                    a, b, c = a * x, b * y, c * z
-            own.append((a, b, c))
-        own[0] = (1.0, 0.0, 0.0)
+                    a, b, c = a + x, b + y, c + z
+            below.append((a, b, c))
+        below[0] = (0.0, -inf, -inf)
         (aa, ab, ac), (_, bb, bc), (_, _, cc) = self.joined
-        below, sent = own[:], [(1.0, 1.0, 1.0)] * len(nodes)
+        sent = [(0.0, 0.0, 0.0)] * len(nodes)
         for i in range(len(nodes) - 1, 0, -1):  # up: children come after their parents
             a, b, c = below[i]
-            up = (aa * a + ab * b + ac * c, bb * b + bc * c, cc * c)
-            total = sum(up)
-            sent[i] = up = (up[0] / total, up[1] / total, up[2] / total)
+            sent[i] = up = (log_sum(aa + a, ab + b, ac + c), log_sum(bb + b, bc + c), cc + c)
             x, y, z = below[nodes[i].parent]
-            x, y, z = x * up[0], y * up[1], z * up[2]
-            total = x + y + z
-            below[nodes[i].parent] = (x / total, y / total, z / total)
+            below[nodes[i].parent] = (x + up[0], y + up[1], z + up[2])
         shares, beliefs = [0.0], [below[0]]
         for i in range(1, len(nodes)):  # down: what the parent believes without this child
-            x, y, z = (p / u if u else 0.0 for p, u in zip(beliefs[nodes[i].parent], sent[i]))
+            x, y, z = (p - u for p, u in zip(beliefs[nodes[i].parent], sent[i]))
             a, b, c = below[i]
-            a, b, c = a * x * aa, b * (x * ab + y * bb), c * (x * ac + y * bc + z * cc)
-            total = a + b + c
-            beliefs.append((a / total, b / total, c / total))
-            shares.append(b / total)
+            a, b, c = a + x + aa, b + log_sum(x + ab, y + bb), c + log_sum(x + ac, y + bc, z + cc)
+            total = log_sum(a, b, c)
+            beliefs.append((a - total, b - total, c - total))
+            shares.append(exp(b - total))
         return shares
 
     def text(self, page: str) -> str:
