@@ -30,6 +30,8 @@ from tickertape.sources.topics import Topic, read_stream
 
 QUOTE_DELAY = "1 day"
 RULE_DELAY = "1 second"
+# Broker time after which no message is delivered again.
+REDELIVERY_SPAN = "7 days"
 ALERT_SUBJECT = "Stock price alert"
 
 # State partitions one ticker's quotes are spread over in the alert join; its rules, which are
@@ -287,12 +289,15 @@ def latest_quote_per_symbol(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def streaming_current_threshold(spark: SparkSession, folder: str) -> DataFrame:
-    """Each ticker's current threshold, updated as rules arrive; a redelivered rule counts
-    once (de-duplicated in state on partition and offset)."""
+    """Each ticker's current threshold, updated as rules arrive; a redelivered rule counts once.
+
+    State remembers the messages of the last ``REDELIVERY_SPAN`` of broker time. A copy that comes
+    later is dropped as late."""
     ensure_utc(spark)
     run = run_folder(spark, "streaming_current_threshold")
     raw = read_stream(spark, _rules_topic(spark, folder), starting="earliest")
-    rules = decode_rules(raw.select("partition", "offset", "value").dropDuplicates(["partition", "offset"]))
+    rules = decode_rules(raw, keep=["timestamp"], fields=["name", "priceConfig", "timestampConfig"]).withWatermark(
+        "timestamp", REDELIVERY_SPAN).dropDuplicates(["src_partition", "src_offset", "timestamp"])
     out = alerts.current_threshold(rules)
     _run(out.writeStream.outputMode("update").foreachBatch(upsert_log_writer(f"{run}/log")), f"{run}/checkpoint")
     log = _read_or_empty(spark, f"{run}/log", out.withColumn("batch_id", F.lit(0).cast("long")))
