@@ -76,6 +76,20 @@ def test_near_copies_match_all_pairs(docs):
     assert near_copies.near_copy_groups(empty(docs)).count() == 0
 
 
+def test_different_texts_stay_without_an_id_of_their_own(spark):
+    texts = [prose(200) for _ in range(6)]
+    rows = [(None, texts[0]), (None, texts[1]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (7, texts[3]), (8, texts[3]),
+            (None, texts[4]), (9, texts[4]), (None, None), (None, " "), (3, texts[5])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = near_copies.one_per_group(docs)
+    found = [(r.doc_id, r.text) for r in kept.collect()]
+    expected = {(None, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (9, texts[4]), (3, texts[5])}
+    assert len(found) == 7 and {row for row in found if (row[1] or "").strip()} == expected
+    items = spark.createDataFrame([(1, texts[0]), (2, texts[2])], "item_id long, text string")
+    clean = [(r.doc_id, r.text) for r in phrase_index.without_overlap(kept, items).collect()]
+    assert len(clean) == 5 and set(clean) == set(found) - {(None, texts[0]), (7, texts[2])}
+
+
 def test_links_connect_whatever_is_within_three_bits(spark):
     codes = {random.getrandbits(64) for _ in range(40)}
     for code in list(codes):

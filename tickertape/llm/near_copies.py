@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickertape.llm.texts import read_texts, stored, utf8
+from tickertape.llm.texts import read_texts, stored, text_digest, utf8
 
 SHINGLE = 3
 RADIUS = 3
@@ -142,6 +142,13 @@ def components(links: DataFrame) -> DataFrame:
         pairs.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct())
 
 
+def with_roots(distinct: DataFrame, radius: int = RADIUS) -> DataFrame:
+    """Rows of distinct ``code`` values with a ``root``, which all codes that links connect share."""
+    roots = components(links(distinct.select("code"), radius))
+    return distinct.join(roots, F.col("code") == F.col("node"), "left").select(
+        *distinct.columns, F.coalesce("root", "code").alias("root"))
+
+
 def near_copy_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = SHINGLE,
                      radius: int = RADIUS) -> DataFrame:
     """``doc_id, fingerprint, component_id`` of every document.
@@ -154,9 +161,7 @@ def near_copy_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     codes = stored(fingerprints(docs, doc_id, text, shingle), "fingerprints")
     # One row per distinct fingerprint: exact copies meet here, before anything is compared.
     distinct = codes.groupBy("code").agg(F.min("doc_id").alias("least_id"))
-    roots = components(links(distinct.select("code"), radius))
-    rooted = distinct.join(roots, F.col("code") == F.col("node"), "left").select(
-        "code", "least_id", F.coalesce("root", "code").alias("root"))
+    rooted = with_roots(distinct, radius)
     named = rooted.join(rooted.groupBy("root").agg(F.min("least_id").alias("component_id")), "root")
     return codes.join(named.select("code", "component_id"), "code").select(
         "doc_id", F.lpad(F.lower(F.hex("code")), 16, "0").alias("fingerprint"), "component_id")
@@ -170,9 +175,14 @@ def grouped_documents(spark: SparkSession, folder: str) -> DataFrame:
 def one_per_group(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """The documents without near copies: of each group the one with the smallest id stays, with all columns.
 
-    Rows that repeat the kept id with the same text are copies too, and one of them stays.
+    A row without an id stays if no row of its group has one. Of different texts with the kept id, or without
+    any, the one with the smallest digest stays. Rows that repeat it are copies too, and one of them stays.
     """
-    groups = near_copy_groups(docs, doc_id, text)
-    kept = groups.where("doc_id <=> component_id").select(F.col("doc_id").alias("kept_id")).distinct()
-    matched = docs.join(kept, docs[doc_id].eqNullSafe(kept["kept_id"]), "left_semi")
-    return matched.dropDuplicates([doc_id])
+    key = F.struct(F.col(doc_id).isNull().alias("unnamed"), F.col(doc_id).alias("id"), text_digest(text).alias("digest"))
+    codes = fingerprints(docs.select(key.alias("key"), F.col(text).alias("text")), "key", "text")
+    distinct = stored(codes, "fingerprints").groupBy("code").agg(F.min("doc_id").alias("least"))
+    kept = with_roots(distinct).groupBy("root").agg(F.min("least").alias("kept")).select("kept")
+    rows = docs.select(F.struct(*map(F.col, docs.columns)).alias("row"), key.alias("key"))
+    same = F.col("key.id").eqNullSafe(F.col("kept.id")) & F.col("key.digest").eqNullSafe(F.col("kept.digest"))
+    return rows.join(kept, same, "left_semi").dropDuplicates(["key"]).select(
+        *(F.col("row")[name].alias(name) for name in docs.columns))

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickertape.llm.texts import read_texts, stored, utf8
+from tickertape.llm.texts import read_texts, stored, text_digest, utf8
 
 # A-Z become a-z, and every other ASCII character that is no letter or digit a space.
 TERM_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if b > 127 or chr(b).isalnum() else 32 for b in range(256))
@@ -251,10 +251,11 @@ def overlap(docs: DataFrame, items: DataFrame, length: int = PHRASE_WORDS) -> Da
 def without_overlap(docs: DataFrame, items: DataFrame, length: int = PHRASE_WORDS) -> DataFrame:
     """The documents in which no run of ``length`` words of ``items`` stands, with all their columns.
 
-    Rows that share the id of a contaminated document go with it, also if that id is null.
+    Every row is judged by its own text, also if it shares its id with others or has none.
     """
-    bad = stored(overlap(docs, items, length).where("contaminated").select(F.col("doc_id").alias("bad_id")).distinct(), "overlap")
-    return docs.join(bad, docs["doc_id"].eqNullSafe(bad["bad_id"]), "left_anti")
+    texts = docs.select(text_digest("text").alias("doc_id"), "text")
+    bad = stored(overlap(texts, items, length).where("contaminated").select(F.col("doc_id").alias("bad_text")).distinct(), "overlap")
+    return docs.join(bad, text_digest("text") == bad["bad_text"], "left_anti")
 
 
 def documents_overlap(spark: SparkSession, folder: str) -> DataFrame:

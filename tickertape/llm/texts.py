@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickertape.session import run_folder
 from tickertape.sources.tables import table_path
@@ -31,6 +33,24 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def in_written_order(df: DataFrame) -> DataFrame:
+    """Rows read from files, in the order in which they were written.
+
+    Reading alone does not keep it, as files are dealt to tasks by size. What is not read from one table has
+    no such order and stays as it is.
+    """
+    part = F.regexp_extract("_metadata.file_name", r"part-(\d+)", 1).try_cast("long")
+    try:
+        return df.orderBy(part, "_metadata.file_name", "_metadata.row_index")
+    except AnalysisException:
+        return df
+
+
+def text_digest(text: str) -> Column:
+    """128 bits that stand for a text where rows are compared; null for a null text."""
+    return F.unhex(F.md5(F.col(text)))
+
+
 def utf8(column: pa.Array) -> list[bytes]:
     """The texts of an Arrow string column as UTF-8; a null text is empty."""
     return [text or b"" for text in column.cast(pa.large_binary()).to_pylist()]
