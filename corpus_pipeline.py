@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from tickertape.llm import near_copies, packing, phrase_index, quality_rules, source_mix
-from tickertape.llm.texts import read_texts, stored
+from tickertape.llm.texts import in_written_order, read_texts, stored
 from tickertape.session import run_folder
 
 
@@ -36,8 +36,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def pack_rows(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Tokenises the documents and packs them into training rows."""
-    return packing.packed(docs, os.path.join(os.environ["TOKENIZER_DIR"], packing.RANKS),
+    """Tokenises the documents and packs them into training rows, numbered in training order."""
+    return packing.packed(in_written_order(docs), os.path.join(os.environ["TOKENIZER_DIR"], packing.RANKS),
                           packing.as_uri(run_folder(spark, "packed")))
 
 

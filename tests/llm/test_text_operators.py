@@ -9,6 +9,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tickertape.llm import (near_copies, packing, page_text, phrase_index, quality_rules, repeated_passages, source_mix,
                             suffix_tree_scores, token_counts, web_archives)
 
@@ -173,6 +174,21 @@ def test_packed_rows_give_back_every_text(docs, scratch):
     assert all(sum(lengths[i] for i in row) <= 50 for row in packed) and len(packed) <= 11 / 9 * sum(lengths) / 50 + 4
 
 
+def test_packed_rows_follow_the_written_order(spark, scratch, monkeypatch):
+    monkeypatch.setattr(packing, "HELD_TOKENS", 20_000)
+    # Later files are larger, so reading deals them out first.
+    rows = [(i, "word " * (100 + 20 * (i // 100))) for i in range(1200)]
+    spark.createDataFrame(rows, "doc_id long, text string").repartitionByRange(12, "doc_id").sortWithinPartitions("doc_id") \
+        .write.option("compression", "none").option("parquet.enable.dictionary", "false").parquet(f"{scratch}/docs")
+    packed = corpus_pipeline.pack_rows(spark, spark.read.parquet(f"{scratch}/docs"), scratch).orderBy("sequence").collect()
+    order = [key for row in packed for key in row.doc_ids]
+    assert set(order) == set(range(1200)) and len({row.sequence for row in packed}) == len(packed)
+    highest = 0
+    for key in order:
+        assert key > highest - 250
+        highest = max(highest, key)
+
+
 def test_mix_reaches_the_targets(spark):
     rows = [(i, "w " * random.randint(0, 30), None if i % 7 == 0 else "big" if i % 2 else f"s{i % 3}") for i in range(3000)]
     docs = spark.createDataFrame(rows + [(9001, "w " * 9, "tiny"), (9002, None, "tiny")], "doc_id long, text string, source string")

@@ -1,10 +1,10 @@
 """Packing documents into rows of token ids of a fixed length, for training.
 
-Each task tokenises the documents of its input partition. A document longer than a row fills whole
-rows first; its remainder and all shorter documents are packed best-fit decreasing: the longest
-first, each into the open row where it leaves the least room. A segment tree over the rows' free
-room finds that row in logarithmic time. No shuffle is needed, and documents stay near their place
-in the training order.
+Each task tokenises the documents of its input partition, a stretch of some million tokens at a time.
+A document longer than a row fills whole rows first; its remainder and all shorter documents are packed
+best-fit decreasing: the longest first, each into the open row where it leaves the least room. A segment
+tree over the rows' free room finds that row in logarithmic time. The rows of a stretch follow in the order
+of their first documents, so documents stay within a stretch of their place in the given order.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ import pyarrow as pa
 import pyarrow.fs
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickertape.llm.texts import read_texts, utf8
 from tickertape.session import run_folder
@@ -28,7 +29,7 @@ RANKS = "byte_bpe_50k.tiktoken"
 # The split pattern that belongs to the vocabulary's rank file.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 ROW_TOKENS = 2048
-# Tokens of waiting documents after which a task packs what it holds.
+# Tokens after which a task packs the documents it holds.
 HELD_TOKENS = 8_000_000
 
 ROWS = ("pack_id string, row int, doc_ids array<{id}>, starts array<long>, cu_seqlens array<int>, "
@@ -137,8 +138,8 @@ def packed(docs: DataFrame, ranks: str, folder: str, row_tokens: int = ROW_TOKEN
     segment starts. ``cu_seqlens`` are the cumulative segment lengths from 0, ``position_resets`` the
     places in the line where positions restart from 0, and ``input_ids`` the line's ``row_tokens`` ids as
     little-endian 16-bit numbers, zero behind the last segment. Joining a document's segments by
-    ``starts`` gives all of its tokens. A null or empty text has no tokens and so no segment; repeated
-    rows are packed each.
+    ``starts`` gives all of its tokens. ``sequence`` grows, with gaps, in the order of ``docs``: sorting by it
+    gives the training order. A null or empty text has no tokens and so no segment; repeated rows are packed each.
     """
     ids_type = docs.schema[doc_id].dataType.simpleString()
 
@@ -150,12 +151,12 @@ def packed(docs: DataFrame, ranks: str, folder: str, row_tokens: int = ROW_TOKEN
             files = files or MatrixFiles(folder)
             lines = []
             for segments in rows:
-                lengths = [len(tokens) for _, _, tokens in segments]
+                lengths = [len(tokens) for *_, tokens in segments]
                 ends = np.cumsum([0, *lengths])
                 ids = np.zeros(row_tokens, "<u2")
-                ids[:ends[-1]] = np.concatenate([tokens for _, _, tokens in segments])
+                ids[:ends[-1]] = np.concatenate([tokens for *_, tokens in segments])
                 files.write(ids, ends)
-                lines.append((files.name, n_rows, [s[0] for s in segments], [s[1] for s in segments], ends, ends[:-1],
+                lines.append((files.name, n_rows, [s[1] for s in segments], [s[2] for s in segments], ends, ends[:-1],
                               ids.tobytes()))
                 n_rows += 1
             types = [pa.string(), pa.int32(), pa.list_(id_type), pa.list_(pa.int64()), pa.list_(pa.int32()),
@@ -163,36 +164,35 @@ def packed(docs: DataFrame, ranks: str, folder: str, row_tokens: int = ROW_TOKEN
             names = ["pack_id", "row", "doc_ids", "starts", "cu_seqlens", "position_resets", "input_ids"]
             return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*lines), types)], names)
 
-        waiting, held, id_type = [], 0, None
+        # Segments are the document's number, its id, the token at which they start, and their tokens.
+        full, waiting, held, number, id_type = [], [], 0, 0, None
         for batch in batches:
             id_type = batch.column(0).type
-            full = []
             for key, document in zip(batch.column(0).to_pylist(), utf8(batch.column(1))):
                 tokens = token_ids(encoding, document.decode("utf-8", "replace")).astype("<u2")
                 whole = len(tokens) - len(tokens) % row_tokens
-                full += [[(key, at, tokens[at:at + row_tokens])] for at in range(0, whole, row_tokens)]
+                full += [[(number, key, at, tokens[at:at + row_tokens])] for at in range(0, whole, row_tokens)]
                 if whole < len(tokens):
-                    waiting.append((key, whole, tokens[whole:]))
-                    held += len(tokens) - whole
-                if len(full) >= 1000:
-                    yield as_rows(full, id_type)
-                    full = []
-            if full:
-                yield as_rows(full, id_type)
-            if held >= HELD_TOKENS:
-                yield from fitted(waiting, id_type, as_rows)
-                waiting, held = [], 0
-        if waiting:
-            yield from fitted(waiting, id_type, as_rows)
+                    waiting.append((number, key, whole, tokens[whole:]))
+                number += 1
+                held += len(tokens)
+                if held >= HELD_TOKENS:
+                    yield from in_order(full, waiting, id_type, as_rows)
+                    full, waiting, held = [], [], 0
+        if held:
+            yield from in_order(full, waiting, id_type, as_rows)
         if files:
             files.close()
 
-    def fitted(waiting: list[tuple], id_type: pa.DataType, as_rows: Callable) -> Iterator[pa.RecordBatch]:
-        rows = best_fit_decreasing([len(tokens) for _, _, tokens in waiting], row_tokens)
+    def in_order(full: list[list[tuple]], waiting: list[tuple], id_type: pa.DataType, as_rows: Callable) -> Iterator[pa.RecordBatch]:
+        fitted = best_fit_decreasing([len(tokens) for *_, tokens in waiting], row_tokens)
+        rows = full + [[waiting[i] for i in row] for row in fitted]
+        rows.sort(key=lambda row: min(segment[0] for segment in row))
         for at in range(0, len(rows), 1000):
-            yield as_rows([[waiting[i] for i in row] for row in rows[at:at + 1000]], id_type)
+            yield as_rows(rows[at:at + 1000], id_type)
 
-    return docs.select(doc_id, text).mapInArrow(pack, ROWS.format(id=ids_type))
+    return docs.select(doc_id, text).mapInArrow(pack, ROWS.format(id=ids_type)) \
+        .withColumn("sequence", F.monotonically_increasing_id())
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
