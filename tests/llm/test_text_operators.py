@@ -218,9 +218,10 @@ def test_repeated_passages_are_found_and_cut(docs):
 def test_suffix_tree_beats_independent_words(spark):
     # Two made-up languages: which words follow depends on those before.
     rows = [(i, " ".join(random.choice("ab" if i % 2 else "cd") * random.randint(1, 4) for _ in range(80))) for i in range(400)]
-    docs = spark.createDataFrame([*rows, (400, None), (401, "never seen"), (401, "never seen")], "doc_id long, text string")
+    rows += [(400, None), (401, "never seen"), (401, "never seen"), (None, "a b"), (None, "a b"), (None, "c")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
     scores = suffix_tree_scores.text_scores(docs, F.col("doc_id") % 5 == 1).collect()
-    assert len(scores) == 402
+    assert Counter(r.doc_id for r in scores) == Counter(doc_id for doc_id, _ in rows)
     held_out = [r for r in scores if r.held_out]
     assert sum(r.score for r in held_out) > 0.9 * sum(r.base_score for r in held_out)
     assert next(r.n_tokens for r in scores if r.doc_id == 400) == 1

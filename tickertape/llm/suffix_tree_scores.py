@@ -187,8 +187,7 @@ def text_scores(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", text:
     Returns ``doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score``. Tokens are the
     words, A-Z lower-cased, and one end per text. ``base_score`` takes words as independent with
     add-half smoothing, ``score`` is the suffix tree's, with the same smoothing within a symbol. A null
-    text is empty and has the end alone. Rows that repeat an id with the same text give one row; other
-    rows with that id a row each.
+    text is empty and has the end alone. Repeated rows each give a row.
     """
     held_out = F.coalesce(held_out, F.lit(False))
     words = stored(word_counts(docs, ~held_out, text), "words")
@@ -257,10 +256,11 @@ def text_scores(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", text:
     per_copy = lambda head, rest: (F.sum(head) + F.coalesce(F.sum(rest), F.lit(0))) / copies
     symbol_mass = F.element_at(F.array(*map(F.lit, mass)), F.col("symbol") + 1)
     return parts.join(table, "word", "left").groupBy("doc_id", "text_key", "held_out").agg(
-        F.max("n_tokens").alias("n_tokens"),
+        copies.cast("int").alias("copies"), F.max("n_tokens").alias("n_tokens"),
         per_copy("n_known", F.when(F.col("n") > 0, F.col("times"))).cast("long").alias("n_known"),
         per_copy("base_score", F.col("times") * F.log10((F.col("n") + 0.5) / F.lit(all_mass))).alias("base_score"),
         per_copy("score", F.col("times") * F.log10((F.col("n") + 0.5) / symbol_mass)).alias("score")) \
+        .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))) \
         .select("doc_id", "held_out", "n_tokens", "n_known", F.lit(train_tokens).cast("long").alias("train_tokens"),
                 "base_score", "score")
 
