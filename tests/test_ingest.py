@@ -181,13 +181,37 @@ def test_csv_files_publish_to_topic_folder(spark, scratch):
     assert spark.read.parquet(os.path.join(scratch, "rejected")).first().reason == "number"
 
 
-def test_publishing_twice_gives_new_offsets(spark, scratch):
-    topic = Topic("data", folder=f"{scratch}/topic")
-    rows = spark.createDataFrame([("T1", f"made-up message {i}") for i in range(5)], "key string, value string")
-    write_batch(rows, topic)
-    write_batch(rows, topic)
-    stored = read_batch(spark, topic)
-    assert stored.count() == stored.select("partition", "offset").distinct().count() == 10
+def test_offsets_run_on_without_gaps(spark, scratch):
+    topic = Topic("data", folder=f"{scratch}/topic", partitions=3)
+    rows = [(f"T{i % 7}", f"made-up message {i:03}") for i in range(200)]
+    for i in range(2):
+        write_batch(spark.createDataFrame(rows[100 * i:100 * i + 100], "key string, value string").repartition(4, "value"), topic)
+    stored = read_batch(spark, topic).selectExpr("partition", "offset", "cast(value as string) value").collect()
+    assert sorted(r.value for r in stored) == [value for _, value in rows]
+    for partition in {r.partition for r in stored}:
+        own = sorted((r.offset, r.value) for r in stored if r.partition == partition)
+        assert [offset for offset, _ in own] == list(range(len(own)))
+        first = sum(value < "made-up message 100" for _, value in own)
+        assert all(value < "made-up message 100" for _, value in own[:first])
+
+
+def test_one_file_is_numbered_by_several_tasks(spark, scratch):
+    import os
+    from tickertape.sources.csv_files import read_csv_lines
+    os.makedirs(f"{scratch}/incoming")
+    files = {"LONG_1.csv": [f"made-up line {i}\r" * (i % 5 > 0) for i in range(3000)], "TINY_2.csv": ["one", "", "three"]}
+    for name, lines in files.items():
+        with open(f"{scratch}/incoming/{name}", "w", encoding="utf-8", newline="") as file:
+            file.write("\n".join(lines) + "\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4000")
+    try:
+        lines = read_csv_lines(spark, f"{scratch}/incoming")
+        got = {(os.path.basename(r.file_name), r.line_no): r.line for r in lines.collect()}
+        tasks = spark.read.text(f"{scratch}/incoming").rdd.getNumPartitions()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert tasks > 5 and got == {(name, i): line for name, lines in files.items() for i, line in enumerate(lines, 1)}
 
 
 def test_a_volume_beyond_a_bigint_is_rejected(spark):

@@ -9,6 +9,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from tickertape.sources.snapshots import FileRanges, SeenPositions, Snapshots
 from tickertape.sources.topics import Topic, read_stream
 from tickertape.streaming import jobs
 
@@ -224,6 +225,65 @@ def test_archiver_skips_what_the_archive_holds(spark, odd_dir, scratch):
     from tickertape.sources import tables
     raw = tables.quote_messages(spark, odd_dir)
     ok = archive_projection(raw).where("status = 'ok'")
-    held = ok.where("src_offset % 2 = 0").select("src_partition", "src_offset")
-    jobs.archive_writer(f"{scratch}/archive", f"{scratch}/rejects", held)(raw, 0)
+    ok.where("src_offset % 2 = 0").select("src_partition", "src_offset").write.parquet(f"{scratch}/held")
+    held = spark.read.parquet(f"{scratch}/held")
+    jobs.archive_writer(f"{scratch}/archive", f"{scratch}/rejects", FileRanges(held))(raw, 0)
     assert spark.read.parquet(f"{scratch}/archive").count() == ok.count() - held.count() > 0
+
+
+def test_seen_positions_stay_one_run_for_each_partition(spark, scratch):
+    import random
+    rng = random.Random(4)
+    seen, done = SeenPositions(f"{scratch}/seen"), set()
+    for batch_id in range(12):
+        # Each batch repeats some messages and brings new ones, the odd batches out of order.
+        start = 40 * (batch_id ^ 1)
+        rows = [(p, at) for p in (0, 1) for at in range(start, start + 40)] + rng.sample(sorted(done), min(len(done), 30))
+        batch = spark.createDataFrame(rows + rows[:3], "partition int, offset long")
+        for _ in range(1 + batch_id % 2):  # a batch that is run again finds the same
+            new = {tuple(r) for r in seen.unseen(batch, batch_id).collect()}
+            assert new == set(rows) - done
+            seen.record(batch, batch_id)
+        done |= new
+    assert {tuple(r) for r in seen.runs.read(spark).collect()} == {(0, 0, 479), (1, 0, 479)}
+    # A look-up opens the version of the batch before, and no other file.
+    assert all("batch_id=11/" in file for file in seen.runs.read(spark, 12).inputFiles())
+
+
+def test_stored_files_are_opened_by_their_offsets(spark, scratch):
+    spark.range(1000).selectExpr("cast(id % 2 as int) src_partition", "id src_offset").repartitionByRange(10, "src_offset") \
+        .write.parquet(f"{scratch}/stored")
+    ranges = FileRanges(spark.read.parquet(f"{scratch}/stored"))
+    found = ranges.stored_positions(spark, 350, 360)
+    assert found.count() == 11 and len(found.inputFiles()) <= 2 and ranges.stored_positions(spark, 1000, 2000) is None
+
+
+def test_a_rule_counts_once_however_late(spark, scratch):
+    # Made-up rules. The third is delivered for the first time weeks behind the second, the first one again.
+    rules = [("A", 10.0, "2024-01-02T00:00:00.000Z"), ("A", 12.0, "2024-03-02T00:00:00.000Z"), ("A", 9.0, "2024-01-03T00:00:00.000Z")]
+    rows = [(b'{"name":"%s","priceConfig":%f,"timestampConfig":"%s"}' % (name.encode(), price, time.encode()), 0, at)
+            for at, (name, price, time) in enumerate(rules)]
+    view = Snapshots(f"{scratch}/view", "name string, priceConfig double, timestampConfig timestamp, rules long")
+    write = jobs.current_threshold_writer(view)
+    for batch_id, batch in enumerate([rows[:2], [rows[0], rows[2]], [rows[2]]]):
+        for _ in range(2):
+            write(spark.createDataFrame(batch, "value binary, partition int, offset long"), batch_id)
+    assert [(r.name, r.priceConfig, r.rules) for r in view.read(spark).collect()] == [("A", 12.0, 3)]
+
+
+def test_topic_sources_expose_every_delivery(spark, odd_dir):
+    from collections import Counter
+    from tickertape.sources import tables
+    for job, table in ((jobs.quote_stream_source, tables.quote_messages), (jobs.rule_stream_source, tables.rule_messages)):
+        want = Counter((r.topic, r.partition, r.offset, r.timestamp, r.value and bytes(r.value).decode("utf-8", "replace"))
+                       for r in table(spark, odd_dir).collect())
+        assert Counter(tuple(r) for r in job(spark, odd_dir).collect()) == want
+
+
+def test_stream_against_stored_rules_equals_the_batch_join(spark, odd_dir):
+    from tickertape.plans.alerts import threshold_join
+    stream = jobs.stream_static_threshold_join(spark, odd_dir)
+    batch = threshold_join(spark, odd_dir)
+    assert stream.distinct().count() == batch.count() and stream.exceptAll(stream.distinct()).join(
+        batch, ["q_partition", "q_offset", "r_partition", "r_offset"], "left_anti").count() == 0
+    assert stream.distinct().exceptAll(batch).count() == 0

@@ -105,6 +105,20 @@ def newest_match_per_symbol(matches: DataFrame) -> DataFrame:
     return _newest(matches, ["name"])
 
 
+def newest_candidates(quotes: DataFrame, rules: DataFrame) -> DataFrame:
+    """The matches of :func:`threshold_join` that can be a ticker's newest, without making the others.
+
+    A quote has a match exactly when its close reaches the ticker's lowest threshold. Of those with the greatest date,
+    the highest close matches all rules that the others match. So one quote of each ticker is joined to the rules.
+    Repeated quotes change nothing.
+    """
+    lowest = rules.groupBy(F.col("name").alias("r_name")).agg(F.min("priceConfig").alias("lowest"))
+    reaches = (F.col("name") == F.col("r_name")) & (F.col("close") >= F.col("lowest"))
+    newest = quotes.join(broadcast_if_small(lowest, BROADCAST_RULE_ROWS), reaches).groupBy("name").agg(
+        F.max(F.struct("date", "close", "q_partition", "q_offset")).alias("q"))
+    return threshold_join(newest.select("name", "q.*"), rules)
+
+
 def current_threshold(rules: DataFrame) -> DataFrame:
     """Per ticker, the threshold submitted last (ties to the greater threshold) and the number
     of counted rules. ``rules`` are distinct decoded rules."""
@@ -119,17 +133,20 @@ def current_threshold(rules: DataFrame) -> DataFrame:
 def rule_match_counts(quotes: DataFrame, rules: DataFrame) -> DataFrame:
     """Per rule: number of matching quotes and the first and last matching quote date.
 
-    The pairs are counted as the join produces them (partial aggregation right after the
-    broadcast join), so they are never shuffled or stored.
+    No pairs are made. Quotes are summed up per ticker and close, combining map-side. From the highest close
+    down, running counts and running least and greatest dates then hold each rule's answer; quotes come before rules
+    at equal prices because the test is inclusive. A ticker's distinct closes are bounded by its price ticks.
     """
-    pairs = threshold_join(quotes, rules)
-    counts = (pairs.groupBy("r_partition", "r_offset")
-              .agg(F.count(F.lit(1)).alias("matches"), F.min("date").alias("first_date"),
-                   F.max("date").alias("last_date")))
-    return (rules.join(counts, ["r_partition", "r_offset"], "left")
-            .select("r_partition", "r_offset", "name", "priceConfig",
-                    F.coalesce(F.col("matches"), F.lit(0)).cast("long").alias("matches"),
-                    "first_date", "last_date"))
+    closes = quotes.groupBy("name", F.col("close").alias("price")).agg(
+        F.count(F.lit(1)).alias("quotes"), F.min("date").alias("first"), F.max("date").alias("last"))
+    thresholds = rules.select("name", F.col("priceConfig").alias("price"), "r_partition", "r_offset", F.lit(True).alias("is_rule"))
+    from_top = (Window.partitionBy("name").orderBy(F.col("price").desc(), F.col("is_rule").asc_nulls_first())
+                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return closes.unionByName(thresholds, allowMissingColumns=True).select(
+        "r_partition", "r_offset", "name", F.col("price").alias("priceConfig"), "is_rule",
+        F.coalesce(F.sum("quotes").over(from_top), F.lit(0)).cast("long").alias("matches"),
+        F.min("first").over(from_top).alias("first_date"), F.max("last").over(from_top).alias("last_date")) \
+        .where("is_rule").drop("is_rule")
 
 
 def match_fanout(quotes: DataFrame, rules: DataFrame) -> DataFrame:

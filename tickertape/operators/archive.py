@@ -19,13 +19,14 @@ _INT_MIN, _INT_MAX = -(2 ** 31), 2 ** 31 - 1
 
 def _projected(quote_messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """The archive projection of every delivery; ``keep`` names message columns to carry along."""
-    d = decode_quotes(quote_messages, keep=keep, with_parsed=True, prices_as_written=True)
+    d = decode_quotes(quote_messages, keep=keep, with_parsed=True, as_written=True)
     wide = {p: F.col("as_written")[p] for p in QUOTE_PRICE_FIELDS}
     too_big = None
     for p in QUOTE_PRICE_FIELDS:
         bad = F.col(p).isNotNull() & (wide[p].isNull() | (F.abs(wide[p]) >= 10000))
         too_big = bad if too_big is None else (too_big | bad)
-    vol_bad = F.col("volume").isNotNull() & ((F.col("volume") < _INT_MIN) | (F.col("volume") > _INT_MAX))
+    vol_bad = F.col("as_written.huge_volume") | (
+        F.col("volume").isNotNull() & ((F.col("volume") < _INT_MIN) | (F.col("volume") > _INT_MAX)))
     status = (F.when(~F.col("parsed"), F.lit("malformed"))
               .when(too_big | vol_bad, F.lit("out_of_range"))
               .otherwise(F.lit("ok")))

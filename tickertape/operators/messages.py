@@ -15,22 +15,28 @@ from tickertape.schemas import QUOTE_PRICE_FIELDS, QUOTE_SCHEMA, RULE_SCHEMA
 
 
 def _decode(messages: DataFrame, schema: StructType, fields: list[str] | None, keep: list[str] | None,
-            with_parsed: bool, prices_as_written: bool = False) -> DataFrame:
+            with_parsed: bool, as_written: bool = False) -> DataFrame:
     """The fields of ``schema`` (or those named by ``fields``) read from the message values."""
     wanted = [f for f in schema.fields if fields is None or f.name in fields]
-    parsed = J.parse_fields(J.message_text(F.col("value")), [f.name for f in wanted])
     # The one-element explode makes the parse a column that later steps read. Otherwise the
     # optimizer copies it into each field and into filters pushed beneath it.
     rows = messages.select(
         F.col("partition").alias("src_partition"), F.col("offset").alias("src_offset"),
-        *[F.col(c) for c in (keep or [])], F.explode(F.array(parsed)).alias("_parsed"))
+        *[F.col(c) for c in (keep or [])], J.message_text(F.col("value")).alias("_text"),
+        F.explode(F.array(J.parse_fields(J.message_text(F.col("value")), wanted))).alias("_parsed"))
     rows = rows.withColumn("_fields", J.only_object(F.col("_parsed")))
-    out = [_READERS[f.dataType.typeName()](F.col("_fields")[f.name]).alias(f.name) for f in wanted]
+
+    def read(name: str, reader) -> Column:
+        # As NULL fields never come from a text without an object, only objects are read again.
+        text = F.when(F.col("_fields").isNotNull(), F.col("_text"))
+        return reader(F.col("_fields")[name], J.as_variant(text, name))
+
+    out = [read(f.name, _READERS[f.dataType.typeName()]).alias(f.name) for f in wanted]
     if with_parsed:
         out.append(F.col("_fields").isNotNull().alias("parsed"))
-    if prices_as_written:
-        out.append(F.struct(*[J.price_as_written(F.col("_fields")[p]).alias(p) for p in QUOTE_PRICE_FIELDS])
-                   .alias("as_written"))
+    if as_written:
+        out.append(F.struct(*[read(p, J.price_as_written).alias(p) for p in QUOTE_PRICE_FIELDS],
+                            read("volume", J.beyond_long).alias("huge_volume")).alias("as_written"))
     return rows.select("src_partition", "src_offset", *(keep or []), *out)
 
 
@@ -38,16 +44,16 @@ _READERS = {"string": J.text_value, "double": J.double_value, "long": J.whole_va
 
 
 def decode_quotes(messages: DataFrame, keep: list[str] | None = None, with_parsed: bool = False,
-                  fields: list[str] | None = None, prices_as_written: bool = False) -> DataFrame:
+                  fields: list[str] | None = None, as_written: bool = False) -> DataFrame:
     """Parse quote messages into the flat eight-column quote schema.
 
     Returns ``src_partition, src_offset`` and the fields ``date, open, high, low, close,
     adjClose, volume, name``, or only those named by ``fields``. ``keep`` names further message
     columns to carry along, ``with_parsed`` adds ``parsed``, true when the value is a JSON
-    object, and ``prices_as_written`` adds the struct ``as_written`` of prices rounded from
-    their written digits. One row per input row; repeated deliveries are not removed here.
+    object, and ``as_written`` adds a struct of that name: prices rounded from their written
+    digits, and ``huge_volume``, true for a volume beyond 64 bits. One row per input row; repeated deliveries are not removed here.
     """
-    return _decode(messages, QUOTE_SCHEMA, fields, keep, with_parsed, prices_as_written)
+    return _decode(messages, QUOTE_SCHEMA, fields, keep, with_parsed, as_written)
 
 
 def decode_rules(messages: DataFrame, keep: list[str] | None = None, with_parsed: bool = False,
@@ -71,10 +77,11 @@ def distinct_rules(rule_messages: DataFrame, keep: list[str] | None = None, with
             .dropDuplicates(["src_partition", "src_offset"]))
 
 
-def quotes_for_join(quote_messages: DataFrame) -> DataFrame:
-    """Distinct decoded quotes that can take part in the alert join, projected to what the
-    join needs so any shuffle and join state stay small."""
-    q = distinct_quotes(quote_messages, fields=["name", "date", "close"])
+def quotes_for_join(quote_messages: DataFrame, distinct: bool = True) -> DataFrame:
+    """Decoded quotes that can take part in the alert join, projected to what the join needs so
+    any shuffle and join state stay small. Repeated deliveries stay only if not ``distinct``."""
+    read = distinct_quotes if distinct else decode_quotes
+    q = read(quote_messages, fields=["name", "date", "close"])
     return (q.where(F.col("name").isNotNull() & F.col("close").isNotNull())
             .select(F.col("src_partition").alias("q_partition"), F.col("src_offset").alias("q_offset"),
                     "name", "date", "close"))

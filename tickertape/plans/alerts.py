@@ -29,14 +29,20 @@ def render_alert(spark: SparkSession, folder: str) -> DataFrame:
     return alerts.render_alert(threshold_join(spark, folder))
 
 
+def _newest_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    ensure_utc(spark)
+    return alerts.newest_candidates(quotes_for_join(tables.quote_messages(spark, folder), distinct=False),
+                                    rules_for_join(tables.rule_messages(spark, folder)))
+
+
 def latest_match(spark: SparkSession, folder: str) -> DataFrame:
-    return alerts.latest_match(threshold_join(spark, folder))
+    return alerts.latest_match(_newest_candidates(spark, folder))
 
 
 def newest_match_per_symbol(spark: SparkSession, folder: str) -> DataFrame:
     """Per ticker, the notification the alert mail would send for that ticker's newest match
     over the whole stored history (the batch form of the alert stream's outbox)."""
-    return alerts.newest_match_per_symbol(threshold_join(spark, folder))
+    return alerts.newest_match_per_symbol(_newest_candidates(spark, folder))
 
 
 def rule_ttl_join(spark: SparkSession, folder: str, ttl: str = "7 days") -> DataFrame:

@@ -1,9 +1,8 @@
 """Where the archiver stores accepted quotes: Parquet folders or a relational table.
 
-Both targets answer which source positions are already stored in an offset range and append
-new rows. The archiver anti-joins every micro-batch against the stored positions of its own
-offset range before appending, so a replayed or half-written batch never stores a message
-twice.
+The archiver keeps its own index of the source positions it has taken. A micro-batch that was only half
+written is run again. In a Parquet archive it then overwrites its folder; a relational table may hold some of its
+rows already, so that target tells which positions of an offset range it has.
 """
 
 from __future__ import annotations
@@ -11,12 +10,6 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-
-def _missing(exc: Exception) -> bool:
-    text = str(exc)
-    return "PATH_NOT_FOUND" in text or "does not exist" in text or "UNABLE_TO_INFER_SCHEMA" in text
 
 
 @dataclass(frozen=True)
@@ -24,15 +17,8 @@ class ParquetArchive:
     """Archive rows in ``folder``, one sub-folder per micro-batch (``batch_id=<n>``)."""
     folder: str
 
-    def stored_positions(self, spark: SparkSession, lo: int, hi: int, batch_id: int) -> DataFrame | None:
-        try:
-            prior = spark.read.parquet(self.folder)
-        except Exception as exc:
-            if _missing(exc):
-                return None
-            raise
-        return (prior.where(F.col("src_offset").between(lo, hi) & (F.col("batch_id") != batch_id))
-                .select("src_partition", "src_offset"))
+    def stored_positions(self, spark: SparkSession, lo: int, hi: int) -> DataFrame | None:
+        return None
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         rows.write.mode("overwrite").parquet(f"{self.folder}/batch_id={batch_id}")
@@ -51,7 +37,7 @@ class JdbcArchive:
     properties: dict = field(default_factory=dict)
     batchsize: int = 10_000
 
-    def stored_positions(self, spark: SparkSession, lo: int, hi: int, batch_id: int) -> DataFrame | None:
+    def stored_positions(self, spark: SparkSession, lo: int, hi: int) -> DataFrame | None:
         query = (f"(SELECT src_partition, src_offset FROM {self.table} "
                  f"WHERE src_offset BETWEEN {int(lo)} AND {int(hi)}) stored")
         return spark.read.jdbc(self.url, query, properties=self.properties)

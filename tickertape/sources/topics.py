@@ -15,7 +15,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickertape.operators.numbering import numbered
 from tickertape.schemas import MESSAGE_SCHEMA
+from tickertape.session import run_folder
 
 MESSAGE_COLUMNS = [f.name for f in MESSAGE_SCHEMA.fields]
 
@@ -74,8 +76,8 @@ def read_batch(spark: SparkSession, topic: Topic) -> DataFrame:
 def as_messages(df: DataFrame, topic: Topic) -> DataFrame:
     """Rows with ``key`` and ``value`` (text or bytes, and optionally ``partition``) in the
     broker's layout. Without a given partition, the key picks one, so one ticker's messages
-    stay in order on one partition. Offsets on the folder transport are unique per write, not
-    dense."""
+    stay in order on one partition. Offsets are unique and grow within each task; writing to a
+    folder replaces them."""
     cols = df.columns
     key = F.col("key").cast("binary") if "key" in cols else F.lit(None).cast("binary")
     part = F.col("partition").cast("int") if "partition" in cols else \
@@ -86,15 +88,15 @@ def as_messages(df: DataFrame, topic: Topic) -> DataFrame:
                      F.current_timestamp().alias("timestamp"), F.lit(0).alias("timestampType"))
 
 
-def next_offset(spark: SparkSession, topic: Topic) -> int:
-    """The first offset that no stored message of a folder topic has; 0 for a new topic."""
+def next_offsets(spark: SparkSession, topic: Topic) -> DataFrame:
+    """``partition, next``: the first offset behind the stored messages of each partition of a folder topic."""
     try:
-        last = read_batch(spark, topic).agg(F.max("offset")).first()[0]
+        stored = read_batch(spark, topic)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        last = None
-    return 0 if last is None else last + 1
+        return spark.createDataFrame([], "partition int, next long")
+    return stored.groupBy("partition").agg((F.max("offset") + 1).alias("next"))
 
 
 def write_batch(df: DataFrame, topic: Topic) -> None:
@@ -106,5 +108,11 @@ def write_batch(df: DataFrame, topic: Topic) -> None:
         (df.select(*cols).write.format("kafka").option("kafka.bootstrap.servers", topic.servers)
          .option("topic", topic.name).save())
         return
-    messages = as_messages(df, topic).withColumn("offset", F.col("offset") + next_offset(df.sparkSession, topic))
-    messages.write.mode("append").partitionBy("partition").parquet(topic.folder)
+    # Offsets follow the order in which the tasks hold the messages. Storing these first keeps that order fixed.
+    spark, staged = df.sparkSession, run_folder(df.sparkSession, "publish")
+    as_messages(df, topic).sortWithinPartitions("partition", "offset") \
+        .withColumn("row", F.monotonically_increasing_id()).write.parquet(staged)
+    rows = numbered(spark.read.parquet(staged).withColumn("task", F.shiftright("row", 33)), "partition", "task", "row", "place")
+    messages = rows.join(F.broadcast(next_offsets(spark, topic)), "partition", "left").withColumn(
+        "offset", F.col("place") + F.coalesce("next", F.lit(0)))
+    messages.select(*MESSAGE_COLUMNS).write.mode("append").partitionBy("partition").parquet(topic.folder)

@@ -26,12 +26,11 @@ from tickertape.operators.messages import (decode_quotes, decode_rules, distinct
 from tickertape.session import ensure_utc, run_folder
 from tickertape.sources.archive_store import ParquetArchive
 from tickertape.sources import tables
+from tickertape.sources.snapshots import FileRanges, SeenPositions, Snapshots
 from tickertape.sources.topics import Topic, read_stream
 
 QUOTE_DELAY = "1 day"
 RULE_DELAY = "1 second"
-# Broker time after which no message is delivered again.
-REDELIVERY_SPAN = "7 days"
 ALERT_SUBJECT = "Stock price alert"
 
 # State partitions one ticker's quotes are spread over in the alert join; its rules, which are
@@ -107,45 +106,60 @@ def latest_from_log(log: DataFrame, keys: list[str]) -> DataFrame:
     return log.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn", "batch_id")
 
 
-def archive_writer(archive, rejects: str, existing: DataFrame | None,
+def archive_writer(archive, rejects: str, existing: FileRanges | None,
                    run: int | None = None) -> Callable[[DataFrame, int], None]:
     """``foreachBatch`` function of the archiver.
 
     ``archive`` is a :mod:`tickertape.sources.archive_store` target (a folder path means
-    Parquet). A batch's distinct messages that are not stored yet (in ``existing``, in the
-    target, or among the rejects) are projected; accepted rows are appended to the target and
-    rejected ones, with the reason and raw text, go to ``rejects`` in the batch's own folder.
-    Lookups of stored rows are limited to the batch's offset range. ``run``, if given, is stored
-    with each accepted row.
+    Parquet). A batch's distinct messages that no earlier batch held and that are not in
+    ``existing`` are projected; accepted rows are appended to the target and rejected ones, with
+    the reason and raw text, go to ``rejects`` in the batch's own folder. The positions of all go
+    to an index beside the rejects, so no batch reads what earlier ones stored. ``run``, if given,
+    is stored with each accepted row.
     """
     target = ParquetArchive(archive) if isinstance(archive, str) else archive
     quarantine = ParquetArchive(rejects)
+    seen = SeenPositions(f"{rejects}/_positions")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        todo = judged_messages(seen.unseen(batch, batch_id))
         lo, hi = batch.agg(F.min("offset"), F.max("offset")).first()
         if lo is None:
             return
-        todo = judged_messages(batch)
-        done = []
-        if existing is not None:
-            done.append(existing.where(F.col("src_offset").between(lo, hi)).select("src_partition", "src_offset"))
-        for store in (target, quarantine):
-            stored = store.stored_positions(spark, lo, hi, batch_id)
+        for store in (existing, target):
+            stored = store and store.stored_positions(spark, lo, hi)
             if stored is not None:
-                done.append(stored)
-        for d in done:
-            todo = todo.join(d, ["src_partition", "src_offset"], "left_anti")
+                todo = todo.join(stored, ["src_partition", "src_offset"], "left_anti")
         todo = todo.persist()
         accepted = todo.where(F.col("status") == "ok").drop("status", "msg_timestamp", "value_text")
         if run is not None:
             accepted = accepted.withColumn("run", F.lit(run))
         target.append(accepted, batch_id)
         quarantine.append(rejects_of(todo), batch_id)
+        seen.record(batch, batch_id)
         todo.unpersist()
     return write
 
 
+def current_threshold_writer(view: Snapshots) -> Callable[[DataFrame, int], None]:
+    """``foreachBatch`` function that brings each ticker's current threshold up to date.
+
+    ``view`` gets a version per batch. A message counts when it is first delivered, however late; copies are told by
+    an index of the positions taken, which holds one run of offsets for each partition of the topic.
+    """
+    seen = SeenPositions(f"{view.folder}/_positions")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rules = distinct_rules(seen.unseen(batch, batch_id), fields=["name", "priceConfig", "timestampConfig"])
+        known = view.read(batch.sparkSession, batch_id).unionByName(alerts.current_threshold(rules))
+        best = F.max(F.struct("timestampConfig", "priceConfig")).alias("m")
+        view.write(known.groupBy("name").agg(best, F.sum("rules").alias("rules"))
+                   .select("name", "m.priceConfig", "m.timestampConfig", "rules"), batch_id)
+        seen.record(batch, batch_id)
+    return write
+
+
 # --------------------------------------------------------------------------------------
 # Running jobs over the stored topics of a table folder.
 
@@ -289,19 +303,13 @@ def latest_quote_per_symbol(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def streaming_current_threshold(spark: SparkSession, folder: str) -> DataFrame:
-    """Each ticker's current threshold, updated as rules arrive; a redelivered rule counts once.
-
-    State remembers the messages of the last ``REDELIVERY_SPAN`` of broker time. A copy that comes
-    later is dropped as late."""
+    """Each ticker's current threshold, updated as rules arrive; a redelivered rule counts once."""
     ensure_utc(spark)
     run = run_folder(spark, "streaming_current_threshold")
+    view = Snapshots(f"{run}/thresholds", "name string, priceConfig double, timestampConfig timestamp, rules long")
     raw = read_stream(spark, _rules_topic(spark, folder), starting="earliest")
-    rules = decode_rules(raw, keep=["timestamp"], fields=["name", "priceConfig", "timestampConfig"]).withWatermark(
-        "timestamp", REDELIVERY_SPAN).dropDuplicates(["src_partition", "src_offset", "timestamp"])
-    out = alerts.current_threshold(rules)
-    _run(out.writeStream.outputMode("update").foreachBatch(upsert_log_writer(f"{run}/log")), f"{run}/checkpoint")
-    log = _read_or_empty(spark, f"{run}/log", out.withColumn("batch_id", F.lit(0).cast("long")))
-    return latest_from_log(log, ["name"])
+    _run(raw.writeStream.foreachBatch(current_threshold_writer(view)), f"{run}/checkpoint")
+    return view.read(spark)
 
 
 def streaming_match_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -335,9 +343,7 @@ def quote_archive_ingest(spark: SparkSession, folder: str, max_files_per_trigger
     run = run_folder(spark, "quote_archive_ingest")
     raw = read_stream(spark, _quotes_topic(spark, folder), starting="earliest",
                       max_per_trigger=max_files_per_trigger)
-    existing = tables.stock_archive(spark, folder).where(
-        F.col("src_partition").isNotNull() & F.col("src_offset").isNotNull())
-    writer = archive_writer(f"{run}/archive", f"{run}/rejects", existing)
+    writer = archive_writer(f"{run}/archive", f"{run}/rejects", FileRanges(tables.stock_archive(spark, folder)))
     _run(raw.writeStream.foreachBatch(writer), f"{run}/checkpoint")
     like = spark.createDataFrame([], "src_partition int, src_offset long, date date, open decimal(10,6), "
                                      "high decimal(10,6), low decimal(10,6), close decimal(10,6), "

@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tickertape.operators.messages import decode_quotes, ingest_audit
 from tickertape.session import ensure_utc
 from tickertape.sources import tables
+from tickertape.sources.snapshots import FileRanges
 from tickertape.sources.topics import Topic, read_stream
 from tickertape.streaming import jobs
 
@@ -53,8 +54,7 @@ def start_archiver(spark: SparkSession, quotes: Topic, archive, rejects: str, ch
     raw = read_stream(spark, quotes, starting="earliest", max_per_trigger=max_per_trigger)
     existing = None
     if existing_archive_folder:
-        existing = tables.stock_archive(spark, existing_archive_folder).where(
-            "src_partition is not null and src_offset is not null")
+        existing = FileRanges(tables.stock_archive(spark, existing_archive_folder))
     return _start(raw, sink=None, checkpoint=checkpoint, trigger=trigger,
                   foreach_batch=jobs.archive_writer(archive, rejects, existing))
 
