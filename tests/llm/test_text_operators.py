@@ -1,6 +1,7 @@
 """The text operators against plain Python on small rows. All texts are made up for the tests."""
 
 import hashlib
+import math
 import os
 import random
 from collections import Counter, defaultdict
@@ -254,3 +255,39 @@ def test_page_text_leaves_out_furniture(spark):
     expected = "On & off\nThe first paragraph of this story, with bold words and an end.\nA second one."
     assert [found[i].text for i in (1, 2, 3, 4, 5)] == [expected, expected, "", "", expected]
     assert found[1].n_chars == len(expected)
+
+
+def test_scores_match_plain_python(spark):
+    # Made-up prose of a few words, so that each has a symbol of its own and contexts repeat.
+    rng = random.Random(8)
+    texts = [" ".join(rng.choices(["a", "b", "c", "dd"], (4, 3, 2, 1), k=rng.randint(0, 60))) for _ in range(300)] + [None, "new a b"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = by_id(suffix_tree_scores.text_scores(docs, F.col("doc_id") % 3 == 1))
+    words = [(text or "").split() + [" "] for text in texts]
+    learned = [w for i, w in enumerate(words) if i % 3 != 1]
+    counts = Counter(word for w in learned for word in w)
+    total, prior = sum(counts.values()), suffix_tree_scores.PRIOR
+    levels = [defaultdict(Counter) for _ in range(4)]
+    before = lambda w, at, n: tuple(([" "] * 3 + w)[at + 3 - n:at + 3])
+    for w in learned:
+        for at, word in enumerate(w):
+            for n, level in enumerate(levels):
+                level[before(w, at, n)][word] += 1
+    for n in (3, 2):
+        needed = {context[1:] for context in levels[n + 1]} if n == 2 else set()
+        for context, following in list(levels[n].items()):
+            shorter = levels[n - 1][context[1:]]
+            gain = sum(k * math.log(k / following.total() / (shorter[word] / shorter.total())) for word, k in following.items())
+            if gain <= len(following) and context not in needed:
+                del levels[n][context]
+    for i, w in enumerate(words):
+        base = sum(math.log10((counts[word] + 0.5) / (total + 0.5 * (len(counts) + 1))) for word in w)
+        score = 0.0
+        for at, word in enumerate(w):
+            chance = 1 / 256
+            for n, level in enumerate(levels):
+                if following := level.get(before(w, at, n)):
+                    chance = (following[word] + prior * chance) / (following.total() + prior)
+            score += math.log10(chance)
+        assert abs(found[i].base_score - base) < 1e-6 and found[i].n_known == sum(counts[word] > 0 for word in w)
+        assert "new" in w or abs(found[i].score - score) < 1e-6

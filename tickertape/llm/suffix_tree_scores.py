@@ -4,14 +4,14 @@ A text is a sequence of words and an end. The tree predicts each word's symbol f
 context it holds of the symbols before. The most frequent words have a symbol of their own, other
 words share one with those that end alike, and within a symbol a word's chance follows its count.
 
-A context of the tree makes up at least a share ``min_share`` of all places, and its next symbols diverge
-from those of the next shorter context. So there are at most ``1 / min_share`` contexts of each
-length, however large the corpus is, and the tree can go to every task. Contexts are counted length by length:
-only those whose count in the shorter length is large enough are extended.
+The tree keeps a context if its next symbols diverge from those of the next shorter one, however rare it is, so it grows
+with the corpus. Its contexts of two and three symbols are a table, spread over the tasks by their last two symbols.
+Each place of a text is sent to the task that has the contexts it can end in, and the scores of places are added up by text.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -28,8 +28,8 @@ END_SYMBOL = 0  # also stands before the first word
 SYMBOLS = 256
 OWN_SYMBOLS = 127  # words with a symbol of their own
 DEPTH = 3  # longest context
-MIN_SHARE = 1e-4
-PRIOR = 50.0  # weight of the shorter context's prediction, in observations
+BLOCK_PLACES = 1_000_000  # symbols that are dealt out at once
+PRIOR = 20.0  # weight of the shorter context's prediction, in observations
 COMMON_WORDS = 200_000  # most frequent words, sent to every task; all others are joined
 
 
@@ -44,20 +44,22 @@ class Alphabet:
         return self.words.get(word) or self.endings.get(word[-2:], SYMBOLS - 1)
 
 
-def places(texts: list[bytes], depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """For every symbol of the texts, and their ends, the ``depth`` symbols before it and itself in one number.
+def places(symbols: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """For every symbol of texts that follow one another, the ``DEPTH`` symbols before it and itself in one number.
 
-    Also returns the number of the text each belongs to.
+    ``sizes`` counts the symbols of each text, its end included. Ends stand before the first word.
     """
-    before, end = bytes([END_SYMBOL]) * depth, bytes([END_SYMBOL])
-    joined = np.frombuffer(b"".join(before + text + end for text in texts), np.uint8)
-    sizes = np.array([len(text) + 1 for text in texts], np.int64)
-    owner = np.repeat(np.arange(len(texts)), sizes)
-    at = np.arange(len(owner)) + owner * depth
-    codes = np.zeros(len(owner), np.int64)
-    for back in range(depth + 1):
-        codes = codes << 8 | joined[at + back]
-    return codes, owner
+    inside = np.arange(len(symbols)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    codes = symbols.astype(np.uint32)
+    for back in range(1, DEPTH + 1):
+        codes[back:] |= np.where(inside[back:] >= back, symbols[:-back], END_SYMBOL).astype(np.uint32) << np.uint32(8 * back)
+    return codes
+
+
+def summed(codes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct codes and the sums of their counts."""
+    codes, place = np.unique(codes, return_inverse=True)
+    return codes, np.bincount(place, counts, len(codes)).astype(np.int64)
 
 
 def looked_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
@@ -82,44 +84,39 @@ class Level:
         return Level(self.pairs[pairs], self.counts[pairs])
 
 
-class SuffixTree:
-    """Levels of contexts, the empty one first; every context's shorter suffixes are in the tree too."""
-
-    def __init__(self, levels: list[Level], prior: float = PRIOR):
-        """Keeps of each level the contexts that diverge from the next shorter ones.
-
-        The test compares the gain in log likelihood, which is the count times the Kullback-Leibler
-        divergence, with the number of next symbols, that is, of added parameters.
-        """
-        self.levels, self.prior = list(levels), prior
-        needed = np.zeros(0, np.int64)
-        for depth in range(len(levels) - 1, 0, -1):
-            level, shorter, mask = levels[depth], levels[depth - 1], (1 << 8 * depth) - 1
-            suffix = level.pairs & mask
-            expected = looked_up(shorter.pairs, shorter.counts, suffix) / looked_up(shorter.contexts, shorter.totals, suffix >> 8)
-            observed = level.counts / np.repeat(level.totals, level.sizes)
-            gain = level.counts * np.log(observed / expected)
-            gain = np.add.reduceat(gain, level.first) if len(level.first) else gain
-            self.levels[depth] = level.only((gain > level.sizes) | np.isin(level.contexts, needed))
-            needed = np.unique(self.levels[depth].contexts & mask >> 8)
-
-    def scores(self, texts: list[bytes]) -> np.ndarray:
-        """log10 probability of each sequence of symbols and its end.
-
-        The prediction of a context is its counts smoothed with the prediction of the next shorter one,
-        down to equal chances for all symbols; the longest context found gives the result.
-        """
-        if not texts:
-            return np.zeros(0)
-        codes, owner = places(texts, len(self.levels) - 1)
-        chance, live = np.full(len(codes), 1 / SYMBOLS), np.arange(len(codes))
-        for depth, level in enumerate(self.levels):
-            pairs = codes[live] & (1 << 8 * (depth + 1)) - 1
-            totals = looked_up(level.contexts, level.totals, pairs >> 8)
-            found = totals > 0
-            live, pairs, totals = live[found], pairs[found], totals[found]
-            chance[live] = (looked_up(level.pairs, level.counts, pairs) + self.prior * chance[live]) / (totals + self.prior)
-        return np.bincount(owner, np.log10(chance), len(texts))
+def diverging(levels: list[Level]) -> list[Level]:
+    """Keeps the contexts of two and more symbols that diverge from the next shorter ones, and what they end in.
+
+    The test compares the gain in log likelihood, which is the count times the Kullback-Leibler divergence, with the
+    number of next symbols, that is, of added parameters.
+    """
+    levels, needed = list(levels), np.zeros(0, np.int64)
+    for depth in range(len(levels) - 1, 1, -1):
+        level, shorter, mask = levels[depth], levels[depth - 1], (1 << 8 * depth) - 1
+        suffix = level.pairs & mask
+        expected = looked_up(shorter.pairs, shorter.counts, suffix) / looked_up(shorter.contexts, shorter.totals, suffix >> 8)
+        gain = level.counts * np.log(level.counts / np.repeat(level.totals, level.sizes) / expected)
+        gain = np.add.reduceat(gain, level.first) if len(level.first) else gain
+        levels[depth] = level.only((gain > level.sizes) | np.isin(level.contexts, needed))
+        needed = np.unique(levels[depth].contexts & mask >> 8)
+    return levels
+
+
+def log_chances(levels: list[Level], codes: np.ndarray, prior: float = PRIOR) -> np.ndarray:
+    """log10 of each place's chance.
+
+    The prediction of a context is its counts smoothed with the prediction of the next shorter one, down to equal
+    chances for all symbols; the longest context found gives the result.
+    """
+    codes = codes.astype(np.int64)
+    chance, live = np.full(len(codes), 1 / SYMBOLS), np.arange(len(codes))
+    for depth, level in enumerate(levels):
+        pairs = codes[live] & (1 << 8 * (depth + 1)) - 1
+        totals = looked_up(level.contexts, level.totals, pairs >> 8)
+        found = totals > 0
+        live, pairs, totals = live[found], pairs[found], totals[found]
+        chance[live] = (looked_up(level.pairs, level.counts, pairs) + prior * chance[live]) / (totals + prior)
+    return np.log10(chance)
 
 
 def word_counts(docs: DataFrame, trains: Column, text: str = "text") -> DataFrame:
@@ -157,28 +154,185 @@ def learned_alphabet(words: DataFrame) -> Alphabet:
                     {bytes(row.ending): i for i, row in enumerate(others, OWN_SYMBOLS + 1)})
 
 
-def learned_tree(docs: DataFrame, alphabet: Alphabet, text: str = "text", min_share: float = MIN_SHARE) -> SuffixTree:
-    """The suffix tree of all ``docs``."""
+BLOCKS = "block long, ids array<{id}>, held_out array<boolean>, keys array<long>, symbols binary, sizes binary"
+
+
+def spelled(docs: DataFrame, held_out: Column, alphabet: Alphabet, doc_id: str, text: str) -> DataFrame:
+    """The texts as symbols, some million of them in a row."""
     def spell(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [bytes(map(alphabet.symbol, t.lower().split())) for t in utf8(batch.column(0))]
-            yield pa.RecordBatch.from_arrays([pa.array(texts, pa.binary())], ["symbols"])
-
-    spelled = stored(docs.select(text).mapInArrow(spell, "symbols binary"), "symbols")
-    levels, contexts = [], np.zeros(1, np.int64)
-    for depth in range(DEPTH + 1):
-        def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                codes, _ = places(utf8(batch.column(0)), depth)
-                codes = codes[looked_up(contexts, np.ones(len(contexts), np.int8), codes >> 8) > 0]
-                pairs, counts = np.unique(codes, return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(counts)], ["pair", "n"])
-
-        found = spelled.mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
-        levels.append(Level(found["pair"].to_numpy(), found["n"].to_numpy()))
-        level = levels[-1]
-        contexts = level.pairs[level.counts >= min_share * levels[0].counts.sum()]
-    return SuffixTree(levels)
+            first, texts, keys, held = 0, [], [], 0
+            for row, document in enumerate(utf8(batch.column(1)), 1):
+                texts.append(bytes(map(alphabet.symbol, document.lower().split())) + bytes([END_SYMBOL]))
+                keys.append(text_key(document))
+                held += len(texts[-1])
+                if held >= BLOCK_PLACES or row == len(batch):
+                    ids, chosen = (batch.column(i).slice(first, len(texts)) for i in (0, 2))
+                    one = pa.array([0, len(texts)], pa.int32())
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([uuid.uuid4().int >> 65]), pa.ListArray.from_arrays(one, ids), pa.ListArray.from_arrays(one, chosen),
+                         pa.ListArray.from_arrays(one, pa.array(keys, pa.int64())), pa.array([b"".join(texts)]),
+                         pa.array([np.array(list(map(len, texts)), np.int32).tobytes()])],
+                        ["block", "ids", "held_out", "keys", "symbols", "sizes"])
+                    first, texts, keys, held = row, [], [], 0
+
+    columns = docs.select(doc_id, text, held_out.alias("held_out"))
+    return stored(columns.mapInArrow(spell, BLOCKS.format(id=docs.schema[doc_id].dataType.simpleString())), "symbols")
+
+
+def of_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """``block``, the places of all its symbols, the number of the text each belongs to, and which texts are held out."""
+    for batch in batches:
+        for row in range(len(batch)):
+            block, held_out, symbols, sizes = (batch.column(name)[row].as_py() for name in ("block", "held_out", "symbols", "sizes"))
+            sizes = np.frombuffer(sizes, np.int32)
+            yield block, places(np.frombuffer(symbols, np.uint8), sizes), np.repeat(np.arange(len(sizes)), sizes), np.array(held_out, bool)
+
+
+def dealt(codes: np.ndarray, numbers: np.ndarray, tasks: np.ndarray, block: int) -> pa.RecordBatch:
+    """A row for each task, with the codes that fall to it."""
+    order = np.argsort(tasks, kind="stable")
+    found, first = np.unique(tasks[order], return_index=True)
+    cut = lambda values: [part.tobytes() for part in np.split(values[order], first[1:])] if len(found) else []
+    return pa.RecordBatch.from_arrays(
+        [pa.array(found, pa.int32()), pa.array([0] * len(found), pa.int32()), pa.array([block] * len(found), pa.int64()),
+         pa.array(cut(codes), pa.binary()), pa.array(cut(numbers), pa.binary())], ["task", "depth", "block", "codes", "numbers"])
+
+
+DEALT = "task int, depth int, block long, codes binary, numbers binary"
+
+
+def place_counts(blocks: DataFrame) -> DataFrame:
+    """``pair, n, codes, counts``: all places of the texts to learn from, by the last two symbols before them."""
+    tasks = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, codes, owner, held_out in of_blocks(batches):
+            codes, counts = np.unique(codes[~held_out[owner]], return_counts=True)
+            yield dealt(codes, counts, (codes >> 8 & 0xFFFF).astype(np.int64) * 40503 % tasks, block)
+
+    def merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codes, counts, waiting, held = np.zeros(0, np.uint32), np.zeros(0, np.int64), [], 0
+        for batch in batches:
+            for more, numbers in zip(batch.column("codes").to_pylist(), batch.column("numbers").to_pylist()):
+                waiting.append((np.frombuffer(more, np.uint32), np.frombuffer(numbers, np.int64)))
+                held += len(waiting[-1][0])
+                if held > max(1_000_000, len(codes)):
+                    codes, counts = summed(*map(np.concatenate, zip((codes, counts), *waiting)))
+                    waiting, held = [], 0
+        codes, counts = summed(*map(np.concatenate, zip((codes, counts), *waiting)))
+        pair = codes >> 8 & 0xFFFF
+        order = np.argsort(pair, kind="stable")
+        pairs, first = np.unique(pair[order], return_index=True)
+        cut = lambda values: np.split(values[order], first[1:]) if len(pairs) else []
+        sums = [int(part.sum()) for part in cut(counts)]
+        for at in range(0, len(pairs), 500):
+            chosen = slice(at, at + 500)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(pairs[chosen], pa.int32()), pa.array(sums[chosen], pa.int64()), pa.array([c.tobytes() for c in cut(codes)[chosen]], pa.binary()),
+                 pa.array([c.tobytes() for c in cut(counts)[chosen]], pa.binary())], ["pair", "n", "codes", "counts"])
+
+    return stored(blocks.mapInArrow(count, DEALT).repartitionById(tasks, "task")
+                  .mapInArrow(merge, "pair int, n long, codes binary, counts binary"), "places")
+
+
+def of_counts(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    return (np.frombuffer(b"".join(batch.column("codes").to_pylist()), np.uint32).astype(np.int64),
+            np.frombuffer(b"".join(batch.column("counts").to_pylist()), np.int64))
+
+
+def short_levels(counts: DataFrame) -> list[Level]:
+    """The levels of no symbol and of one symbol, which every task gets: at most 256 contexts."""
+    def shorten(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            codes, numbers = of_counts(batch)
+            codes, numbers = summed(codes & 0xFFFF, numbers)
+            yield pa.RecordBatch.from_arrays([pa.array(codes), pa.array(numbers)], ["code", "n"])
+
+    one = counts.mapInArrow(shorten, "code long, n long").groupBy("code").agg(F.sum("n").alias("n")).toArrow()
+    codes, numbers = one["code"].to_numpy(), one["n"].to_numpy()
+    return [Level(*summed(codes & 0xFF, numbers)), Level(codes, numbers)]
+
+
+def learned_tree(counts: DataFrame, short: list[Level]) -> DataFrame:
+    """``pair, depth, codes, counts``: the contexts of two and three symbols that the tree keeps, with their next symbols.
+
+    Contexts that end in the same two symbols are judged together.
+    """
+    def judge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            codes, numbers = of_counts(batch)
+            levels = diverging([*short, Level(*summed(codes & 0xFFFFFF, numbers)), Level(codes, numbers)])
+            for depth in (2, 3):
+                pair = levels[depth].pairs >> 8 & 0xFFFF
+                order = np.argsort(pair, kind="stable")
+                pairs, first = np.unique(pair[order], return_index=True)
+                cut = lambda values: [part.tobytes() for part in np.split(values[order], first[1:])] if len(pairs) else []
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(pairs, pa.int32()), pa.array([depth] * len(pairs), pa.int32()), pa.array(cut(levels[depth].pairs), pa.binary()),
+                     pa.array(cut(levels[depth].counts), pa.binary())], ["pair", "depth", "codes", "counts"])
+
+    return stored(counts.mapInArrow(judge, "pair int, depth int, codes binary, counts binary"), "suffix-tree")
+
+
+def tree_scores(blocks: DataFrame, counts: DataFrame) -> DataFrame:
+    """``doc_id, held_out, text_key, score`` of every text: the log10 probability of its symbols.
+
+    Places meet the contexts that end in the same two symbols. All places are laid end to end in the order of these pairs
+    and cut into equal parts, one for each task. So a frequent pair goes to several tasks, and its contexts to each of them.
+    """
+    short = short_levels(counts)
+    tree, tasks = learned_tree(counts, short), int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    weight = np.ones(SYMBOLS ** 2)
+    for pair, n in counts.select("pair", "n").collect():
+        weight[pair] += n
+    ends = np.cumsum(weight) / weight.sum() * tasks
+    starts = ends - weight / weight.sum() * tasks
+
+    def deal_places(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, codes, owner, _ in of_blocks(batches):
+            pair, spread = codes >> 8 & 0xFFFF, np.arange(len(codes)) * 0.6180339887498949 % 1
+            task = np.floor(starts[pair] + spread * (ends - starts)[pair]).clip(0, tasks - 1).astype(np.int32)
+            yield dealt(codes, owner.astype(np.int32), task, block)
+
+    def deal_tree(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            pairs = batch.column("pair").to_numpy()
+            first, last = (np.floor(at[pairs]).clip(0, tasks - 1).astype(np.int64) for at in (starts, ends))
+            row = np.repeat(np.arange(len(pairs)), last - first + 1)
+            task = first[row] + np.arange(len(row)) - np.searchsorted(row, row)
+            rows = batch.take(pa.array(row))
+            yield pa.RecordBatch.from_arrays([pa.array(task, pa.int32()), rows.column("depth"), pa.array([0] * len(row), pa.int64()),
+                                              rows.column("codes"), rows.column("counts")], ["task", "depth", "block", "codes", "numbers"])
+
+    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts, levels = {2: [], 3: []}, None
+        for batch in batches:
+            found = []
+            for depth, block, codes, numbers in zip(*(batch.column(name).to_pylist() for name in ("depth", "block", "codes", "numbers"))):
+                if depth:  # the task's part of the tree comes first
+                    parts[depth].append((codes, numbers))
+                    continue
+                if levels is None:
+                    joined = lambda depth, i: np.frombuffer(b"".join(part[i] for part in parts[depth]), np.int64)
+                    levels = [*short, *(Level(joined(depth, 0), joined(depth, 1)) for depth in (2, 3))]
+                    parts.clear()
+                found.append((block, np.bincount(np.frombuffer(numbers, np.int32), log_chances(levels, np.frombuffer(codes, np.uint32))).tobytes()))
+            yield pa.RecordBatch.from_arrays([pa.array([b for b, _ in found], pa.int64()), pa.array([s for _, s in found], pa.binary())], ["block", "sums"])
+
+    def add(block: pa.Table, parts: pa.Table) -> pa.Table:
+        ids, held_out, keys = (block[name].combine_chunks().flatten() for name in ("ids", "held_out", "keys"))
+        total = np.zeros(len(ids))
+        for sums in parts["sums"].to_pylist():
+            total[:len(sums) // 8] += np.frombuffer(sums)
+        return pa.Table.from_arrays([ids, held_out, keys, pa.array(total)], ["doc_id", "held_out", "text_key", "score"])
+
+    sums = blocks.select("block", "symbols", "sizes", "held_out").mapInArrow(deal_places, DEALT) \
+        .unionByName(tree.mapInArrow(deal_tree, DEALT)).repartitionById(tasks, "task") \
+        .sortWithinPartitions(F.desc("depth")).mapInArrow(score, "block long, sums binary")
+    ids = blocks.schema["ids"].dataType.elementType.simpleString()
+    return blocks.select("block", "ids", "held_out", "keys").groupBy("block").cogroup(sums.groupBy("block")).applyInArrow(
+        add, f"doc_id {ids}, held_out boolean, text_key long, score double")
 
 
 def text_scores(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -192,7 +346,8 @@ def text_scores(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", text:
     held_out = F.coalesce(held_out, F.lit(False))
     words = stored(word_counts(docs, ~held_out, text), "words")
     alphabet = learned_alphabet(words)
-    tree = learned_tree(docs.where(~held_out), alphabet, text)
+    blocks = spelled(docs, held_out, alphabet, doc_id, text)
+    deep = tree_scores(blocks, place_counts(blocks))
 
     def with_symbol(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -212,7 +367,7 @@ def text_scores(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", text:
     base = np.log10((n + 0.5) / all_mass)
     within = np.where(symbol <= OWN_SYMBOLS, 0, np.log10((n + 0.5) / np.array(mass)[symbol]))
     known = docs.sparkSession.sparkContext.broadcast(dict(zip(
-        common["word"].cast(pa.binary()).to_pylist(), zip((n > 0).tolist(), base.tolist(), within.tolist(), symbol.tolist()))))
+        common["word"].cast(pa.binary()).to_pylist(), zip((n > 0).tolist(), base.tolist(), within.tolist()))))
     # The end of a text, also where no text is learned from.
     end_n = next((row.n for row in totals if row.symbol == END_SYMBOL), 0)
     end = int(end_n > 0), float(np.log10((end_n + 0.5) / all_mass))
@@ -220,24 +375,20 @@ def text_scores(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", text:
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = known.value
         for batch in batches:
-            heads, rest, spelled = [], [], []
+            rows = []
             for row, document in enumerate(utf8(batch.column(1))):
-                words, key, symbols = document.lower().split(), text_key(document), {}
+                words, key = document.lower().split(), text_key(document)
                 (n_known, base_score), member_score = end, 0.0
                 for word, n in Counter(words).items():
                     if found := table.get(word):
                         n_known += n * found[0]
                         base_score += n * found[1]
                         member_score += n * found[2]
-                        symbols[word] = found[3]
                     else:
-                        rest.append((row, key, word, n, None, None, None, None))
-                        symbols[word] = alphabet.symbol(word)
-                spelled.append(bytes(map(symbols.__getitem__, words)))
+                        rows.append((row, key, word, n, None, None, None, None))
                 # A head's key holds a space, so it meets no word, and heads spread over the tasks.
-                heads.append((row, key, b"%d " % key, 0, len(words) + 1, n_known, base_score, member_score))
-            rows = [(*head[:-1], head[-1] + float(s)) for head, s in zip(heads, tree.scores(spelled))]
-            yield as_batch(batch, rows + rest)
+                rows.append((row, key, b"%d " % key, 0, len(words) + 1, n_known, base_score, member_score))
+            yield as_batch(batch, rows)
 
     def as_batch(batch: pa.RecordBatch, rows: list[tuple]) -> pa.RecordBatch:
         row, key, word, times, n_tokens, n_known, base_score, score = zip(*rows) if rows else [()] * 8
@@ -255,7 +406,7 @@ def text_scores(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", text:
     copies = F.count("n_tokens")  # one head for each repeated row
     per_copy = lambda head, rest: (F.sum(head) + F.coalesce(F.sum(rest), F.lit(0))) / copies
     symbol_mass = F.element_at(F.array(*map(F.lit, mass)), F.col("symbol") + 1)
-    return parts.join(table, "word", "left").groupBy("doc_id", "text_key", "held_out").agg(
+    return parts.join(table, "word", "left").unionByName(deep, allowMissingColumns=True).groupBy("doc_id", "text_key", "held_out").agg(
         copies.cast("int").alias("copies"), F.max("n_tokens").alias("n_tokens"),
         per_copy("n_known", F.when(F.col("n") > 0, F.col("times"))).cast("long").alias("n_known"),
         per_copy("base_score", F.col("times") * F.log10((F.col("n") + 0.5) / F.lit(all_mass))).alias("base_score"),
