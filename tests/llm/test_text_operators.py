@@ -175,6 +175,20 @@ def test_packed_rows_give_back_every_text(docs, scratch):
     assert all(sum(lengths[i] for i in row) <= 50 for row in packed) and len(packed) <= 11 / 9 * sum(lengths) / 50 + 4
 
 
+def test_packed_rows_are_stored_once(spark, docs, scratch):
+    rows = packing.packed(docs, os.path.join(os.environ["TOKENIZER_DIR"], packing.RANKS), f"file://{scratch}")
+    assert {r.pack_id for r in rows.collect()} == {r.pack_id for r in rows.collect()}
+    assert len(os.listdir(scratch)) == 3 * len({r.pack_id for r in rows.collect()})
+
+
+def test_pipeline_takes_odd_rows(spark, docs, scratch):
+    docs.unionByName(docs).unionByName(docs.withColumn("doc_id", F.lit(None).cast("long"))).write.parquet(f"{scratch}/documents.parquet")
+    spark.createDataFrame([(1, None), (2, "too short")], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    packed = corpus_pipeline.run(spark, scratch).collect()
+    kept = {key for row in packed for key in row.doc_ids}
+    assert kept and kept <= {None, *(i for i, r in by_id(quality_rules.judge(docs)).items() if r.kept)}
+
+
 def test_packed_rows_follow_the_written_order(spark, scratch, monkeypatch):
     monkeypatch.setattr(packing, "HELD_TOKENS", 20_000)
     # Later files are larger, so reading deals them out first.
@@ -203,6 +217,15 @@ def test_mix_reaches_the_targets(spark):
     assert abs(sum(target.values()) - sum(r["size"] for r in plan)) < 1e-3 and target["tiny"] == 27
     mixed = source_mix.mixed(docs, weights=(1.0, 2.0, 5.0)).collect()
     assert Counter(r.doc_id for r in mixed) == Counter({r.doc_id: r.repeats for r in plan if r.repeats})
+    # Made-up texts that share an id or have none: each is used as planned, and a null text never.
+    rows = [(i % 3 or None, "w " * (5 + i % 11) + str(i % 40), "ab"[i % 2]) for i in range(200)] + [(None, None, "a")] * 3
+    clashing = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    used, planned = Counter(), Counter()
+    for row in source_mix.mixed(clashing).collect():
+        used[row.source] += len(row.text.split())
+    for row in source_mix.training_plan(clashing).collect():
+        planned[row.source] += row.taken
+    assert used == planned and len({tuple(r) for r in source_mix.mixed(clashing).collect()}) > 60
     assert source_mix.training_plan(docs.where("false")).count() == 0 and source_mix.mixed(docs.where("text IS NULL")).count() == 0
 
 
@@ -250,10 +273,17 @@ def test_page_text_leaves_out_furniture(spark):
     pages = [(1, page.format(f"<article>{article}</article>")), (2, page.format(f"<div id=content>{article}</div>")), (3, None), (4, ""),
              (5, page.format(f"<article>{article}</article>{long_thread}")),
              *((i, page.format(f"<article>{article}</article>")) for i in range(6, 16))]
-    found = by_id(page_text.main_text(spark.createDataFrame([(i, "u", h) for i, h in pages], "page_id long, url string, html string")),
-                  "page_id")
+    layouts = ["layout-with-sidebar", "two-col-sidebar", "l-sidebar-right", "ad-free", "site-banner-large", "content-search", "comments-open"]
+    for i, name in enumerate(layouts, 20):
+        pages += [(i, page.format(f'<div class="{name}"><article>{article}</article>{comments}</div>')),
+                  (i + 20, page.format(f'<form class="{name}"><div>{article}</div>{comments}</form>'))]
+    texts = spark.createDataFrame([(i, "u", h) for i, h in pages + pages[:1]], "page_id long, url string, html string")
+    found = page_text.main_text(texts)
+    assert found.count() == len(pages) + 1 and page_text.main_text(texts.where("false")).count() == 0
+    found = by_id(found, "page_id")
     expected = "On & off\nThe first paragraph of this story, with bold words and an end.\nA second one."
     assert [found[i].text for i in (1, 2, 3, 4, 5)] == [expected, expected, "", "", expected]
+    assert {found[i].text for i in range(20, 27)} == {found[i].text for i in range(40, 47)} == {expected}
     assert found[1].n_chars == len(expected)
 
 

@@ -46,7 +46,6 @@ def test_automaton_encodes_and_decodes_like_the_tokenizer(docs, rows):
     for text in texts:
         ids = memoryview(vocabulary.encode(text.encode())).cast("i").tolist()
         assert ids == tokenizer.encode(text, add_special_tokens=False).ids, text
-        assert vocabulary.decode(ids) == tokenizer.decode(ids, skip_special_tokens=False)
     found = merge_automaton.decoded(merge_automaton.encoded(docs, path), path).collect()
     expected = [tokenizer.encode(row[1] or "", add_special_tokens=False).ids for row in rows]
     assert Counter((r.doc_id, tuple(r.ids), r.text) for r in found) == Counter(

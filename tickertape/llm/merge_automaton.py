@@ -120,7 +120,7 @@ class MergeAutomaton:
 
 
 class Vocabulary:
-    """Encodes and decodes texts by a vocabulary file whose last symbols carry a word-end mark."""
+    """Encodes texts by a vocabulary file whose last symbols carry a word-end mark."""
 
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as file:
@@ -135,7 +135,6 @@ class Vocabulary:
         self.special = {token["content"]: token["id"] for token in spec["added_tokens"]}
         longest_first = sorted(self.special, key=len, reverse=True)
         self.specials = regex.compile(f"({'|'.join(map(regex.escape, longest_first))})") if longest_first else None
-        self.labels = {token: label for label, token in (model["vocab"] | self.special).items()}
         self.pieces: dict[str, bytes] = {}
         self.words: dict[bytes, bytes] = {}
 
@@ -171,9 +170,13 @@ class Vocabulary:
                 del known[word]
         return tokens
 
-    def decode(self, tokens: Iterable[int]) -> str:
-        """The labels of the arcs that the tokens name, parted by spaces."""
-        return " ".join(map(self.labels.__getitem__, tokens))
+
+@lru_cache(maxsize=1)
+def token_labels(path: str) -> dict[int, str]:
+    """The label of each token's arc, by a vocabulary file; special tokens stand for themselves."""
+    with open(path, encoding="utf-8") as file:
+        spec = json.load(file)
+    return {token: label for label, token in spec["model"]["vocab"].items()} | {t["id"]: t["content"] for t in spec["added_tokens"]}
 
 
 @lru_cache(maxsize=1)
@@ -211,9 +214,9 @@ def decoded(tokens: DataFrame, path: str) -> DataFrame:
     Null ``ids`` give an empty text.
     """
     def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = vocabulary(path)
+        labels = token_labels(path)
         for batch in batches:
-            texts = [known.decode(ids.as_py() or ()) for ids in batch.column(1)]
+            texts = [" ".join(map(labels.__getitem__, ids.as_py() or ())) for ids in batch.column(1)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
 
     ids = tokens.schema["doc_id"].dataType.simpleString()

@@ -22,7 +22,7 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickertape.llm.texts import read_texts, utf8
+from tickertape.llm.texts import read_texts, stored, utf8
 from tickertape.session import run_folder
 
 RANKS = "byte_bpe_50k.tiktoken"
@@ -191,8 +191,9 @@ def packed(docs: DataFrame, ranks: str, folder: str, row_tokens: int = ROW_TOKEN
         for at in range(0, len(rows), 1000):
             yield as_rows(rows[at:at + 1000], id_type)
 
-    return docs.select(doc_id, text).mapInArrow(pack, ROWS.format(id=ids_type)) \
-        .withColumn("sequence", F.monotonically_increasing_id())
+    # Stored once: packing again would write the matrices again, under other names.
+    return stored(docs.select(doc_id, text).mapInArrow(pack, ROWS.format(id=ids_type))
+                  .withColumn("sequence", F.monotonically_increasing_id()), "packed-rows")
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:

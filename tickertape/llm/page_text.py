@@ -6,7 +6,8 @@ node to its parent, another its state to what it looks like. Sum-product message
 tree and down again, gives every block's probability of being in the article. Both potentials are
 counted on labelled pages: those that mark their article with an element of its own.
 
-What the markup itself names as furniture is observed, and nothing inside furniture is article text.
+What the markup itself names as furniture is observed, and nothing inside furniture is article text. A name can also
+tell of a page's layout, as in "with-sidebar". So it doesn't count for an element that holds the article's mark or title.
 """
 
 from __future__ import annotations
@@ -64,7 +65,8 @@ valley</li></ul></article><div><a href=/c>Contact</a> <a href=/d>Terms</a></div>
 class Node:
     parent: int
     kind: str
-    observed: bool = False  # the markup names it as furniture
+    observed: bool = False  # the markup says that it is furniture
+    by_name: bool = False  # and does so by a class, id or role only, or by a form, which may wrap a whole page
     landmark: bool = False
     text: str | None = None  # of a block of text
     looks: tuple[str, ...] = field(default=())
@@ -85,6 +87,7 @@ def tree(page: str) -> list[Node]:
     """The nodes of a page in page order, the first being the page itself."""
     nodes = [Node(-1, "page")]
     open_elements = [("", 0)]  # name and node
+    heads: dict[str, int] = {}  # the first article, main element and title
     text: list[str] = []
     links, linked, in_link = [], 0, False
 
@@ -153,10 +156,16 @@ def tree(page: str) -> list[Node]:
         landmark = name in LANDMARKS or "articlebody" in attributes.lower()
         header = name == "header" and not any(n in LANDMARKS for n, _ in open_elements)
         kind = "article" if landmark else KINDS.get(name, "other")
-        nodes.append(Node(parent, kind, marked or name in FURNITURE_TAGS or header, landmark, looks=("is " + kind,)))
+        by_tag = header or name in FURNITURE_TAGS
+        nodes.append(Node(parent, kind, marked or by_tag, not by_tag or name == "form", landmark, looks=("is " + kind,)))
+        if landmark or name == "h1":
+            heads.setdefault(name if name in ("main", "h1") else "article", len(nodes) - 1)
         if not attributes.endswith("/") or name in KINDS:
             open_elements.append((name, len(nodes) - 1))
     end_block()
+    for at in heads.values():
+        while (at := nodes[at].parent) > 0:
+            nodes[at].observed &= not nodes[at].by_name
     return nodes
 
 

@@ -74,7 +74,7 @@ def training_plan(docs: DataFrame, weights: Sequence[float] = WEIGHTS, tilts: Se
                   source: str = "source") -> DataFrame:
     """How often, and from when on, the run uses each document.
 
-    Returns ``doc_id, source, size, source_size, target, repeats, taken, position, begin, tilt``. A
+    Returns ``doc_id, source, size, source_size, target, repeats, taken, position, begin, tilt, text_key``. A
     source is gone through in hashed order, again from the start while its target lasts, and the
     document at which the target ends is used if more than half of it fits. ``begin`` counts the
     source's words before the document; ``position`` is the time of its first use, null if it is
@@ -85,7 +85,7 @@ def training_plan(docs: DataFrame, weights: Sequence[float] = WEIGHTS, tilts: Se
     rows = docs.select(
         F.col(doc_id).alias("doc_id"), F.col(source).cast("string").alias("source"),
         F.coalesce(F.regexp_count(text, F.lit(WORDS)), F.lit(0)).cast("long").alias("size"),
-        hashed.alias("place"), F.shiftrightunsigned(hashed, 56).cast("int").alias("bucket"))
+        F.xxhash64(text).alias("text_key"), hashed.alias("place"), F.shiftrightunsigned(hashed, 56).cast("int").alias("bucket"))
     buckets = rows.groupBy("source", "bucket").agg(F.sum("size").alias("bucket_size"))
     targets = source_targets(buckets.groupBy("source").agg(F.sum("bucket_size").alias("source_size")), weights, tilts,
                              max_repeats)
@@ -105,7 +105,7 @@ def training_plan(docs: DataFrame, weights: Sequence[float] = WEIGHTS, tilts: Se
     return placed.withColumn("repeats", F.when(F.col("size") > 0, repeats).otherwise(0).cast("int")).select(
         "doc_id", "source", "size", "source_size", "target", "repeats", (F.col("repeats") * F.col("size")).alias("taken"),
         F.when(F.col("repeats") > 0, _reached(begin)).alias("position"),
-        begin.alias("begin"), "tilt")
+        begin.alias("begin"), "tilt", "text_key")
 
 
 def planned_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -118,13 +118,16 @@ def planned_documents(spark: SparkSession, folder: str) -> DataFrame:
 def mixed(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str = "source", **options) -> DataFrame:
     """``docs`` as the run reads them: every use of a document is a row, sorted by its position.
 
-    All columns are kept. Rows that repeat an id are all used as often, and from when on, as one of them.
+    All columns are kept. Rows with one id, or none, are told apart by their sources and texts. Of rows that
+    agree in all three, one is used as often as the plan says for all of them.
     """
-    plan = training_plan(docs, doc_id=doc_id, text=text, source=source, **options).where("repeats > 0").dropDuplicates(["doc_id"])
-    uses = plan.select(F.col("doc_id").alias("used_id"), F.explode(F.sequence(F.lit(0), F.col("repeats") - 1)).alias("lap"),
+    plan = training_plan(docs, doc_id=doc_id, text=text, source=source, **options).where("repeats > 0")
+    uses = plan.select(F.struct("doc_id", "source", "text_key").alias("used"), F.explode(F.sequence(F.lit(0), F.col("repeats") - 1)).alias("lap"),
                        "begin", "source_size", "target", "tilt")
     at = _reached(F.col("begin") + F.col("lap") * F.col("source_size"))
-    uses = uses.select(F.struct(at.alias("at"), F.col("used_id").alias("id"), "lap").alias("use"))
-    columns = [F.col("row")[name].alias(name) for name in docs.columns]
-    rows = docs.select(F.struct(*map(F.col, docs.columns)).alias("row"))
-    return rows.join(uses, F.col("row")[doc_id].eqNullSafe(F.col("use.id"))).orderBy("use").select(columns)
+    uses = uses.select("used", F.struct(at.alias("at"), F.col("used.doc_id").alias("id"), "lap").alias("use"))
+    key = F.struct(F.col(doc_id).alias("doc_id"), F.col(source).cast("string").alias("source"), F.xxhash64(text).alias("text_key"))
+    # One row stands for all that agree, so each of their uses is joined once.
+    rows = docs.select(F.struct(*map(F.col, docs.columns)).alias("row"), key.alias("used")) \
+        .withColumn("copy", F.row_number().over(Window.partitionBy("used").orderBy("used"))).where("copy = 1").drop("copy")
+    return rows.join(uses, "used").orderBy("use").select([F.col("row")[name].alias(name) for name in docs.columns])

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import uuid
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -189,14 +189,15 @@ def of_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarr
             yield block, places(np.frombuffer(symbols, np.uint8), sizes), np.repeat(np.arange(len(sizes)), sizes), np.array(held_out, bool)
 
 
-def dealt(codes: np.ndarray, numbers: np.ndarray, tasks: np.ndarray, block: int) -> pa.RecordBatch:
-    """A row for each task, with the codes that fall to it."""
+def dealt(codes: np.ndarray, numbers: np.ndarray, tasks: np.ndarray, block: int,
+          packed: Callable[[np.ndarray], np.ndarray] = lambda numbers: numbers) -> pa.RecordBatch:
+    """A row for each task, with the codes that fall to it and their numbers, ``packed``."""
     order = np.argsort(tasks, kind="stable")
     found, first = np.unique(tasks[order], return_index=True)
-    cut = lambda values: [part.tobytes() for part in np.split(values[order], first[1:])] if len(found) else []
+    cut = lambda values, form: [form(part).tobytes() for part in np.split(values[order], first[1:])] if len(found) else []
     return pa.RecordBatch.from_arrays(
         [pa.array(found, pa.int32()), pa.array([0] * len(found), pa.int32()), pa.array([block] * len(found), pa.int64()),
-         pa.array(cut(codes), pa.binary()), pa.array(cut(numbers), pa.binary())], ["task", "depth", "block", "codes", "numbers"])
+         pa.array(cut(codes, np.asarray), pa.binary()), pa.array(cut(numbers, packed), pa.binary())], ["task", "depth", "block", "codes", "numbers"])
 
 
 DEALT = "task int, depth int, block long, codes binary, numbers binary"
@@ -293,7 +294,8 @@ def tree_scores(blocks: DataFrame, counts: DataFrame) -> DataFrame:
         for block, codes, owner, _ in of_blocks(batches):
             pair, spread = codes >> 8 & 0xFFFF, np.arange(len(codes)) * 0.6180339887498949 % 1
             task = np.floor(starts[pair] + spread * (ends - starts)[pair]).clip(0, tasks - 1).astype(np.int32)
-            yield dealt(codes, owner.astype(np.int32), task, block)
+            # A task gets a text's places one after another, so their number for each text says which text they belong to.
+            yield dealt(codes, owner, task, block, lambda texts: np.bincount(texts).astype(np.int32))
 
     def deal_tree(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -317,7 +319,9 @@ def tree_scores(blocks: DataFrame, counts: DataFrame) -> DataFrame:
                     joined = lambda depth, i: np.frombuffer(b"".join(part[i] for part in parts[depth]), np.int64)
                     levels = [*short, *(Level(joined(depth, 0), joined(depth, 1)) for depth in (2, 3))]
                     parts.clear()
-                found.append((block, np.bincount(np.frombuffer(numbers, np.int32), log_chances(levels, np.frombuffer(codes, np.uint32))).tobytes()))
+                sizes = np.frombuffer(numbers, np.int32)
+                owner = np.repeat(np.arange(len(sizes)), sizes)
+                found.append((block, np.bincount(owner, log_chances(levels, np.frombuffer(codes, np.uint32))).tobytes()))
             yield pa.RecordBatch.from_arrays([pa.array([b for b, _ in found], pa.int64()), pa.array([s for _, s in found], pa.binary())], ["block", "sums"])
 
     def add(block: pa.Table, parts: pa.Table) -> pa.Table:
