@@ -1,9 +1,12 @@
 """The text operators against plain Python on small rows. All texts are made up for the tests."""
 
+import gzip
 import hashlib
+import json
 import math
 import os
 import random
+import zipfile
 from collections import Counter, defaultdict
 
 import pytest
@@ -265,6 +268,30 @@ def test_archives_round_trip(spark, scratch):
         assert bytes(records[f"urn:page:{key}"].payload) == (html or "").encode()
 
 
+def test_archives_of_others_are_read(spark, scratch):
+    # A made-up package with two archive members, text offsets, a request record and records without digests.
+    def packed(kind, key, block):
+        head = f"WARC/1.0\r\nWARC-Type: {kind}\r\nWARC-Record-ID: <urn:{key}>\r\nContent-Type: application/http\r\nContent-Length: {len(block)}\r\n\r\n"
+        return gzip.compress(head.encode() + block + b"\r\n\r\n")
+
+    answer = lambda text: b"HTTP/1.1 200 OK\r\n\r\n" + text
+    archives = {"a.warc.gz": [packed("response", "1", answer(b"one")), packed("request", "2", b"GET / HTTP/1.1\r\nHost: a\r\n\r\n")],
+                "b.warc.gz": [packed("response", "3", answer(b"three"))]}
+    with zipfile.ZipFile(f"{scratch}/other.wacz", "w") as package:
+        lines = []
+        for name, records in archives.items():
+            package.writestr(f"archive/{name}", b"".join(records))
+            for i, data in enumerate(records):
+                entry = {"filename": name, "offset": str(sum(map(len, records[:i]))), "length": str(len(data))}
+                lines.append(f"a)/ 20240101000000 {json.dumps(entry)}")
+        package.writestr("indexes/other.cdx", "\n".join(lines))
+        package.writestr("datapackage.json", "{}")
+    packages = spark.createDataFrame([(f"file://{scratch}/other.wacz", 1000)], "path string, n_bytes long")
+    found = {r.record_id: (r.record_type, bytes(r.payload)) for r in web_archives.read_records(packages).collect()}
+    assert found == {"urn:1": ("response", b"one"), "urn:2": ("request", b""), "urn:3": ("response", b"three")}
+    assert web_archives.read_records(packages.where("false")).count() == 0
+
+
 def test_page_text_leaves_out_furniture(spark):
     article = "<h1>On &amp; off</h1><p>The  first\nparagraph of this story, with <b>bold</b> words and an end.<p>A second one."
     comments = '<div class="comments"><p>What a lovely long comment on this story that somebody has written here.</p></div>'

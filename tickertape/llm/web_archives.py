@@ -59,19 +59,25 @@ def record(record_id: str, uri: str | None, payload: bytes, digest: str, refers_
 
 
 def parsed(data: bytes) -> tuple:
-    """The fields of ``RECORDS`` of one WARC record. A payload that its digest contradicts raises."""
+    """The fields of ``RECORDS`` of one WARC record of any type. A payload that its SHA-1 digest contradicts raises.
+
+    The payload is what follows the HTTP header, or the whole block of a record that holds no HTTP message.
+    """
     head, _, block = data.partition(b"\r\n\r\n")
     fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
-    block = block[:int(fields["Content-Length"])]
-    http, _, payload = block.partition(b"\r\n\r\n")
-    n_bytes = next(int(line.split(b":")[1]) for line in http.split(b"\r\n") if line.lower().startswith(b"content-length:"))
-    digest = base64.b32decode(fields["WARC-Payload-Digest"].removeprefix("sha1:")).hex()
-    revisit = fields["WARC-Type"] == "revisit"
-    if not revisit and (len(payload) != n_bytes or hashlib.sha1(payload).hexdigest() != digest):
+    kind, block = fields["WARC-Type"], block[:int(fields["Content-Length"])]
+    http, _, payload = block.partition(b"\r\n\r\n") if fields.get("Content-Type", "").startswith("application/http") else (b"", b"", block)
+    method, _, label = fields.get("WARC-Payload-Digest", "").partition(":")
+    digest, n_bytes = hashlib.sha1(payload).hexdigest(), len(payload)
+    stated = base64.b32decode(label).hex() if method == "sha1" else None
+    if kind == "revisit":
+        lengths = (int(line.split(b":")[1]) for line in http.split(b"\r\n") if line.lower().startswith(b"content-length:"))
+        digest, n_bytes = stated, next(lengths, None)
+    elif stated not in (None, digest):
         raise ValueError(f"damaged record {fields['WARC-Record-ID']}")
     refers_to = fields.get("WARC-Refers-To")
-    return (fields["WARC-Record-ID"].strip("<>"), fields.get("WARC-Target-URI"), fields["WARC-Type"],
-            refers_to and refers_to.strip("<>"), n_bytes, digest, None if revisit else payload)
+    return (fields["WARC-Record-ID"].strip("<>"), fields.get("WARC-Target-URI"), kind, refers_to and refers_to.strip("<>"),
+            n_bytes, digest, None if kind == "revisit" else payload)
 
 
 def write_packages(records: DataFrame, folder: str) -> DataFrame:
@@ -151,22 +157,30 @@ def opened(path: str) -> pa.NativeFile:
 
 
 def record_places(packages: DataFrame) -> DataFrame:
-    """``path, offset, length`` of every record, from the indexes of the packages in ``path``."""
+    """``path, offset, length`` of every record, from the indexes of the packages in ``path``.
+
+    An entry names the archive member that holds its record, unless the package has only one.
+    """
     def places(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for path in batch.column(0).to_pylist():
                 with opened(path) as file:
                     found = members(file)
-                    start, (at, left), rest = found[DATA][0], found[INDEX], b""
-                    while left:
-                        part = file.read_at(min(left, READ_AHEAD), at)
-                        at, left = at + len(part), left - len(part)
-                        *lines, rest = (rest + part).split(b"\n")
-                        entries = [json.loads(line.split(b" ", 2)[2]) for line in lines]
-                        yield pa.RecordBatch.from_arrays(
-                            [pa.array([path] * len(entries), pa.string()),
-                             pa.array([start + e["offset"] for e in entries], pa.int64()),
-                             pa.array([e["length"] for e in entries], pa.int64())], ["path", "offset", "length"])
+                    starts = {name.rpartition("/")[2]: at for name, (at, _) in found.items() if name.startswith("archive/")}
+                    for at, left in [place for name, place in found.items() if name.startswith("indexes/") and name.endswith((".cdxj", ".cdx"))]:
+                        rest = b""
+                        while left:
+                            part = file.read_at(min(left, READ_AHEAD), at)
+                            at, left = at + len(part), left - len(part)
+                            *lines, rest = (rest + part).split(b"\n")
+                            if not left:
+                                lines.append(rest)  # the last line may have no end
+                            entries = [json.loads(line[line.index(b"{"):]) for line in lines if b"{" in line]
+                            start = [starts[e["filename"]] if "filename" in e else next(iter(starts.values())) for e in entries]
+                            yield pa.RecordBatch.from_arrays(
+                                [pa.array([path] * len(entries), pa.string()),
+                                 pa.array([s + int(e["offset"]) for s, e in zip(start, entries)], pa.int64()),
+                                 pa.array([int(e["length"]) for e in entries], pa.int64())], ["path", "offset", "length"])
 
     return packages.select("path").mapInArrow(places, "path string, offset long, length long")
 
