@@ -366,6 +366,22 @@ def archive_resume(spark: SparkSession, folder: str) -> DataFrame:
         "src_partition", "src_offset", "run", "date", "open", "high", "low", "close", "adjclose", "volume", "name")
 
 
+def alert_resume(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the alert stream over the stored topics, stop, and resume from its saved state with what piled up in an outage.
+
+    Returns the outbox with the run that sent each notification. Old rules match new quotes and new rules match old
+    quotes, but no pair of the first run is met again."""
+    ensure_utc(spark)
+    root = run_folder(spark, "alert_resume")
+    for run, part in enumerate(["messages", "backlog"], start=1):
+        q = quote_stream(read_stream(spark, stored_topic(spark, folder, f"quote_{part}", "data"), starting="earliest"))
+        r = rule_stream(read_stream(spark, stored_topic(spark, folder, f"rule_{part}", "config"), starting="earliest"))
+        _run(alert_matches(q, r).writeStream.foreachBatch(outbox_writer(f"{root}/outbox/run={run}")), f"{root}/checkpoint")
+    like = spark.createDataFrame([], "run int, name string, date timestamp, close double, priceConfig double, "
+                                     "timestampConfig timestamp, body string")
+    return _read_or_empty(spark, f"{root}/outbox", like).select(like.columns)
+
+
 def admitted_messages(spark: SparkSession, deliveries: list[tuple[Topic, Topic]]) -> DataFrame:
     """``side`` (``quote`` or ``rule``), ``src_partition`` and ``src_offset`` of the messages that
     pass the alert job's watermarks.
