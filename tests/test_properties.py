@@ -134,4 +134,4 @@ def test_plan_shapes(spark, sf001_dir):
     assert "BroadcastHashJoin" in j and "SortMergeJoin" not in j and "Python" not in j
     assert "ReadSchema: struct<value:binary,partition:int,offset:bigint>" in j
     c = _plan(alert_plans.rule_match_counts(spark, sf001_dir))
-    assert "BroadcastHashJoin" in c
+    assert "Join" not in c and "Python" not in c  # matches are counted without making pairs
