@@ -242,6 +242,36 @@ def test_repeated_passages_are_found_and_cut(docs):
     assert repeated_passages.repeated_passages(empty(docs)).count() == 0
 
 
+def test_every_shared_passage_of_fifty_words_is_found(spark):
+    # Made-up texts: one or two passages of 30 to 80 words, copied with other white space between own words.
+    words = ["a", "b", "I", "über", "the", "of"] + [f"word{i}" for i in range(300)]
+    own = lambda n: [random.choice(words) for _ in range(n)]
+    passages = [own(random.choice([30, 49, 50, 50, 51, 60, 80])) for _ in range(150)] + [["x"] * 50, list("ab") * 25]
+    texts = []
+    for passage in passages * 2 + random.sample(passages, 60):
+        space = random.choice([" ", "\n", " \t "])
+        texts.append(space.join(own(random.randint(0, 40)) + passage + own(random.randint(0, 40))
+                                + random.choice([[], random.choice(passages)])))
+    random.shuffle(texts)
+
+    def repeated(length):
+        seen, found = set(), set()
+        for i, text in enumerate(texts):
+            parts = text.split()
+            windows = {tuple(parts[k:k + length]) for k in range(len(parts) - length + 1)}
+            if windows & seen:
+                found.add(i)
+            seen |= windows
+        return found
+
+    docs = spark.createDataFrame(list(enumerate(texts)) + [(None, texts[0]), (3, texts[3])], "doc_id long, text string")
+    rows = repeated_passages.repeated_passages(docs).collect()
+    found = {r.doc_id for r in rows}
+    assert repeated(50) <= found <= repeated(repeated_passages.chunk_words(50))
+    for r in rows:
+        assert len(texts[r.doc_id].encode()[r.start:r.start + r.n_bytes].split()) == r.n_words
+
+
 def test_suffix_tree_beats_independent_words(spark):
     # Two made-up languages: which words follow depends on those before.
     rows = [(i, " ".join(random.choice("ab" if i % 2 else "cd") * random.randint(1, 4) for _ in range(80))) for i in range(400)]

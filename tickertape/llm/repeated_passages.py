@@ -1,10 +1,11 @@
 """Passages that documents share, found by content-defined chunks.
 
-A gear hash rolls over the bytes of each text: every byte shifts the hash and adds the byte's random
-number, so the low 16 bits depend on the last 16 bytes alone. A chunk ends where five of these bits
-are zero, every 32 bytes on average. An insertion therefore moves the chunk borders near it only,
-and a shared passage has the same chunks in every text. Chunks are compared by digest. Runs of
-chunks that other documents have too make up the repeated passages.
+A gear hash rolls over the bytes of each text: every byte shifts the hash by four bits and adds the
+byte's random number, so it depends on the last eight bytes alone. Read at the end of each word, the
+smallest hash of every six words in a row marks a border. Borders are therefore never more than six
+words apart, and an insertion moves only those near it. A chunk runs from a border to the first one a
+certain number of words later. Chunks overlap, so wherever a shared passage begins and ends, it holds
+a whole chunk, which has the same digest in every text.
 """
 
 from __future__ import annotations
@@ -19,15 +20,16 @@ from pyspark.sql import functions as F
 
 from tickertape.llm.texts import WHITE_SPACE, read_texts, stored, text_key, utf8
 
-GEAR = np.random.default_rng(16).integers(0, 1 << 16, 256, dtype=np.uint16)
-REACH = 16  # bytes that the hash depends on
-BORDER = np.uint16(0b1111100000000000)
-MIN_WORDS = 20
+GEAR = np.random.default_rng(16).integers(0, 1 << 32, 256, dtype=np.uint32)
+REACH = 8  # bytes that the hash depends on: at most the last four words
+SPREAD = 6
+MIN_WORDS = 50
+SPACES = np.isin(np.arange(256), list(WHITE_SPACE))
 
-# 96 bits keep the chance of any false match below one in ten thousand for 10 ** 12 chunks.
-DIGEST_BYTES = 12
+# A chunk with more than this share of all chunks is matched where it lies; there are fewer than 10,000 such digests.
+COMMON_SHARE = 1e-4
 
-CHUNKS = "doc_id {id}, text_key int, start long, size int, words int, digest binary"
+CHUNKS = "doc_id {id}, text_key int, start int, stop int, word int, next_word int, digest long"
 
 
 def row_key(text: bytes) -> int:
@@ -35,54 +37,76 @@ def row_key(text: bytes) -> int:
     return text_key(text) >> 32
 
 
-def chunk_ends(text: bytes) -> np.ndarray:
-    """Where the chunks of a text end. Of adjoining borders the first counts, so no chunk is tiny."""
-    numbers = GEAR[np.frombuffer(text, np.uint8)]
-    rolled = numbers.copy()
-    for back in range(1, min(REACH, len(numbers))):
-        rolled[back:] += numbers[:-back] << np.uint16(back)
-    border = np.flatnonzero((rolled & BORDER) == 0) + 1
-    border = border[np.diff(border, prepend=-REACH) >= REACH // 2]
-    return np.append(border[border < len(text)], len(text))
+def chunk_words(min_words: int) -> int:
+    """The least length of a chunk, such that every passage of ``min_words`` words holds a whole one.
 
-
-def chunks(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Every chunk of every document: its place in bytes, the words that begin in it, and its digest."""
-    spaces = np.isin(np.arange(256), list(WHITE_SPACE))
+    The first words of a passage, whose hash depends on what precedes them, and the way to its first border
+    take up to ``SPREAD + 2`` words. The chunk's last border comes up to ``SPREAD - 1`` words late, and has to lie
+    ``SPREAD`` words before the passage ends, where what follows has no say in the choice of borders.
+    """
+    if min_words <= 3 * SPREAD + 1:
+        raise ValueError(f"passages need more than {3 * SPREAD + 1} words")
+    return min_words - 3 * SPREAD - 1
+
+
+def borders(spaced: np.ndarray, word_ends: np.ndarray) -> np.ndarray:
+    """The words before which a chunk may begin or end, the text's two ends included."""
+    rolled = np.zeros(len(word_ends), np.uint32)
+    for back in range(REACH):
+        rolled += GEAR[spaced[word_ends - 1 - back]] << np.uint32(4 * back)
+    least = np.lib.stride_tricks.sliding_window_view(rolled, SPREAD).argmin(axis=1)
+    return np.unique(np.concatenate([[0], least + np.arange(len(least)), [len(word_ends)]]))
+
+
+def text_chunks(text: bytes, least: int) -> tuple[np.ndarray, ...] | None:
+    """First byte, end, first word, word after the last, and digest of a text's chunks; None if it has too few words."""
+    space = SPACES[np.frombuffer(text, np.uint8)]
+    begins = np.flatnonzero(~space & np.append(True, space[:-1]))
+    if len(begins) < max(least, SPREAD):
+        return None
+    ends = np.flatnonzero(~space & np.append(space[1:], True)) + 1
+    # White space of any kind and length counts as one space.
+    spaced = b" " * REACH + b" ".join(text.split())
+    word_ends = np.cumsum(ends - begins + 1) + REACH - 1
+    border = borders(np.frombuffer(spaced, np.uint8), word_ends)
+    first = border[border <= len(begins) - least]
+    after = border[np.searchsorted(border, first + least)]
+    if after[-1] < len(begins):  # one more, up to the end of the text
+        first, after = np.append(first, first[-1]), np.append(after, len(begins))
+    spans = zip((word_ends - ends + begins)[first].tolist(), word_ends[after - 1].tolist())
+    digests = np.array([xxhash.xxh3_64_intdigest(spaced[a:b]) for a, b in spans], np.uint64).view(np.int64)
+    return begins[first], ends[after - 1], first, after, digests
+
+
+def chunks(docs: DataFrame, least: int, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """Every chunk of at least ``least`` words of every document: its place in bytes and in words, and its digest."""
+    def as_batch(batch: pa.RecordBatch, rows: list[tuple]) -> pa.RecordBatch:
+        counts = [len(found[0]) for _, _, found in rows]
+        places = [np.concatenate(column) for column in zip(*(found for _, _, found in rows))]
+        return pa.RecordBatch.from_arrays(
+            [batch.column(0).take(pa.array(np.repeat([row for row, _, _ in rows], counts))),
+             pa.array(np.repeat([key for _, key, _ in rows], counts).astype(np.int32)),
+             *(pa.array(place.astype(np.int32)) for place in places[:-1]), pa.array(places[-1])],
+            ["doc_id", "text_key", "start", "stop", "word", "next_word", "digest"])
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows: list[tuple] = []
             held = 0
             for row, document in enumerate(utf8(batch.column(1))):
-                if not document:
+                found = text_chunks(document, least) if document else None
+                if found is None:
                     continue
-                ends = chunk_ends(document)
-                starts = np.append(0, ends[:-1])
-                space = spaces[np.frombuffer(document, np.uint8)]
-                begins = np.cumsum(~space & np.append(True, space[:-1]))
-                words = np.diff(begins[ends - 1], prepend=0)
-                digests = [xxhash.xxh3_128_digest(document[a:b])[:DIGEST_BYTES] for a, b in zip(starts.tolist(), ends.tolist())]
-                rows.append((row, row_key(document), starts, ends - starts, words, digests))
-                held += len(ends)
+                rows.append((row, row_key(document), found))
+                held += len(found[0])
                 if held >= 200_000:
                     yield as_batch(batch, rows)
                     rows, held = [], 0
             if rows:
                 yield as_batch(batch, rows)
 
-    def as_batch(batch: pa.RecordBatch, rows: list[tuple]) -> pa.RecordBatch:
-        counts = [len(r[2]) for r in rows]
-        return pa.RecordBatch.from_arrays(
-            [batch.column(0).take(pa.array(np.repeat([r[0] for r in rows], counts))),
-             pa.array(np.repeat([r[1] for r in rows], counts).astype(np.int32)),
-             pa.array(np.concatenate([r[2] for r in rows]).astype(np.int64)),
-             pa.array(np.concatenate([r[3] for r in rows]).astype(np.int32)),
-             pa.array(np.concatenate([r[4] for r in rows]).astype(np.int32)),
-             pa.array([d for r in rows for d in r[5]], pa.binary())],
-            ["doc_id", "text_key", "start", "size", "words", "digest"])
-
-    return docs.select(doc_id, text).mapInArrow(cut, CHUNKS.format(id=docs.schema[doc_id].dataType.simpleString()))
+    return docs.where(F.col(doc_id).isNotNull()).select(doc_id, text) \
+        .mapInArrow(cut, CHUNKS.format(id=docs.schema[doc_id].dataType.simpleString()))
 
 
 def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, doc_id: str = "doc_id",
@@ -90,23 +114,28 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, doc_id: str =
     """Passages that a document with a smaller id has too.
 
     Returns ``doc_id, first_doc_id, start, n_bytes, n_words, text_key``: ``first_doc_id`` is the
-    smallest id that holds a chunk of the passage, ``start`` its place in the UTF-8 text. A passage is a
-    run of repeated chunks in which at least ``min_words`` words begin; as a shared passage loses the
-    chunks at its two borders, this stands for passages of about twice as many words. What repeats
-    within one document alone is not listed. Null and empty texts have no passages. Rows that repeat
-    an id with the same text count as one; documents without an id are compared but not listed.
+    smallest id that holds a chunk of the passage, ``start`` its place in the UTF-8 text. Every shared passage
+    of ``min_words`` words or more is found, whatever white space parts its words. Shorter ones are found if they
+    hold a chunk (``chunk_words``). A passage is listed from its first shared chunk to its last, so a few words at
+    its ends may be missing; passages that overlap are one. What repeats within one document alone is not listed.
+    Null, empty and short texts have no passages. Rows that repeat an id with the same text count as one;
+    documents without an id are left out.
     """
-    found = stored(chunks(docs, doc_id, text), "chunks")
-    shared = found.groupBy("digest").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last_doc_id")) \
-        .where("first_doc_id < last_doc_id").select("digest", "first_doc_id")
-    later = found.join(shared, "digest").where("doc_id > first_doc_id").dropDuplicates(["doc_id", "text_key", "start"])
-    # Among adjoining chunks, the bytes before one that are not of such chunks stay the same.
-    order = Window.partitionBy("doc_id", "text_key").orderBy("start").rowsBetween(Window.unboundedPreceding, 0)
-    return later.withColumn("run", F.col("start") + F.col("size") - F.sum("size").over(order)) \
-        .groupBy("doc_id", "text_key", "run").agg(
-            F.min("first_doc_id").alias("first_doc_id"), F.min("start").alias("start"),
-            F.sum("size").alias("n_bytes"), F.sum("words").alias("n_words")) \
-        .where(F.col("n_words") >= min_words) \
+    found = stored(chunks(docs, chunk_words(min_words), doc_id, text), "chunks")
+    shared = stored(found.groupBy("digest").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last_doc_id"),
+                                                F.count("*").alias("n")).where("first_doc_id < last_doc_id"), "shared-chunks")
+    common = F.broadcast(shared.where(F.col("n") > COMMON_SHARE * found.count()).select("digest", "first_doc_id"))
+    later = found.join(common, "digest").unionByName(
+        found.join(common, "digest", "left_anti").join(shared.select("digest", "first_doc_id"), "digest")) \
+        .where("doc_id > first_doc_id")
+    order = Window.partitionBy("doc_id", "text_key").orderBy("start")
+    reached = F.max("stop").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    return later.withColumn("opens", F.coalesce(F.col("start") > reached, F.lit(True)).cast("int")) \
+        .withColumn("passage", F.sum("opens").over(order.rowsBetween(Window.unboundedPreceding, 0))) \
+        .groupBy("doc_id", "text_key", "passage").agg(
+            F.min("first_doc_id").alias("first_doc_id"), F.min("start").cast("long").alias("start"),
+            (F.max("stop") - F.min("start")).cast("long").alias("n_bytes"),
+            (F.max("next_word") - F.min("word")).cast("long").alias("n_words")) \
         .select("doc_id", "first_doc_id", "start", "n_bytes", "n_words", "text_key")
 
 
