@@ -269,7 +269,8 @@ def test_every_shared_passage_of_fifty_words_is_found(spark):
     found = {r.doc_id for r in rows}
     assert repeated(50) <= found <= repeated(repeated_passages.chunk_words(50))
     for r in rows:
-        assert len(texts[r.doc_id].encode()[r.start:r.start + r.n_bytes].split()) == r.n_words
+        passage = texts[r.doc_id].split()[r.start:r.start + r.n_words]
+        assert len(passage) == r.n_words and " ".join(passage[:31]) in " ".join(" ".join(texts[:r.doc_id]).split())
 
 
 def test_suffix_tree_beats_independent_words(spark):

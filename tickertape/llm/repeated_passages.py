@@ -29,7 +29,7 @@ SPACES = np.isin(np.arange(256), list(WHITE_SPACE))
 # A chunk with more than this share of all chunks is matched where it lies; there are fewer than 10,000 such digests.
 COMMON_SHARE = 1e-4
 
-CHUNKS = "doc_id {id}, text_key int, start int, stop int, word int, next_word int, digest long"
+CHUNKS = "doc_id {id}, text_key int, start int, stop int, digest long"
 
 
 def row_key(text: bytes) -> int:
@@ -49,6 +49,13 @@ def chunk_words(min_words: int) -> int:
     return min_words - 3 * SPREAD - 1
 
 
+def word_places(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The first byte of each word, and the byte after its last."""
+    space = SPACES[np.frombuffer(text, np.uint8)]
+    return (np.flatnonzero(~space & np.append(True, space[:-1])),
+            np.flatnonzero(~space & np.append(space[1:], True)) + 1)
+
+
 def borders(spaced: np.ndarray, word_ends: np.ndarray) -> np.ndarray:
     """The words before which a chunk may begin or end, the text's two ends included."""
     rolled = np.zeros(len(word_ends), np.uint32)
@@ -59,12 +66,10 @@ def borders(spaced: np.ndarray, word_ends: np.ndarray) -> np.ndarray:
 
 
 def text_chunks(text: bytes, least: int) -> tuple[np.ndarray, ...] | None:
-    """First byte, end, first word, word after the last, and digest of a text's chunks; None if it has too few words."""
-    space = SPACES[np.frombuffer(text, np.uint8)]
-    begins = np.flatnonzero(~space & np.append(True, space[:-1]))
+    """The first word, the word after the last, and the digest of a text's chunks; None if it has too few words."""
+    begins, ends = word_places(text)
     if len(begins) < max(least, SPREAD):
         return None
-    ends = np.flatnonzero(~space & np.append(space[1:], True)) + 1
     # White space of any kind and length counts as one space.
     spaced = b" " * REACH + b" ".join(text.split())
     word_ends = np.cumsum(ends - begins + 1) + REACH - 1
@@ -75,11 +80,11 @@ def text_chunks(text: bytes, least: int) -> tuple[np.ndarray, ...] | None:
         first, after = np.append(first, first[-1]), np.append(after, len(begins))
     spans = zip((word_ends - ends + begins)[first].tolist(), word_ends[after - 1].tolist())
     digests = np.array([xxhash.xxh3_64_intdigest(spaced[a:b]) for a, b in spans], np.uint64).view(np.int64)
-    return begins[first], ends[after - 1], first, after, digests
+    return first, after, digests
 
 
 def chunks(docs: DataFrame, least: int, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Every chunk of at least ``least`` words of every document: its place in bytes and in words, and its digest."""
+    """Every chunk of at least ``least`` words of every document: its place, counted in words, and its digest."""
     def as_batch(batch: pa.RecordBatch, rows: list[tuple]) -> pa.RecordBatch:
         counts = [len(found[0]) for _, _, found in rows]
         places = [np.concatenate(column) for column in zip(*(found for _, _, found in rows))]
@@ -87,7 +92,7 @@ def chunks(docs: DataFrame, least: int, doc_id: str = "doc_id", text: str = "tex
             [batch.column(0).take(pa.array(np.repeat([row for row, _, _ in rows], counts))),
              pa.array(np.repeat([key for _, key, _ in rows], counts).astype(np.int32)),
              *(pa.array(place.astype(np.int32)) for place in places[:-1]), pa.array(places[-1])],
-            ["doc_id", "text_key", "start", "stop", "word", "next_word", "digest"])
+            ["doc_id", "text_key", "start", "stop", "digest"])
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -113,11 +118,11 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, doc_id: str =
                       text: str = "text") -> DataFrame:
     """Passages that a document with a smaller id has too.
 
-    Returns ``doc_id, first_doc_id, start, n_bytes, n_words, text_key``: ``first_doc_id`` is the
-    smallest id that holds a chunk of the passage, ``start`` its place in the UTF-8 text. Every shared passage
+    Returns ``doc_id, first_doc_id, start, n_words, text_key``: ``first_doc_id`` is the smallest id that holds
+    a chunk of the passage, ``start`` the number of words before the passage. Every shared passage
     of ``min_words`` words or more is found, whatever white space parts its words. Shorter ones are found if they
     hold a chunk (``chunk_words``). A passage is listed from its first shared chunk to its last, so a few words at
-    its ends may be missing; passages that overlap are one. What repeats within one document alone is not listed.
+    its ends may be missing; passages that overlap or touch are one. What repeats within one document alone is not listed.
     Null, empty and short texts have no passages. Rows that repeat an id with the same text count as one;
     documents without an id are left out.
     """
@@ -134,14 +139,13 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, doc_id: str =
         .withColumn("passage", F.sum("opens").over(order.rowsBetween(Window.unboundedPreceding, 0))) \
         .groupBy("doc_id", "text_key", "passage").agg(
             F.min("first_doc_id").alias("first_doc_id"), F.min("start").cast("long").alias("start"),
-            (F.max("stop") - F.min("start")).cast("long").alias("n_bytes"),
-            (F.max("next_word") - F.min("word")).cast("long").alias("n_words")) \
-        .select("doc_id", "first_doc_id", "start", "n_bytes", "n_words", "text_key")
+            (F.max("stop") - F.min("start")).cast("long").alias("n_words")) \
+        .select("doc_id", "first_doc_id", "start", "n_words", "text_key")
 
 
 def without_passages(docs: DataFrame, passages: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with the given passages cut out of their texts; all columns and rows stay."""
-    cuts = passages.groupBy("doc_id", "text_key").agg(F.sort_array(F.collect_list(F.struct("start", "n_bytes"))).alias("cuts")) \
+    cuts = passages.groupBy("doc_id", "text_key").agg(F.sort_array(F.collect_list(F.struct("start", "n_words"))).alias("cuts")) \
         .groupBy("doc_id").agg(F.map_from_entries(F.collect_list(F.struct("text_key", "cuts"))).alias("cuts"))
     rows = docs.select(F.struct(*map(F.col, docs.columns)).alias("row"))
     joined = rows.join(cuts, F.col("row")[doc_id].eqNullSafe(cuts["doc_id"]), "left").select("row", "cuts")
@@ -153,8 +157,11 @@ def without_passages(docs: DataFrame, passages: DataFrame, doc_id: str = "doc_id
             texts = []
             for document, found in zip(columns[at].cast(pa.large_binary()).to_pylist(), batch.column(1).to_pylist()):
                 places = dict(found or []).get(row_key(document)) if document else None
-                for place in reversed(places or []):
-                    document = document[:place["start"]] + document[place["start"] + place["n_bytes"]:]
+                if places:
+                    begins, ends = word_places(document)
+                    kept = [0, *(edge for place in places for edge in (
+                        begins[place["start"]], ends[place["start"] + place["n_words"] - 1])), len(document)]
+                    document = b"".join(document[a:b] for a, b in zip(kept[::2], kept[1::2]))
                 texts.append(None if document is None else document.decode("utf-8", "ignore"))
             columns[at] = pa.array(texts, columns[at].type)
             yield pa.RecordBatch.from_arrays(columns, names)
