@@ -63,10 +63,37 @@ def test_trades_follow_the_averages(spark, prices, short, long):
         assert row[:4] == got[key][:4] and (row[4] is None or abs(row[4] - got[key][4]) < 1e-9)
 
 
+@pytest.mark.parametrize("block_tickers", [400, 7])
+def test_closest_peers_match_all_pairs(spark, block_tickers):
+    import numpy as np
+    rng, start = random.Random(8), dt.date(2024, 1, 1)
+    market = [rng.gauss(0, 0.02) for _ in range(60)]
+    series = {f"T{i}": {d: market[d] * rng.random() + rng.gauss(0, 0.01) for d in range(60) if rng.random() < 0.8} for i in range(24)}
+    series |= {"t0": dict(series["T0"]), "É": dict(series["T0"]), "FLAT": dict.fromkeys(range(60), 0.01),
+               "SHORT": dict.fromkeys(range(19), 0.5), "LATE": {d: 0.25 if d < 40 else d / 100 for d in range(60)},
+               "HALF": {d: market[d] for d in range(40)}}
+    rows = [(name, start + dt.timedelta(d - 1), start + dt.timedelta(d), value) for name, days in series.items() for d, value in days.items()]
+    rows.append(("T1", start - dt.timedelta(9), start - dt.timedelta(2), 0.9))  # no other ticker has this span
+    want = {}
+    for a in series:
+        peers = []
+        for b in series:
+            days = sorted(series[a].keys() & series[b].keys())
+            x, y = [series[a][d] for d in days], [series[b][d] for d in days]
+            if a != b and len(days) >= 20 and len(set(x)) > 1 and len(set(y)) > 1:
+                peers.append((-round(float(np.corrcoef(x, y)[0, 1]), 10), b, len(days)))
+        want |= {(a, place): peer for place, peer in enumerate(sorted(peers)[:5], 1)}
+    got = history.closest_peers(spark.createDataFrame(rows, "name string, previous date, date date, day_return double"),
+                                block_tickers=block_tickers).collect()
+    assert {(r.name, r.place): (-round(r.correlation, 10), r.peer, r.shared) for r in got} == want
+    assert ("HALF", 1) in want and not any("LATE" == r.peer for r in got if r.name == "HALF")
+
+
 def test_reports_cover_every_priced_ticker(spark, odd_dir):
     names = {r.name for r in price_history(spark, odd_dir).where("price > 0").collect()}
     assert {r.name for r in history.risk_report(spark, odd_dir).collect()} == names
     assert {r.name for r in history.crossover_trades(spark, odd_dir).collect()} <= names
+    assert {r.name for r in history.similar_movers(spark, odd_dir).collect()} <= names
 
 
 def test_resumed_alerts_match_new_pairs_only(spark, odd_dir):
