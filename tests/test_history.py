@@ -89,6 +89,29 @@ def test_closest_peers_match_all_pairs(spark, block_tickers):
     assert ("HALF", 1) in want and not any("LATE" == r.peer for r in got if r.name == "HALF")
 
 
+def test_forecasts_beat_no_change_and_know_no_later_price(spark, sf001_dir):
+    schema = "name string, date date, price double"
+    stored = [tuple(r) for r in price_history(spark, sf001_dir).where("price > 0").select("name", "date", "price").collect()]
+    series = by_name(stored)
+    rows = {(r.name, r.date): r for r in history.forecasts(spark.createDataFrame(stored, schema)).collect()}
+    assert rows.keys() == {(name, date) for name, days in series.items() if len(days) >= 41 for date, _ in days[-21:]}
+    proof = [r for r in rows.values() if r.next_price is not None]
+    error = lambda guess: sum(abs(guess(r) / r.next_price - 1) for r in proof)
+    assert len(proof) >= 500 and error(lambda r: r.forecast) < 0.9 * error(lambda r: r.price)
+    last = {name: days[-1][0] for name, days in series.items()}
+    changed = [(name, date, price * 3 if date == last[name] else price) for name, date, price in stored]
+    for r in history.forecasts(spark.createDataFrame(changed, schema)).collect():
+        assert r.forecast > 0 and (r.date == last[r.name] or abs(r.forecast / rows[r.name, r.date].forecast - 1) < 1e-9)
+
+
+def test_forecasts_of_few_or_flat_prices(spark):
+    day = lambda i: dt.date(2024, 1, 1) + dt.timedelta(i)
+    rows = [("FLAT", day(i), 5.0) for i in range(41)] + [("SHORT", day(i), 5.0) for i in range(40)]
+    prices = spark.createDataFrame(rows, "name string, date date, price double")
+    assert {(r.name, r.forecast) for r in history.forecasts(prices).collect()} == {("FLAT", 5.0)}
+    assert history.forecasts(prices.where("false")).count() == 0
+
+
 def test_reports_cover_every_priced_ticker(spark, odd_dir):
     names = {r.name for r in price_history(spark, odd_dir).where("price > 0").collect()}
     assert {r.name for r in history.risk_report(spark, odd_dir).collect()} == names
