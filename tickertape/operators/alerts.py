@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickertape.functions.text import or_none, render_double, render_timestamp
+from tickertape.operators.indicators import TARGET_SEGMENT_ROWS, ranked_segments
 
 # Rules at most this many rows are broadcast to every quote task (about 60 bytes each once
 # projected, so the broadcast stays well below 100 MB).
@@ -171,33 +172,38 @@ def match_fanout(quotes: DataFrame, rules: DataFrame) -> DataFrame:
             .where((F.col("quotes") > 0) & (F.col("rules") > 0)))
 
 
-def alert_episodes(quotes: DataFrame, rules: DataFrame) -> DataFrame:
+def alert_episodes(quotes: DataFrame, rules: DataFrame, rows_at_most: int | None = None,
+                   piece_rows: int = TARGET_SEGMENT_ROWS) -> DataFrame:
     """Each rule's matches as episodes: unbroken runs of quotes at or above its threshold.
 
-    A ticker's dated quotes form one series, ordered by date, partition and offset. Runs are
-    found within each day, so that no task holds a whole series, and runs that meet at a day's
-    end and the next day's start are joined in a second step, on one row per run.
+    A ticker's dated quotes form one series, ordered by date, partition and offset. It is cut into days, and a ticker
+    with more than ``piece_rows`` quotes also by rank, so that no task holds a whole series. While the rules are few enough
+    to be broadcast, runs are found in the task that holds the piece, and no match is shuffled. Runs that meet at the border
+    of two pieces are joined in a second step, on one row per run. ``rows_at_most`` is a known bound on the quotes.
     """
-    dated = quotes.where(F.col("date").isNotNull()).withColumn("day", F.to_date("date"))
-    # Days are numbered per ticker over those with quotes: days without any do not end a run.
-    days = (dated.groupBy("name", "day").agg(F.count(F.lit(1)).alias("day_quotes"))
-            .withColumn("day_no", F.row_number().over(Window.partitionBy("name").orderBy("day"))))
-    in_day = Window.partitionBy("name", "day").orderBy("date", "q_partition", "q_offset")
-    series = dated.withColumn("place", F.row_number().over(in_day))
-    matched = threshold_join(series, rules, keep=["day", "place"])
+    dated = quotes.where(F.col("date").isNotNull())
+    cut = ranked_segments(dated, ["name"], "date", target_rows=piece_rows, rows_at_most=rows_at_most)
+    dated = (dated.withColumn("_seg", F.lit(0)) if cut is None else cut).withColumn("day", F.to_date("date"))
+    piece = ["name", "day", "_seg"]
+    # Pieces are numbered per ticker over those with quotes: days without any do not end a run.
+    pieces = (dated.groupBy(*piece).agg(F.count(F.lit(1)).alias("piece_quotes"))
+              .withColumn("piece_no", F.row_number().over(Window.partitionBy("name").orderBy("day", "_seg"))))
+    in_piece = Window.partitionBy(*piece).orderBy("date", "q_partition", "q_offset")
+    series = dated.withColumn("place", F.row_number().over(in_piece))
+    matched = threshold_join(series, rules, keep=["day", "_seg", "place"])
 
     rule = ["r_partition", "r_offset"]
-    # Within an unbroken run, a quote's place in the day and its place among the matches grow alike.
-    among_matches = Window.partitionBy(*rule, "day").orderBy("place")
+    # Within an unbroken run, a quote's place in the piece and its place among the matches grow alike.
+    among_matches = Window.partitionBy(*piece, *rule).orderBy("place")
     runs = (matched.withColumn("run", F.col("place") - F.row_number().over(among_matches))
-            .groupBy(*rule, "name", "priceConfig", "day", "run")
+            .groupBy(*piece, *rule, "priceConfig", "run")
             .agg(F.min("place").alias("first_place"), F.max("place").alias("last_place"),
                  F.min("date").alias("start_date"), F.max("date").alias("end_date"),
                  F.count(F.lit(1)).alias("quotes"), F.max("close").alias("peak"))
-            .join(days, ["name", "day"]))
-    in_series = Window.partitionBy(*rule).orderBy("day_no", "first_place")
-    goes_on = ((F.col("first_place") == 1) & (F.lag("day_no").over(in_series) == F.col("day_no") - 1)
-               & (F.lag("last_place").over(in_series) == F.lag("day_quotes").over(in_series)))
+            .join(pieces, piece))
+    in_series = Window.partitionBy(*rule).orderBy("piece_no", "first_place")
+    goes_on = ((F.col("first_place") == 1) & (F.lag("piece_no").over(in_series) == F.col("piece_no") - 1)
+               & (F.lag("last_place").over(in_series) == F.lag("piece_quotes").over(in_series)))
     starts = runs.withColumn("starts", F.when(goes_on, 0).otherwise(1))
     return (starts.withColumn("episode", F.sum("starts").over(in_series))
             .groupBy(*rule, "episode", "name", "priceConfig")

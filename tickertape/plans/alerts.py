@@ -64,7 +64,7 @@ def alert_episodes(spark: SparkSession, folder: str) -> DataFrame:
     """Per rule, the unbroken runs of quotes at or above its threshold, so that a user can get
     one alert per run instead of one per quote."""
     q, r = _inputs(spark, folder)
-    return alerts.alert_episodes(q, r)
+    return alerts.alert_episodes(q, r, rows_at_most=tables.row_count(spark, folder, "quote_messages"))
 
 
 def current_threshold(spark: SparkSession, folder: str) -> DataFrame:
