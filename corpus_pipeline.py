@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from tickertape.llm import near_copies, packing, phrase_index, quality_rules, source_mix
-from tickertape.llm.texts import in_written_order, read_texts, stored
-from tickertape.session import run_folder
+from tickertape.llm.texts import in_written_order, read_texts
+from tickertape.session import run_folder, stored
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
