@@ -18,7 +18,8 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickertape.llm.texts import read_texts, stored, text_digest, utf8
+from tickertape.llm.texts import read_texts, text_digest, utf8
+from tickertape.session import stored
 
 SHINGLE = 3
 RADIUS = 3

@@ -20,7 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickertape.llm.texts import read_texts, stored, text_digest, utf8
+from tickertape.llm.texts import read_texts, text_digest, utf8
+from tickertape.session import stored
 
 # A-Z become a-z, and every other ASCII character that is no letter or digit a space.
 TERM_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if b > 127 or chr(b).isalnum() else 32 for b in range(256))

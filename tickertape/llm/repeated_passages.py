@@ -18,7 +18,8 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickertape.llm.texts import WHITE_SPACE, read_texts, stored, text_key, utf8
+from tickertape.llm.texts import WHITE_SPACE, read_texts, text_key, utf8
+from tickertape.session import stored
 
 GEAR = np.random.default_rng(16).integers(0, 1 << 32, 256, dtype=np.uint32)
 REACH = 8  # bytes that the hash depends on: at most the last four words

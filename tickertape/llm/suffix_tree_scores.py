@@ -21,7 +21,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickertape.llm.texts import read_texts, stored, text_key, utf8
+from tickertape.llm.texts import read_texts, text_key, utf8
+from tickertape.session import stored
 
 END = " "  # stands for the end of a text among the words; no word can hold it
 END_SYMBOL = 0  # also stands before the first word

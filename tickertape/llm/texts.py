@@ -1,4 +1,4 @@
-"""Helpers the text operators share: tables, intermediate results and UTF-8 texts in Arrow batches."""
+"""Helpers the text operators share: tables and UTF-8 texts in Arrow batches."""
 
 from __future__ import annotations
 
@@ -8,7 +8,6 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickertape.session import run_folder
 from tickertape.sources.tables import table_path
 
 # Characters that end a word: space, tab, line feed, vertical tab, form feed, carriage return.
@@ -22,17 +21,6 @@ def read_texts(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, table))
 
 
-def stored(df: DataFrame, job: str) -> DataFrame:
-    """``df`` written once to the cluster's shared folder and read back.
-
-    What follows reads the files, so a lost executor costs no recomputation, and a table used
-    several times is computed once.
-    """
-    path = run_folder(df.sparkSession, job)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def in_written_order(df: DataFrame) -> DataFrame:
     """Rows read from files, in the order in which they were written.
 
