@@ -145,6 +145,13 @@ def test_phrases_are_found_in_place_and_nearby(spark):
     assert {r.doc_id for r in phrase_index.find(index, phrases, near=2).collect()} == {1, 2}
 
 
+def test_phrases_are_filed_under_their_rarest_term(spark):
+    docs = spark.createDataFrame([(1, "a a b né"), (2, "b c né"), (3, "a né né"), (4, None)], "doc_id long, text string").repartition(3)
+    items = spark.createDataFrame([(1, "a b c"), (2, "né a a"), (3, "a b missing"), (4, "b né b")], "item_id long, text string")
+    filed = phrase_index.by_rarest_term(phrase_index.phrases_of(items), phrase_index.build_index(docs)).collect()
+    assert {(*r["items"], bytes(r.rarest).decode()) for r in filed} == {("1", "c"), ("2", "a"), ("4", "b")}
+
+
 def test_token_counts_match_the_tokenizer(docs):
     from tokenizers import Tokenizer
     path = os.path.join(os.environ["TOKENIZER_DIR"], token_counts.WORD_VOCABULARY)

@@ -4,16 +4,19 @@ The index is split by documents: a segment holds, for every term in its document
 positions at which the term stands, counted through all of them. A phrase is looked up in each segment by its
 rarest terms first. The positions of a term, moved back by its offset in the phrase, are the
 places where the phrase may begin; the lists are intersected until none is left or all terms agree.
-Segments are searched where they lie, so no posting is ever shuffled. Phrases are looked up in blocks of
-bounded size, one pass over the index for each.
+Segments are searched where they lie, so no posting is ever shuffled. Phrases are filed under the term that is rarest in
+the whole index, so a segment without that term passes over all of them, and phrases with a term that no document holds are
+not looked up at all. The others are looked up in blocks of bounded size, one pass over the index for each.
 """
 
 from __future__ import annotations
 
 import hashlib
 import uuid
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from functools import reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -91,6 +94,10 @@ class Segment:
         ends = np.cumsum(row["counts"], dtype=np.int64).tolist()
         self.lists = dict(zip(row["terms"], zip([0, *ends], ends)))
 
+    def candidates(self, block: Block) -> Iterator[tuple[tuple[bytes, ...], list[str]]]:
+        """The phrases of a block whose rarest term stands in the segment."""
+        return chain.from_iterable(block[term] for term in block.keys() & self.lists.keys())
+
     def rarest_first(self, phrase: tuple[bytes, ...]) -> list[tuple[int, np.ndarray]]:
         """Offset and positions of each of the phrase's terms; nothing if one is missing."""
         found = [(self.lists.get(term), offset) for offset, term in enumerate(phrase)]
@@ -129,7 +136,7 @@ class Segment:
 
 
 def phrases_of(items: DataFrame, length: int = PHRASE_WORDS, item_id: str = "item_id", text: str = "text") -> DataFrame:
-    """``phrase, items``: every run of ``length`` terms in the items, with the ids that hold it.
+    """``terms, items``: every run of ``length`` terms in the items, with the ids that hold it.
 
     An item of fewer terms is one phrase. Ids are given as strings; an item without an id adds its phrases alone.
     """
@@ -140,35 +147,53 @@ def phrases_of(items: DataFrame, length: int = PHRASE_WORDS, item_id: str = "ite
                 terms = terms_of(item)
                 runs = {tuple(terms[at:at + length]) for at in range(max(len(terms) - length, 0) + 1)} if terms else ()
                 ids += [key] * len(runs)
-                phrases += map(b" ".join, runs)
-            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.string()), pa.array(phrases, pa.binary())], ["item_id", "phrase"])
+                phrases += runs
+            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.string()), pa.array(phrases, pa.list_(pa.binary()))],
+                                             ["item_id", "terms"])
+
+    runs = items.select(F.col(item_id).cast("string"), text).mapInArrow(cut, "item_id string, terms array<binary>")
+    return runs.groupBy("terms").agg(F.collect_set("item_id").alias("items"))
+
+
+def by_rarest_term(phrases: DataFrame, index: DataFrame) -> DataFrame:
+    """``terms, items, rarest``: the phrases whose terms all occur in the index, with the one that occurs least."""
+    places = phrases.select("terms", "items", F.explode(F.array_distinct("terms")).alias("term"))
+    held = index.select(F.explode(F.arrays_zip("terms", "counts")).alias("held")) \
+        .select(F.col("held.terms").alias("term"), F.col("held.counts").alias("n"))
+    counts = held.join(places.select("term").distinct(), "term", "left_semi").groupBy("term").agg(F.sum("n").alias("n"))
+    return places.join(counts, "term").groupBy("terms", "items") \
+        .agg(F.min(F.struct("n", "term"))["term"].alias("rarest"), F.count("*").alias("found")) \
+        .where(F.col("found") == F.size(F.array_distinct("terms"))).drop("found")
+
 
-    runs = items.select(F.col(item_id).cast("string"), text).mapInArrow(cut, "item_id string, phrase binary")
-    return runs.groupBy("phrase").agg(F.collect_set("item_id").alias("items"))
+Block = dict[bytes, list[tuple[tuple[bytes, ...], list[str]]]]  # phrases and their items, by the rarest term
 
 
-def in_blocks(phrases: DataFrame) -> Iterator[list[tuple[tuple[bytes, ...], list[str]]]]:
-    """The phrases in blocks of at most ``BLOCK``, which is what every task gets at a time."""
+def in_blocks(phrases: DataFrame) -> Iterator[Block]:
+    """The phrases in blocks of about ``BLOCK``, which is what every task gets at a time."""
     n_blocks = phrases.count() // BLOCK + 1
-    for block in range(n_blocks):
-        rows = phrases.where(F.pmod(F.xxhash64("phrase"), F.lit(n_blocks)) == block).collect()
-        yield [(tuple(bytes(row.phrase).split(b" ")), row["items"]) for row in rows]
+    for number in range(n_blocks):
+        block = defaultdict(list)
+        for row in phrases.where(F.pmod(F.xxhash64("terms"), F.lit(n_blocks)) == number).collect():
+            block[bytes(row.rarest)].append((tuple(map(bytes, row.terms)), row["items"]))
+        yield dict(block)
 
 
-def searched(index: DataFrame, phrases: DataFrame, search: Callable[[Segment, list], Iterable[pa.RecordBatch]],
+def searched(index: DataFrame, phrases: DataFrame, search: Callable[[Segment, Iterable], Iterable[pa.RecordBatch]],
              schema: str) -> DataFrame:
-    """What ``search`` yields for every segment and block of phrases.
+    """What ``search`` yields for every segment and the phrases of each block that it may hold.
 
     Each block has a pass of its own, whose result is stored, so a task never holds more than one block.
     """
     results = []
-    for block in in_blocks(phrases):
+    for block in in_blocks(stored(by_rarest_term(phrases, index), "phrases")):
         shared = index.sparkSession.sparkContext.broadcast(block)
 
         def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for at in range(batch.num_rows):
-                    yield from search(Segment(batch.slice(at, 1)), shared.value)
+                    segment = Segment(batch.slice(at, 1))
+                    yield from search(segment, segment.candidates(shared.value))
 
         results.append(stored(index.mapInArrow(run, schema), "matches"))
         shared.destroy()
@@ -181,8 +206,8 @@ def find(index: DataFrame, phrases: DataFrame, near: int | None = None) -> DataF
     With ``near``, a phrase's terms may stand in any order, each at most ``near`` words (below ``GAP``) from the
     rarest one, whose place is ``start`` then.
     """
-    def search(segment: Segment, block: list) -> Iterator[pa.RecordBatch]:
-        for phrase, _ in block:
+    def search(segment: Segment, phrases: Iterable) -> Iterator[pa.RecordBatch]:
+        for phrase, _ in phrases:
             places = segment.exact(phrase) if near is None else segment.near(phrase, near)
             if len(places):
                 owners = segment.documents(places)
@@ -194,10 +219,10 @@ def find(index: DataFrame, phrases: DataFrame, near: int | None = None) -> DataF
     return searched(index, phrases, search, f"doc_id {ids}, phrase string, start long")
 
 
-def covered(segment: Segment, block: list) -> Iterator[pa.RecordBatch]:
-    """The ``MATCHES`` of a block of phrases in a segment, if there are any."""
+def covered(segment: Segment, phrases: Iterable) -> Iterator[pa.RecordBatch]:
+    """The ``MATCHES`` of phrases in a segment, if there are any."""
     edges, holders = np.zeros(int(segment.starts[-1] + segment.n_words[-1]) + 2, np.int32), set()
-    for phrase, items in block:
+    for phrase, items in phrases:
         places = segment.exact(phrase)
         if len(places):
             edges[places] += 1
