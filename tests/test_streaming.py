@@ -9,6 +9,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from tickertape.schemas import ARCHIVE_SCHEMA
 from tickertape.sources.snapshots import FileRanges, SeenPositions, Snapshots
 from tickertape.sources.topics import Topic, read_stream
 from tickertape.streaming import jobs
@@ -220,6 +221,26 @@ def test_archive_resumes_with_the_backlog(spark, odd_dir):
     assert len(rows) == len(want) and set(rows) == want and {r[0] for r in rows} == {1, 2}
 
 
+def _topic_of_files(spark, folder, table, offsets, value):
+    """Made-up messages of one partition, one file for each of ``offsets``."""
+    for offset in offsets:
+        spark.createDataFrame([(None, value(offset).encode(), "made-up", 0, offset, dt.datetime(2024, 1, 1), 0)], SCHEMA) \
+            .coalesce(1).write.mode("append").parquet(f"{folder}/{table}.parquet")
+
+
+def test_jobs_resume_over_topics_of_several_files(spark, scratch, monkeypatch):
+    quote = '{{"name": "A", "date": "2024-01-02T00:00:00Z", "close": {}}}'.format
+    rule = '{{"name": "A", "priceConfig": {}, "timestampConfig": "2024-01-02T00:00:00Z"}}'.format
+    _topic_of_files(spark, scratch, "quote_messages", [1, 2, 3], quote)
+    _topic_of_files(spark, scratch, "quote_backlog", [3, 4, 5], quote)
+    _topic_of_files(spark, scratch, "rule_messages", [1, 2], rule)
+    _topic_of_files(spark, scratch, "rule_backlog", [4], rule)
+    monkeypatch.setattr(jobs, "ARCHIVE_BATCH", 1)  # a micro-batch for each file
+    stored = jobs.archive_resume(spark, scratch).collect()
+    assert sorted((r.src_offset, r.run) for r in stored) == [(1, 1), (2, 1), (3, 1), (4, 2), (5, 2)]
+    assert {r.run for r in jobs.alert_resume(spark, scratch).collect()} == {1, 2}
+
+
 def test_archiver_skips_what_the_archive_holds(spark, odd_dir, scratch):
     from tickertape.operators.archive import archive_projection
     from tickertape.sources import tables

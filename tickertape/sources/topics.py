@@ -25,22 +25,25 @@ MESSAGE_COLUMNS = [f.name for f in MESSAGE_SCHEMA.fields]
 @dataclass(frozen=True)
 class Topic:
     """Where a topic lives: ``servers`` for a broker, else ``folder`` (Parquet files, matched
-    by ``glob`` inside it)."""
+    by ``glob`` inside it). ``folder`` may be a pattern for several folders below ``root``."""
     name: str
     servers: str | None = None
     folder: str | None = None
     glob: str | None = None
     partitions: int = 2
+    root: str | None = None
 
 
 def read_stream(spark: SparkSession, topic: Topic, *, starting: str = "latest",
-                fail_on_data_loss: bool = False, max_per_trigger: int | None = None) -> DataFrame:
+                fail_on_data_loss: bool = False, max_per_trigger: int | None = None,
+                max_bytes: int | None = None) -> DataFrame:
     """Subscribe to a topic as a stream.
 
     ``starting`` is where a query without a checkpoint begins (``latest`` or ``earliest``);
     a restarted query always resumes from its checkpoint. Offsets that the broker no longer
     holds are skipped instead of failing the query unless ``fail_on_data_loss``.
-    ``max_per_trigger`` bounds the messages (broker) or files (folder) taken per micro-batch.
+    ``max_per_trigger`` bounds the messages (broker) or files (folder) taken per micro-batch;
+    ``max_bytes``, for folders only, bounds the size of the files instead of their number.
     """
     if topic.servers:
         reader = (spark.readStream.format("kafka")
@@ -56,6 +59,10 @@ def read_stream(spark: SparkSession, topic: Topic, *, starting: str = "latest",
         reader = reader.option("pathGlobFilter", topic.glob)
     if max_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_per_trigger))
+    elif max_bytes:
+        reader = reader.option("maxBytesPerTrigger", str(max_bytes))
+    if topic.root:
+        reader = reader.option("basePath", topic.root)
     # A folder has no broker offsets: a new subscription reads the files present, and the
     # checkpoint records which files were taken so a restart resumes after them.
     return reader.parquet(topic.folder).select(*MESSAGE_COLUMNS)

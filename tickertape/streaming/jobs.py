@@ -37,6 +37,9 @@ ALERT_SUBJECT = "Stock price alert"
 # few, are copied to each.
 TICKER_SPLITS = 8
 
+# Bytes of files that the archiver takes per micro-batch. Each has a fixed cost, so many small files are taken at once.
+ARCHIVE_BATCH = 1 << 30
+
 _QUOTE_FIELDS = ["name", "date", "close"]
 
 
@@ -179,6 +182,16 @@ def stored_topic(spark: SparkSession, folder: str, table: str, name: str) -> Top
     return Topic(name, folder=folder.rstrip("/"), glob=f"{table}.parquet")
 
 
+def delivered_topics(spark: SparkSession, folder: str, side: str, name: str) -> list[Topic]:
+    """The stored topic of ``side`` (``quote`` or ``rule``) up to an outage, and with the backlog that follows it.
+
+    A stream that resumes looks up the files it took last, so the second topic still has those of the first.
+    """
+    root = folder.rstrip("/")
+    whole = Topic(name, folder=f"{root}/{{{side}_messages,{side}_backlog}}.parquet", root=root)
+    return [stored_topic(spark, folder, f"{side}_messages", name), whole]
+
+
 def _quotes_topic(spark, folder):
     return stored_topic(spark, folder, "quote_messages", "data")
 
@@ -357,8 +370,8 @@ def archive_resume(spark: SparkSession, folder: str) -> DataFrame:
     to one quarantine."""
     ensure_utc(spark)
     root = run_folder(spark, "archive_resume")
-    for run, table in enumerate(["quote_messages", "quote_backlog"], start=1):
-        raw = read_stream(spark, stored_topic(spark, folder, table, "data"), starting="earliest", max_per_trigger=1)
+    for run, topic in enumerate(delivered_topics(spark, folder, "quote", "data"), start=1):
+        raw = read_stream(spark, topic, starting="earliest", max_bytes=ARCHIVE_BATCH)
         writer = archive_writer(f"{root}/archive", f"{root}/rejects", None, run)
         _run(raw.writeStream.foreachBatch(writer), f"{root}/checkpoint")
     like = judged_messages(tables.quote_messages(spark, folder)).withColumn("run", F.lit(1))
@@ -373,9 +386,10 @@ def alert_resume(spark: SparkSession, folder: str) -> DataFrame:
     quotes, but no pair of the first run is met again."""
     ensure_utc(spark)
     root = run_folder(spark, "alert_resume")
-    for run, part in enumerate(["messages", "backlog"], start=1):
-        q = quote_stream(read_stream(spark, stored_topic(spark, folder, f"quote_{part}", "data"), starting="earliest"))
-        r = rule_stream(read_stream(spark, stored_topic(spark, folder, f"rule_{part}", "config"), starting="earliest"))
+    deliveries = zip(delivered_topics(spark, folder, "quote", "data"), delivered_topics(spark, folder, "rule", "config"))
+    for run, (quotes, rules) in enumerate(deliveries, start=1):
+        q = quote_stream(read_stream(spark, quotes, starting="earliest"))
+        r = rule_stream(read_stream(spark, rules, starting="earliest"))
         _run(alert_matches(q, r).writeStream.foreachBatch(outbox_writer(f"{root}/outbox/run={run}")), f"{root}/checkpoint")
     like = spark.createDataFrame([], "run int, name string, date timestamp, close double, priceConfig double, "
                                      "timestampConfig timestamp, body string")
@@ -405,8 +419,7 @@ def admitted_messages(spark: SparkSession, deliveries: list[tuple[Topic, Topic]]
 def _with_lateness(spark: SparkSession, folder: str, side: str, messages: DataFrame) -> DataFrame:
     """``messages`` with ``late``: true for those that the alert job's watermarks drop when the
     stored topics are followed by the backlog of an outage."""
-    deliveries = [(stored_topic(spark, folder, f"quote_{part}", "data"),
-                   stored_topic(spark, folder, f"rule_{part}", "config")) for part in ("messages", "backlog")]
+    deliveries = list(zip(delivered_topics(spark, folder, "quote", "data"), delivered_topics(spark, folder, "rule", "config")))
     admitted = (admitted_messages(spark, deliveries).where(F.col("side") == side)
                 .select("src_partition", "src_offset", F.lit(False).alias("late")).distinct())
     return (messages.join(admitted, ["src_partition", "src_offset"], "left")
