@@ -241,6 +241,14 @@ def test_jobs_resume_over_topics_of_several_files(spark, scratch, monkeypatch):
     assert {r.run for r in jobs.alert_resume(spark, scratch).collect()} == {1, 2}
 
 
+def test_archiver_takes_small_files_together(spark, scratch):
+    _topic_of_files(spark, scratch, "quote_messages", range(4), '{{"name": "A", "close": {}}}'.format)
+    spark.createDataFrame([], ARCHIVE_SCHEMA).write.parquet(f"{scratch}/stock_archive.parquet")
+    rows = jobs.quote_archive_ingest(spark, scratch)
+    assert rows.count() == 4
+    assert len({file.split("/batch_id=")[1][0] for file in rows.inputFiles()}) == 1
+
+
 def test_archiver_skips_what_the_archive_holds(spark, odd_dir, scratch):
     from tickertape.operators.archive import archive_projection
     from tickertape.sources import tables

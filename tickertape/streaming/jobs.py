@@ -349,13 +349,15 @@ def streaming_match_counts(spark: SparkSession, folder: str) -> DataFrame:
                  F.max("last_date").alias("last_date")))
 
 
-def quote_archive_ingest(spark: SparkSession, folder: str, max_files_per_trigger: int = 1) -> DataFrame:
+def quote_archive_ingest(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Consume the quote topic from the earliest offset into an archive table, each valid
-    message once, and quarantine bad messages with their reason; returns this run's rows."""
+    message once, and quarantine bad messages with their reason; returns this run's rows.
+
+    A micro-batch takes files of ``ARCHIVE_BATCH`` in all, or ``max_files_per_trigger`` files."""
     ensure_utc(spark)
     run = run_folder(spark, "quote_archive_ingest")
     raw = read_stream(spark, _quotes_topic(spark, folder), starting="earliest",
-                      max_per_trigger=max_files_per_trigger)
+                      max_per_trigger=max_files_per_trigger, max_bytes=ARCHIVE_BATCH)
     writer = archive_writer(f"{run}/archive", f"{run}/rejects", FileRanges(tables.stock_archive(spark, folder)))
     _run(raw.writeStream.foreachBatch(writer), f"{run}/checkpoint")
     like = spark.createDataFrame([], "src_partition int, src_offset long, date date, open decimal(10,6), "
