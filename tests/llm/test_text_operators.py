@@ -386,3 +386,21 @@ def test_scores_match_plain_python(spark):
             score += math.log10(chance)
         assert abs(found[i].base_score - base) < 1e-6 and found[i].n_known == sum(counts[word] > 0 for word in w)
         assert "new" in w or abs(found[i].score - score) < 1e-6
+
+
+def test_large_rows_reach_tasks_a_few_at_a_time(spark):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+    from tickertape.session import stored
+
+    def held(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"n": [batch.num_rows] * batch.num_rows})
+
+    kept = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    table = stored(spark.range(0, 30, 1, 1).mapInArrow(held, "n long"), "held", python_rows=7, group_rows=4)
+    assert table.count() == 30 and {r.n for r in table.collect()} == {7, 2}
+    for path in table.inputFiles():
+        meta = pq.ParquetFile(path.removeprefix("file://")).metadata
+        assert max(meta.row_group(i).num_rows for i in range(meta.num_row_groups)) <= 4
+    assert spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch") == kept

@@ -32,6 +32,8 @@ PHRASE_WORDS = 10
 SEGMENT_SPAN = 1_000_000  # positions after which a segment is closed; a longer text has one of its own
 GAP = 64  # free positions between documents, so that no phrase of at most as many words spans two
 BLOCK = 200_000  # phrases searched in one pass over the index
+# What a task holds at a time, however large its share of the table is. A segment takes about 5 MB.
+DOCUMENTS_HELD, SEGMENTS_HELD = 1000, 4
 
 INDEX = "segment string, doc_ids array<{id}>, n_words array<long>, terms array<binary>, counts array<int>, positions binary"
 # Of one segment, the stretches of positions that matches cover, and which items were found in which documents.
@@ -195,7 +197,7 @@ def searched(index: DataFrame, phrases: DataFrame, search: Callable[[Segment, It
                     segment = Segment(batch.slice(at, 1))
                     yield from search(segment, segment.candidates(shared.value))
 
-        results.append(stored(index.mapInArrow(run, schema), "matches"))
+        results.append(stored(index.mapInArrow(run, schema), "matches", python_rows=SEGMENTS_HELD))
         shared.destroy()
     return reduce(DataFrame.unionByName, results)
 
@@ -245,7 +247,7 @@ def overlap(docs: DataFrame, items: DataFrame, length: int = PHRASE_WORDS) -> Da
     ``items_sha256`` is the digest of their ids, sorted as strings and joined by commas. A null text
     has no words and an item without an id counts in ``n_hit`` only. Repeated rows each give a row.
     """
-    index = stored(build_index(docs), "index")
+    index = stored(build_index(docs), "index", python_rows=DOCUMENTS_HELD, group_rows=SEGMENTS_HELD)
     matches = searched(index, stored(phrases_of(items, length), "phrases"), covered, MATCHES)
     found = matches.groupBy("segment").agg(F.collect_list(F.struct("begins", "ends", "documents", "items")).alias("found"))
 
