@@ -46,10 +46,10 @@ def threshold_join(quotes: DataFrame, rules: DataFrame, *, ttl: str | None = Non
     :func:`tickertape.operators.messages.quotes_for_join`). With ``ttl`` (an interval such as
     ``"7 days"``) a rule only matches quotes dated from its submission to ``ttl`` after it.
     ``splits`` spreads each ticker's quotes over that many join keys and copies its rules to all
-    of them, for joins that cannot be broadcast. ``keep`` names further quote columns to return.
+    of them, for joins that cannot be broadcast. ``keep`` names further columns of either side to return.
     """
     r = rules.select(F.col("r_partition"), F.col("r_offset"), F.col("name").alias("r_name"),
-                     "priceConfig", "timestampConfig")
+                     "priceConfig", "timestampConfig", *[c for c in keep or [] if c not in quotes.columns])
     if not rules.isStreaming:
         r = broadcast_if_small(r, broadcast_rows)
     cond = (F.col("name") == F.col("r_name")) & (F.col("close") >= F.col("priceConfig"))
@@ -67,21 +67,31 @@ def rule_ttl_join(quotes: DataFrame, rules: DataFrame, ttl: str = "7 days") -> D
     return threshold_join(quotes, rules, ttl=ttl)
 
 
+def _quote_lines(date: Column, close: Column) -> Column:
+    return F.concat(F.lit("Date: "), or_none(render_timestamp(date)), F.lit("\nClose: "), or_none(render_double(close)))
+
+
+def _rule_lines(price: Column, stamp: Column) -> Column:
+    return F.concat(F.lit("Price Config: "), or_none(render_double(price)),
+                    F.lit("\nTimestamp Config: "), or_none(render_timestamp(stamp)))
+
+
 def alert_body(date: Column, close: Column, price: Column, stamp: Column) -> Column:
     """The four-line notification text of one match (no trailing line feed)."""
-    return F.concat_ws(
-        "\n",
-        F.concat(F.lit("Date: "), or_none(render_timestamp(date))),
-        F.concat(F.lit("Close: "), or_none(render_double(close))),
-        F.concat(F.lit("Price Config: "), or_none(render_double(price))),
-        F.concat(F.lit("Timestamp Config: "), or_none(render_timestamp(stamp))),
-    )
+    return F.concat_ws("\n", _quote_lines(date, close), _rule_lines(price, stamp))
+
 
+def render_alert(quotes: DataFrame, rules: DataFrame) -> DataFrame:
+    """The notification text of every match of :func:`threshold_join`.
 
-def render_alert(matches: DataFrame) -> DataFrame:
+    Numbers and times are rendered once for each quote and each rule, not for each of their many pairs.
+    """
+    # A rule with its text takes about three times the memory of one without.
+    matches = threshold_join(quotes.withColumn("quote_lines", _quote_lines(F.col("date"), F.col("close"))),
+                             rules.withColumn("rule_lines", _rule_lines(F.col("priceConfig"), F.col("timestampConfig"))),
+                             keep=["quote_lines", "rule_lines"], broadcast_rows=BROADCAST_RULE_ROWS // 3)
     return matches.select("q_partition", "q_offset", "r_partition", "r_offset",
-                          alert_body(F.col("date"), F.col("close"), F.col("priceConfig"),
-                                     F.col("timestampConfig")).alias("body"))
+                          F.concat_ws("\n", "quote_lines", "rule_lines").alias("body"))
 
 
 def _newest(matches: DataFrame, keys: list[str]) -> DataFrame:

@@ -26,7 +26,8 @@ def threshold_join(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def render_alert(spark: SparkSession, folder: str) -> DataFrame:
-    return alerts.render_alert(threshold_join(spark, folder))
+    q, r = _inputs(spark, folder)
+    return alerts.render_alert(q, r)
 
 
 def _newest_candidates(spark: SparkSession, folder: str) -> DataFrame:
