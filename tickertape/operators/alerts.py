@@ -25,6 +25,9 @@ from tickertape.operators.indicators import TARGET_SEGMENT_ROWS, ranked_segments
 # projected, so the broadcast stays well below 100 MB).
 BROADCAST_RULE_ROWS = 1_000_000
 
+# Matches that a task sorts at a time when it looks for episodes (about 100 bytes each).
+SORTED_MATCHES = 1_000_000
+
 MATCH_COLUMNS = ["q_partition", "q_offset", "r_partition", "r_offset", "name", "date", "close",
                  "priceConfig", "timestampConfig"]
 
@@ -190,11 +193,19 @@ def alert_episodes(quotes: DataFrame, rules: DataFrame, rows_at_most: int | None
     with more than ``piece_rows`` quotes also by rank, so that no task holds a whole series. While the rules are few enough
     to be broadcast, runs are found in the task that holds the piece, and no match is shuffled. Runs that meet at the border
     of two pieces are joined in a second step, on one row per run. ``rows_at_most`` is a known bound on the quotes.
+
+    A task sorts the matches of its pieces, which are many times its quotes. So the pieces are dealt to as many tasks as the
+    expected matches need, not the quotes.
     """
     dated = quotes.where(F.col("date").isNotNull())
+    if rows_at_most is None:
+        rows_at_most = dated.count()
+    per_ticker = rules.groupBy("name").count().agg(F.avg("count")).first()[0] or 0
+    tasks = int(rows_at_most * per_ticker / SORTED_MATCHES) + dated.sparkSession.sparkContext.defaultParallelism
     cut = ranked_segments(dated, ["name"], "date", target_rows=piece_rows, rows_at_most=rows_at_most)
     dated = (dated.withColumn("_seg", F.lit(0)) if cut is None else cut).withColumn("day", F.to_date("date"))
     piece = ["name", "day", "_seg"]
+    dated = dated.repartition(tasks, *(piece if cut is not None else ["name", "day"]))
     # Pieces are numbered per ticker over those with quotes: days without any do not end a run.
     pieces = (dated.groupBy(*piece).agg(F.count(F.lit(1)).alias("piece_quotes"))
               .withColumn("piece_no", F.row_number().over(Window.partitionBy("name").orderBy("day", "_seg"))))
