@@ -316,3 +316,16 @@ def test_stream_against_stored_rules_equals_the_batch_join(spark, odd_dir):
     assert stream.distinct().count() == batch.count() and stream.exceptAll(stream.distinct()).join(
         batch, ["q_partition", "q_offset", "r_partition", "r_offset"], "left_anti").count() == 0
     assert stream.distinct().exceptAll(batch).count() == 0
+
+
+def test_quotes_of_one_file_are_matched_by_several_tasks(spark, scratch):
+    stamp = dt.datetime(2024, 1, 1)
+    made_up = lambda offset, text: (None, text.encode(), "made-up", 0, offset, stamp, 0)
+    quotes = [made_up(i, f'{{"name": "A", "date": "2024-01-02T00:00:00Z", "close": {i}}}') for i in range(200)]
+    rules = [made_up(i, f'{{"name": "A", "priceConfig": {i}, "timestampConfig": "2024-01-02T00:00:00Z"}}') for i in (50, 150)]
+    for table, rows in (("quote_messages", quotes), ("rule_messages", rules)):
+        spark.createDataFrame(rows, SCHEMA).coalesce(1).write.parquet(f"{scratch}/{table}.parquet")
+    matches = jobs.stream_static_threshold_join(spark, scratch)
+    assert sorted((r.q_offset, r.r_offset) for r in matches.collect()) == sorted(
+        (q, r) for r in (50, 150) for q in range(r, 200))
+    assert len(matches.inputFiles()) >= spark.sparkContext.defaultParallelism

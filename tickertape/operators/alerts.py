@@ -49,14 +49,15 @@ def threshold_join(quotes: DataFrame, rules: DataFrame, *, ttl: str | None = Non
     :func:`tickertape.operators.messages.quotes_for_join`). With ``ttl`` (an interval such as
     ``"7 days"``) a rule only matches quotes dated from its submission to ``ttl`` after it.
     ``splits`` spreads each ticker's quotes over that many join keys and copies its rules to all
-    of them, for joins that cannot be broadcast. ``keep`` names further columns of either side to return.
+    of them, where the rules cannot be broadcast. ``keep`` names further columns of either side to return.
     """
     r = rules.select(F.col("r_partition"), F.col("r_offset"), F.col("name").alias("r_name"),
                      "priceConfig", "timestampConfig", *[c for c in keep or [] if c not in quotes.columns])
-    if not rules.isStreaming:
-        r = broadcast_if_small(r, broadcast_rows)
+    small = not rules.isStreaming and r.count() <= broadcast_rows
     cond = (F.col("name") == F.col("r_name")) & (F.col("close") >= F.col("priceConfig"))
-    if splits > 1:
+    if small:
+        r = F.broadcast(r)
+    elif splits > 1:
         r = r.withColumn("r_split", F.explode(F.sequence(F.lit(0), F.lit(splits - 1))))
         cond = cond & (F.pmod(F.col("q_offset"), F.lit(splits)).cast("int") == F.col("r_split"))
     if ttl is not None:

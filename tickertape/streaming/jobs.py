@@ -250,7 +250,10 @@ def stream_threshold_join(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_static_threshold_join(spark: SparkSession, folder: str) -> DataFrame:
     """Live quotes matched against a snapshot of the rules held as a table (broadcast when a
-    count proves it small). No watermark: a static side has no state to evict."""
+    count proves it small). No watermark: a static side has no state to evict.
+
+    Nearly all time goes into writing the matches, which are many times the quotes. So the quotes are dealt evenly to
+    all cores first, however few files they come in."""
     ensure_utc(spark)
     run = run_folder(spark, "stream_static_threshold_join")
     raw = read_stream(spark, _quotes_topic(spark, folder), starting="earliest")
@@ -258,7 +261,8 @@ def stream_static_threshold_join(spark: SparkSession, folder: str) -> DataFrame:
         F.col("name").isNotNull() & F.col("close").isNotNull()).select(
         F.col("src_partition").alias("q_partition"), F.col("src_offset").alias("q_offset"), "name", "date", "close")
     rules = rules_for_join(tables.rule_messages(spark, folder))
-    out = alerts.threshold_join(q, rules)
+    q = q.repartition(2 * spark.sparkContext.defaultParallelism, "q_partition", "q_offset")
+    out = alerts.threshold_join(q, rules, splits=TICKER_SPLITS)
     _file_sink(out, f"{run}/out", f"{run}/checkpoint")
     return _read_or_empty(spark, f"{run}/out", out)
 
