@@ -295,6 +295,21 @@ def test_suffix_tree_beats_independent_words(spark):
     assert suffix_tree_scores.text_scores(docs.where("false"), F.lit(False)).count() == 0
 
 
+def test_contexts_spread_over_all_tasks(spark):
+    # Made-up words. The number of tasks shares a factor with many hash multipliers.
+    docs = spark.createDataFrame([(i, " ".join(random.choices("abcdefghij", k=50))) for i in range(40)], "doc_id long, text string")
+    alphabet = suffix_tree_scores.Alphabet({letter.encode(): i for i, letter in enumerate("abcdefghij", 1)}, {})
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    try:
+        counts = suffix_tree_scores.place_counts(suffix_tree_scores.spelled(docs, F.lit(False), alphabet, "doc_id", "text"))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert counts.agg(F.sum("n")).first()[0] == 40 * 51
+    per_task = [r["count"] for r in counts.groupBy(F.input_file_name()).count().collect()]
+    assert len(per_task) == 3 and max(per_task) < 2 * min(per_task)
+
+
 def test_archives_round_trip(spark, scratch):
     pages = [(1, "http://a.example/ü", "x" * 2000), (2, None, "x" * 2000), (3, "c", None), (4, "d", "kurz ü"), (5, "e", "kurz ü")]
     packages = web_archives.archived(spark.createDataFrame(pages, "page_id long, url string, html string"), f"file://{scratch}")

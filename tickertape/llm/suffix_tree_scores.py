@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickertape.llm.texts import read_texts, text_key, utf8
-from tickertape.session import stored
+from tickertape.session import python_batches, stored
 
 END = " "  # stands for the end of a text among the words; no word can hold it
 END_SYMBOL = 0  # also stands before the first word
@@ -32,6 +32,7 @@ DEPTH = 3  # longest context
 BLOCK_PLACES = 1_000_000  # symbols that are dealt out at once
 PRIOR = 20.0  # weight of the shorter context's prediction, in observations
 COMMON_WORDS = 200_000  # most frequent words, sent to every task; all others are joined
+PAIRS_AT_ONCE = 100  # pairs of last symbols whose contexts are judged at once; each has at most 65,536 places
 
 
 @dataclass
@@ -204,6 +205,11 @@ def dealt(codes: np.ndarray, numbers: np.ndarray, tasks: np.ndarray, block: int,
 DEALT = "task int, depth int, block long, codes binary, numbers binary"
 
 
+def spread(pairs: np.ndarray, tasks: int) -> np.ndarray:
+    """A task for each pair of symbols. All 65,536 pairs fall evenly to the tasks, whatever their number."""
+    return (pairs.astype(np.int64) * 40503 & 0xFFFF) * tasks >> 16
+
+
 def place_counts(blocks: DataFrame) -> DataFrame:
     """``pair, n, codes, counts``: all places of the texts to learn from, by the last two symbols before them."""
     tasks = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -211,7 +217,7 @@ def place_counts(blocks: DataFrame) -> DataFrame:
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, codes, owner, held_out in of_blocks(batches):
             codes, counts = np.unique(codes[~held_out[owner]], return_counts=True)
-            yield dealt(codes, counts, (codes >> 8 & 0xFFFF).astype(np.int64) * 40503 % tasks, block)
+            yield dealt(codes, counts, spread(codes >> 8 & 0xFFFF, tasks), block)
 
     def merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes, counts, waiting, held = np.zeros(0, np.uint32), np.zeros(0, np.int64), [], 0
@@ -246,12 +252,15 @@ def of_counts(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
 def short_levels(counts: DataFrame) -> list[Level]:
     """The levels of no symbol and of one symbol, which every task gets: at most 256 contexts."""
     def shorten(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros(SYMBOLS ** 2, np.int64)
         for batch in batches:
             codes, numbers = of_counts(batch)
-            codes, numbers = summed(codes & 0xFFFF, numbers)
-            yield pa.RecordBatch.from_arrays([pa.array(codes), pa.array(numbers)], ["code", "n"])
+            totals += np.bincount(codes & 0xFFFF, numbers, len(totals)).astype(np.int64)
+        codes = np.flatnonzero(totals)
+        yield pa.RecordBatch.from_arrays([pa.array(codes), pa.array(totals[codes])], ["code", "n"])
 
-    one = counts.mapInArrow(shorten, "code long, n long").groupBy("code").agg(F.sum("n").alias("n")).toArrow()
+    with python_batches(counts.sparkSession, PAIRS_AT_ONCE):
+        one = counts.mapInArrow(shorten, "code long, n long").groupBy("code").agg(F.sum("n").alias("n")).toArrow()
     codes, numbers = one["code"].to_numpy(), one["n"].to_numpy()
     return [Level(*summed(codes & 0xFF, numbers)), Level(codes, numbers)]
 
@@ -274,7 +283,7 @@ def learned_tree(counts: DataFrame, short: list[Level]) -> DataFrame:
                     [pa.array(pairs, pa.int32()), pa.array([depth] * len(pairs), pa.int32()), pa.array(cut(levels[depth].pairs), pa.binary()),
                      pa.array(cut(levels[depth].counts), pa.binary())], ["pair", "depth", "codes", "counts"])
 
-    return stored(counts.mapInArrow(judge, "pair int, depth int, codes binary, counts binary"), "suffix-tree")
+    return stored(counts.mapInArrow(judge, "pair int, depth int, codes binary, counts binary"), "suffix-tree", python_rows=PAIRS_AT_ONCE)
 
 
 def tree_scores(blocks: DataFrame, counts: DataFrame) -> DataFrame:
