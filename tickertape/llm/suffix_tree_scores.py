@@ -15,6 +15,8 @@ import uuid
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -121,6 +123,20 @@ def log_chances(levels: list[Level], codes: np.ndarray, prior: float = PRIOR) ->
     return np.log10(chance)
 
 
+class Chances:
+    """:func:`log_chances` for many places: those of the deepest level are worked out once, as most places are among them."""
+
+    def __init__(self, levels: list[Level]):
+        self.levels, self.codes = levels, levels[-1].pairs.astype(np.uint32)
+        self.values = log_chances(levels, self.codes)
+
+    def of(self, codes: np.ndarray) -> np.ndarray:
+        found = looked_up(self.codes, self.values, codes)
+        others = np.flatnonzero(found == 0)  # no chance is 1, whose logarithm is 0
+        found[others] = log_chances(self.levels, codes[others])
+        return found
+
+
 def word_counts(docs: DataFrame, trains: Column, text: str = "text") -> DataFrame:
     """``word, n``: all distinct words of ``docs``, with their count in the rows that ``trains`` chooses."""
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -162,10 +178,11 @@ BLOCKS = "block long, ids array<{id}>, held_out array<boolean>, keys array<long>
 def spelled(docs: DataFrame, held_out: Column, alphabet: Alphabet, doc_id: str, text: str) -> DataFrame:
     """The texts as symbols, some million of them in a row."""
     def spell(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        symbol = lru_cache(100_000)(alphabet.symbol)
         for batch in batches:
             first, texts, keys, held = 0, [], [], 0
             for row, document in enumerate(utf8(batch.column(1)), 1):
-                texts.append(bytes(map(alphabet.symbol, document.lower().split())) + bytes([END_SYMBOL]))
+                texts.append(bytes(map(symbol, document.lower().split())) + bytes([END_SYMBOL]))
                 keys.append(text_key(document))
                 held += len(texts[-1])
                 if held >= BLOCK_PLACES or row == len(batch):
@@ -194,6 +211,7 @@ def of_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarr
 def dealt(codes: np.ndarray, numbers: np.ndarray, tasks: np.ndarray, block: int,
           packed: Callable[[np.ndarray], np.ndarray] = lambda numbers: numbers) -> pa.RecordBatch:
     """A row for each task, with the codes that fall to it and their numbers, ``packed``."""
+    tasks = tasks.astype(np.min_scalar_type(tasks.max(initial=0)))  # short numbers are sorted much faster
     order = np.argsort(tasks, kind="stable")
     found, first = np.unique(tasks[order], return_index=True)
     cut = lambda values, form: [form(part).tobytes() for part in np.split(values[order], first[1:])] if len(found) else []
@@ -318,20 +336,20 @@ def tree_scores(blocks: DataFrame, counts: DataFrame) -> DataFrame:
                                               rows.column("codes"), rows.column("counts")], ["task", "depth", "block", "codes", "numbers"])
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts, levels = {2: [], 3: []}, None
+        parts, chances = {2: [], 3: []}, None
         for batch in batches:
             found = []
             for depth, block, codes, numbers in zip(*(batch.column(name).to_pylist() for name in ("depth", "block", "codes", "numbers"))):
                 if depth:  # the task's part of the tree comes first
                     parts[depth].append((codes, numbers))
                     continue
-                if levels is None:
+                if chances is None:
                     joined = lambda depth, i: np.frombuffer(b"".join(part[i] for part in parts[depth]), np.int64)
-                    levels = [*short, *(Level(joined(depth, 0), joined(depth, 1)) for depth in (2, 3))]
+                    chances = Chances([*short, *(Level(joined(depth, 0), joined(depth, 1)) for depth in (2, 3))])
                     parts.clear()
                 sizes = np.frombuffer(numbers, np.int32)
                 owner = np.repeat(np.arange(len(sizes)), sizes)
-                found.append((block, np.bincount(owner, log_chances(levels, np.frombuffer(codes, np.uint32))).tobytes()))
+                found.append((block, np.bincount(owner, chances.of(np.frombuffer(codes, np.uint32))).tobytes()))
             yield pa.RecordBatch.from_arrays([pa.array([b for b, _ in found], pa.int64()), pa.array([s for _, s in found], pa.binary())], ["block", "sums"])
 
     def add(block: pa.Table, parts: pa.Table) -> pa.Table:
@@ -380,26 +398,25 @@ def text_scores(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", text:
     n, symbol = common["n"].to_numpy(), common["symbol"].to_numpy()
     base = np.log10((n + 0.5) / all_mass)
     within = np.where(symbol <= OWN_SYMBOLS, 0, np.log10((n + 0.5) / np.array(mass)[symbol]))
-    known = docs.sparkSession.sparkContext.broadcast(dict(zip(
-        common["word"].cast(pa.binary()).to_pylist(), zip((n > 0).tolist(), base.tolist(), within.tolist()))))
+    # The last row stands for words that are not in the table.
+    known = docs.sparkSession.sparkContext.broadcast((
+        {word: i for i, word in enumerate(common["word"].cast(pa.binary()).to_pylist())},
+        np.append(n > 0, False), np.append(base, 0.0), np.append(within, 0.0)))
     # The end of a text, also where no text is learned from.
     end_n = next((row.n for row in totals if row.symbol == END_SYMBOL), 0)
     end = int(end_n > 0), float(np.log10((end_n + 0.5) / all_mass))
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = known.value
+        table, is_known, base, within = known.value
         for batch in batches:
             rows = []
             for row, document in enumerate(utf8(batch.column(1))):
                 words, key = document.lower().split(), text_key(document)
-                (n_known, base_score), member_score = end, 0.0
-                for word, n in Counter(words).items():
-                    if found := table.get(word):
-                        n_known += n * found[0]
-                        base_score += n * found[1]
-                        member_score += n * found[2]
-                    else:
-                        rows.append((row, key, word, n, None, None, None, None))
+                at = np.fromiter(map(table.get, words, repeat(len(table))), np.int64, len(words))
+                n_known, base_score = end[0] + int(is_known[at].sum()), end[1] + float(base[at].sum())
+                member_score = float(within[at].sum())
+                rare = Counter(words[i] for i in np.flatnonzero(at == len(table)).tolist())
+                rows.extend((row, key, word, n, None, None, None, None) for word, n in rare.items())
                 # A head's key holds a space, so it meets no word, and heads spread over the tasks.
                 rows.append((row, key, b"%d " % key, 0, len(words) + 1, n_known, base_score, member_score))
             yield as_batch(batch, rows)
